@@ -197,3 +197,49 @@ def stream_latest_stats(spark: SparkSession, folder: str, source: str | None = N
         _finish(query)
     return _or_empty(spark, J.read_latest_table(spark, f"{out}/changes"), "msg_key string, " + _STATS_SCHEMA)
 
+
+
+def report_stream_app(spark: SparkSession, folder: str, source: str | None = None,
+                      glob: str = REPORTS, output: str | None = None) -> DataFrame:
+    """Run the whole application over the landed input topic until caught up
+    (seven-day windows, 40 percent); returns every message it emitted on the
+    statistics and alert topics."""
+    from pyspark.sql import functions as F
+
+    from blotter.streaming.app import LANDED, start_app
+    from blotter.streaming.sinks import read_batches
+
+    out = output or run_dir(spark, "report-stream-app")
+    queries = start_app(spark, LANDED, source or folder, f"{out}/stats-out", f"{out}/alerts-out",
+                        f"{folder.rstrip('/')}/offence_codes.parquet", 7, 40.0,
+                        state=f"{out}/state", available_now=True, input_glob=glob)
+    for query in queries:
+        _finish(query)
+    parts = []
+    for topic in ("stats-out", "alerts-out"):
+        rows = read_batches(spark, f"{out}/{topic}/messages")
+        if rows is not None:
+            parts.append(rows.select(F.lit(topic).alias("topic"), "batch_id", "msg_key", "msg_value"))
+    if not parts:
+        return _or_empty(spark, None, "topic string, batch_id int, msg_key string, msg_value string")
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def stream_file_monthly_stats(spark: SparkSession, folder: str, incoming: str,
+                              pattern: str = "part-*-*.csv", header_lines: int = 1,
+                              max_files: int | None = None, max_file_age: str | None = None,
+                              output: str | None = None) -> DataFrame:
+    """Watch ``incoming`` for report files and keep monthly statistics over
+    all of them; returns the statistics table the emitted messages describe."""
+    from blotter.streaming.files import start_file_monthly_stats
+
+    use_utc(spark)
+    out = output or run_dir(spark, "file-stats")
+    query = start_file_monthly_stats(spark, incoming, lookup(spark, folder), f"{out}/stats",
+                                     f"{out}/checkpoint", pattern, header_lines, max_files,
+                                     max_file_age, available_now=True)
+    _finish(query)
+    return _or_empty(spark, J.current_stats(spark, f"{out}/stats"), _STATS_SCHEMA)

@@ -61,7 +61,16 @@ def start_monthly_stats(records: DataFrame, codes: DataFrame, output: str, check
     """Monthly statistics over the stream; every micro-batch emits the groups
     it changed, with their counters over all records so far, as statistics
     messages (to ``output``/messages and, if given, a Kafka topic)."""
-    stats = S.monthly_stats(enriched_stream(records, codes))
+    return start_incident_stats(enriched_stream(records, codes), output, checkpoint,
+                                available_now, kafka, processing_time)
+
+
+def start_incident_stats(incidents: DataFrame, output: str, checkpoint: str,
+                         available_now: bool = False, kafka: tuple[str, str] | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Monthly statistics over a stream of enriched incidents, emitted as in
+    :func:`start_monthly_stats`."""
+    stats = S.monthly_stats(incidents)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         messages = M.stats_messages(batch)
