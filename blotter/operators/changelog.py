@@ -78,11 +78,12 @@ def stale_alerts(running: DataFrame, windows: DataFrame, threshold: float = THRE
 
     ``running`` is the output of :func:`running_window_counts`; the share of
     the last alerting record in arrival order is reported next to the final
-    share from ``windows``.
+    share from ``windows``.  Copies of a record landed twice share their
+    arrival position; the later copy is the one with the larger count.
     """
     alerting = running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold))
     last = alerting.groupBy("District", "window_start").agg(
-        F.max_by(percentage("_fbi", "_total"), F.struct(*ARRIVAL)).alias("last_alert_percentage"))
+        F.max_by(percentage("_fbi", "_total"), F.struct(*ARRIVAL, "_total")).alias("last_alert_percentage"))
     joined = last.join(windows, ["District", "window_start"])
     return (joined.where(~alert_rule(F.col("FBICrimes"), F.col("TotalCrimes"), threshold))
             .select(

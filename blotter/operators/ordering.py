@@ -70,6 +70,15 @@ def sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
         "_mid", "_part", "_pos", "_base")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null (group keys may be null, as
+    a lookup category can be).  The result keeps the left side's keys."""
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_rk_{k}" for k in keys])
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
                  order: Sequence[str] = tuple(ARRIVAL), chunk: Column | None = None) -> DataFrame:
     """Add, for every row, the sums of ``values`` over the rows of its
@@ -80,26 +89,28 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
     running part inside a chunk is a window over that chunk of that group.
     """
     chunk = arrival_chunk() if chunk is None else chunk
-    keys = list(keys)
     names = list(values)
-    base = df.withColumn("_chunk", chunk)
+    # The group keys travel as one struct: a struct is never null, and
+    # structs with null fields still match, so groups with a null key part
+    # keep their rows while the join stays a plain equi-join that reuses the
+    # window's partitioning.
+    base = df.withColumn("_gk", F.struct(*keys)).withColumn("_chunk", chunk)
     for n, expr in values.items():
         base = base.withColumn(f"_v_{n}", expr.cast("long"))
 
-    per_chunk = base.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in names])
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = base.groupBy("_gk", "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in names])
+    earlier = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
-        *keys, "_chunk",
+        "_gk", "_chunk",
         *[F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names])
 
-    upto = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
+    upto = Window.partitionBy("_gk", "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = base.select(*base.columns, *[F.sum(f"_v_{n}").over(upto).alias(f"_r_{n}") for n in names])
-    joined = local.join(offsets, [*keys, "_chunk"])
-    out = joined
+    out = local.join(offsets, ["_gk", "_chunk"])
     for n in names:
         out = out.withColumn(n, (F.col(f"_o_{n}") + F.col(f"_r_{n}")).cast("long"))
-    drop = ["_chunk"] + [f"_{p}_{n}" for n in names for p in ("v", "o", "r")]
+    drop = ["_gk", "_chunk"] + [f"_{p}_{n}" for n in names for p in ("v", "o", "r")]
     return out.drop(*drop)
 
 

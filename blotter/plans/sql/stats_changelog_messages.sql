@@ -1,5 +1,5 @@
 SELECT topic_partition, topic_offset,
-       Month || '_' || PrimaryDescription || '_' || District AS msg_key,
+       coalesce(Month, 'null') || '_' || coalesce(PrimaryDescription, 'null') || '_' || coalesce(District, 'null') AS msg_key,
        json_object('Month', Month, 'District', District, 'PrimaryDescription', PrimaryDescription,
                    'TotalCrimes', TotalCrimes, 'Arrests', Arrests, 'DomesticCrimes', DomesticCrimes,
                    'FBICrimes', FBICrimes)::VARCHAR AS msg_value

@@ -22,7 +22,7 @@ from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators import stats as S
 from blotter.operators.enrich import enrich
-from blotter.operators.ordering import ARRIVAL
+from blotter.operators.ordering import ARRIVAL, join_on_keys
 from blotter.operators.parsing import parse_lines, rejected_lines
 from blotter.schemas import INCIDENT_COLUMNS, STATS_FIELDS
 from blotter.session import ensure_checkpoint_dir
@@ -179,7 +179,7 @@ def start_upsert(records: DataFrame, codes: DataFrame, table_path: str, checkpoi
         else:
             months = changed.select("Month").distinct()
             touched = current.join(months, "Month", "left_semi")
-            kept = touched.join(changed.select(*keys), keys, "left_anti")
+            kept = join_on_keys(touched, changed.select(*keys), keys, "left_anti")
             merged = kept.select(*STATS_FIELDS).unionByName(changed)
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
