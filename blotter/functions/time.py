@@ -9,32 +9,20 @@ WEEK = "7 days"
 
 # ISO-8601 local date-time with a required offset: seconds and a fraction of
 # up to nine digits are optional, the offset is 'Z' or +hh:mm / -hh:mm.
-_ISO_OFFSET = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})$"
-)
-_CANONICAL = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
 
 def event_time(date_text: Column) -> Column:
     """The report date as a UTC instant, or null when it is not a valid
     ISO-8601 date-time with an offset.
 
-    The shape is checked by a regular expression; the text is then rewritten
-    into one canonical pattern (seconds filled in, fraction cut to
-    microseconds) and parsed strictly, so impossible days such as February 30
-    give null instead of rolling over.
+    One regular expression checks the shape (the parser alone would accept
+    other offset forms); the strict parser then rejects impossible days such
+    as February 30 instead of rolling them over.  A fraction beyond
+    microseconds is truncated.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(date_text, _ISO_OFFSET, i)
-
-    canonical = F.concat(
-        part(1), F.lit("T"), part(2), F.lit(":"),
-        F.coalesce(F.nullif(part(3), F.lit("")), F.lit("00")), F.lit("."),
-        F.rpad(F.substring(part(4), 1, 6), 6, "0"), part(5),
-    )
-    return F.when(
-        date_text.rlike(_ISO_OFFSET), F.try_to_timestamp(canonical, F.lit(_CANONICAL))
-    )
+    return F.when(date_text.rlike(_ISO_OFFSET), F.try_to_timestamp(date_text, F.lit(_PATTERN)))
 
 
 def month_label(date_text: Column, parsed: Column) -> Column:

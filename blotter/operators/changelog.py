@@ -4,14 +4,16 @@ The streaming application emits one update for every input record: the
 counters of the record's group after that record.  In batch these are
 running sums in arrival order (ingestion time, then partition, then offset),
 computed chunk-wise by :func:`blotter.operators.ordering.running_sums` so
-that a hot group is spread over many tasks.
+that a hot group is spread over many tasks.  ``chunk`` (see
+:func:`blotter.operators.ordering.chunk_for`) may be sized from the raw
+input, which reads one column instead of the parsed reports.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.encoding import percentage
@@ -30,12 +32,12 @@ def _counter_values() -> dict:
     }
 
 
-def running_stats(incidents: DataFrame) -> DataFrame:
+def running_stats(incidents: DataFrame, chunk: Column | None = None) -> DataFrame:
     """One row per accepted record with its (Month, PrimaryDescription,
     District) group's counters over all records up to and including itself
     in arrival order.  The last row of a group equals its monthly
     statistics."""
-    out = running_sums(incidents, MONTHLY_KEYS, _counter_values())
+    out = running_sums(incidents, MONTHLY_KEYS, _counter_values(), chunk=chunk)
     return out.select("topic_partition", "topic_offset", *MONTHLY_KEYS,
                       "TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes")
 
@@ -47,19 +49,19 @@ def _windowed(incidents: DataFrame, time_col: str, duration: str) -> DataFrame:
 
 
 def running_window_counts(incidents: DataFrame, time_col: str = "event_time",
-                          duration: str = WEEK) -> DataFrame:
+                          duration: str = WEEK, chunk: Column | None = None) -> DataFrame:
     """Every dated record with its district window's counters up to and
     including itself in arrival order."""
     windowed = _windowed(incidents, time_col, duration)
     values = {"_total": F.lit(1), "_fbi": F.col("is_index").cast("int")}
-    return running_sums(windowed, ["District", "window_start"], values)
+    return running_sums(windowed, ["District", "window_start"], values, chunk=chunk)
 
 
 def running_alerts(incidents: DataFrame, time_col: str = "event_time", duration: str = WEEK,
-                   threshold: float = THRESHOLD) -> DataFrame:
+                   threshold: float = THRESHOLD, chunk: Column | None = None) -> DataFrame:
     """One alert for each record after which its district window passes the
     rule.  Nothing is retracted when a window later falls back."""
-    running = running_window_counts(incidents, time_col, duration)
+    running = running_window_counts(incidents, time_col, duration, chunk)
     return (running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold))
             .select(
                 "topic_partition", "topic_offset",
@@ -96,7 +98,7 @@ def stale_alerts(running: DataFrame, windows: DataFrame, threshold: float = THRE
             ))
 
 
-def mark_late(incidents: DataFrame, duration: str = WEEK) -> DataFrame:
+def mark_late(incidents: DataFrame, duration: str = WEEK, chunk: Column | None = None) -> DataFrame:
     """Dated records with their window and a ``late`` flag.
 
     A record is late, with zero grace, when some record earlier in arrival
@@ -105,15 +107,16 @@ def mark_late(incidents: DataFrame, duration: str = WEEK) -> DataFrame:
     together, since a copy adds no later event time.
     """
     windowed = _windowed(incidents, "event_time", duration)
-    seen = max_before(windowed, "event_time", "_seen_max")
+    seen = max_before(windowed, "event_time", "_seen_max", chunk=chunk)
     return seen.withColumn("late", F.coalesce(F.col("_seen_max") >= F.col("window_end"),
                                               F.lit(False))).drop("_seen_max")
 
 
-def late_filtered_window_stats(incidents: DataFrame, duration: str = WEEK) -> DataFrame:
+def late_filtered_window_stats(incidents: DataFrame, duration: str = WEEK,
+                               chunk: Column | None = None) -> DataFrame:
     """Window statistics over records that were not late, with the number of
     late records dropped from each window; windows left empty have no row."""
-    marked = mark_late(incidents, duration)
+    marked = mark_late(incidents, duration, chunk)
     on_time = ~F.col("late")
     agg = marked.groupBy("District", "window_start", "window_end").agg(
         F.count_if(on_time).alias("TotalCrimes"),

@@ -27,16 +27,33 @@ from blotter.session import ensure_checkpoint_dir
 # Arrival order of topic records: append time, then partition, then offset.
 ARRIVAL = ["ingest_time", "topic_partition", "topic_offset"]
 
-# Default chunk span of ingestion time, in seconds.
-CHUNK_SECONDS = 3600
+# Rows per chunk aimed at when the chunk span is derived from the data.
+CHUNK_ROWS = 1_000_000
 
 _POS_BITS = 33
 
 
-def arrival_chunk(ts: str = "ingest_time", seconds: int = CHUNK_SECONDS) -> Column:
+def arrival_chunk(ts: str = "ingest_time", seconds: float = 3600) -> Column:
     """Chunk number of a row: its ingestion time cut into ``seconds`` spans.
     Chunks are contiguous and increasing in arrival order."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
+    micros = max(int(seconds * 1_000_000), 1)
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(micros)).cast("long")
+
+
+def chunk_for(df: DataFrame, ts: str = "ingest_time", target_rows: int = CHUNK_ROWS) -> Column:
+    """Chunks sized from the data: the time span divided so that a chunk
+    holds about ``target_rows`` rows on average.
+
+    One small aggregate (row count and time range, reading one column) sizes
+    them, so a chunk's work stays bounded as the data grows while small
+    inputs are not cut into needless pieces.
+    """
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    if not n or lo is None:
+        return arrival_chunk(ts)
+    span_seconds = max((hi - lo) / 1e6, 1.0)
+    chunks = max(n // target_rows, 1)
+    return arrival_chunk(ts, span_seconds / chunks + 1.0)
 
 
 def sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
@@ -84,11 +101,12 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
     """Add, for every row, the sums of ``values`` over the rows of its
     ``keys`` group up to and including itself in ``order``.
 
-    ``chunk`` must increase with ``order`` (default: ingestion-time chunks).
+    ``chunk`` must increase with ``order`` (default: ingestion-time chunks
+    sized by :func:`chunk_for`).
     Sums over earlier chunks come from a per-(group, chunk) aggregate; the
     running part inside a chunk is a window over that chunk of that group.
     """
-    chunk = arrival_chunk() if chunk is None else chunk
+    chunk = chunk_for(df) if chunk is None else chunk
     names = list(values)
     # The group keys travel as one struct: a struct is never null, and
     # structs with null fields still match, so groups with a null key part
@@ -124,7 +142,7 @@ def max_before(df: DataFrame, value: str, name: str, order: Sequence[str] = tupl
     the time span divided by the chunk span, not by the data.  Each chunk then
     finishes with a window over its own rows.
     """
-    chunk = arrival_chunk() if chunk is None else chunk
+    chunk = chunk_for(df) if chunk is None else chunk
     base = df.withColumn("_chunk", chunk)
     per_chunk = base.groupBy("_chunk").agg(F.max(value).alias("_m"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

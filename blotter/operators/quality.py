@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import pad_code
+from blotter.session import ensure_checkpoint_dir
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -72,58 +73,74 @@ def approx_distinct_ids_per_month(incidents: DataFrame, lg_k: int = HLL_LG_K) ->
         F.hll_sketch_estimate(F.hll_sketch_agg("ID", lg_k)).cast("double").alias("approx_distinct_ids"))
 
 
-def exact_quantile(df: DataFrame, group: str, value: str, q: float, name: str,
-                   accuracy: int = 10_000) -> DataFrame:
-    """Per group, the smallest ``value`` whose share of rows at or below it is
-    at least ``q``: the r-th smallest with r = ceil(q * n).
+def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float],
+                    accuracy: int = 10_000) -> DataFrame:
+    """Per group, for every named q: the smallest ``value`` whose share of
+    rows at or below it is at least q, i.e. the r-th smallest with
+    r = ceil(q * n).  Returns one row per group and one column per name.
 
-    No group is sorted whole.  An approximate quantile sketch brackets the
+    No group is sorted whole.  An approximate quantile sketch brackets each
     answer between two values whose ranks lie just below and just above r;
     exact counts then tell how many rows fall below the bracket, and only the
-    rows inside it, about 4n/accuracy of them, are ranked.  If a bracket
-    should miss (it is checked against the exact counts), it is widened to
-    the open side, which keeps the answer exact.
+    rows inside it, about 4n/accuracy of them, are ranked.  A bracket is
+    checked against the exact counts and widened to the open side if it
+    misses, which keeps every answer exact.  ``df`` is read three times;
+    materialise it first when it is expensive to compute.
     """
-    frac = Fraction(str(q))
+    names = list(quantiles)
     eps = 2.0 / accuracy
-    lo_q, hi_q = max(q - eps, 0.0), min(q + eps, 1.0)
+    probes = []
+    for name in names:
+        q = quantiles[name]
+        probes += [max(q - eps, 0.0), min(q + eps, 1.0)]
     rows = df.select(group, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     sketch = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", [lo_q, hi_q], accuracy).alias("_b"))
-    rank = F.floor((F.col("_n") * frac.numerator + frac.denominator - 1) / frac.denominator)
-    bounds = sketch.select(
-        group, F.greatest(rank, F.lit(1)).cast("long").alias("_r"),
-        (F.lit(float("-inf")) if lo_q <= 0 else F.col("_b")[0]).alias("_lo"),
-        (F.lit(float("inf")) if hi_q >= 1 else F.col("_b")[1]).alias("_hi"))
-    with_bounds = rows.join(bounds, group)
-    counts = with_bounds.groupBy(group, "_r", "_lo", "_hi").agg(
-        F.count_if(F.col("_x") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))).alias("_in"))
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", probes, accuracy).alias("_b"))
+    per_q = []
+    for i, name in enumerate(names):
+        q = quantiles[name]
+        frac = Fraction(str(q))
+        rank = F.floor((F.col("_n") * frac.numerator + frac.denominator - 1) / frac.denominator)
+        per_q.append(F.struct(
+            F.lit(name).alias("q"),
+            F.greatest(rank, F.lit(1)).cast("long").alias("r"),
+            (F.lit(float("-inf")) if probes[2 * i] <= 0 else F.col("_b")[2 * i]).alias("lo"),
+            (F.lit(float("inf")) if probes[2 * i + 1] >= 1 else F.col("_b")[2 * i + 1]).alias("hi")))
+    bounds = sketch.select(group, F.explode(F.array(*per_q)).alias("_q")).select(group, "_q.*")
+    # One row per group and quantile: months are bounded (yyyy-MM labels).
+    counts = rows.join(F.broadcast(bounds), group).groupBy(group, "q", "r", "lo", "hi").agg(
+        F.count_if(F.col("_x") < F.col("lo")).alias("below"),
+        F.count_if((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))).alias("inside"))
+    lo_ok = F.col("below") < F.col("r")
+    hi_ok = F.col("below") + F.col("inside") >= F.col("r")
     checked = counts.select(
-        group, "_r",
-        F.when(F.col("_below") < F.col("_r"), F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
-        F.when(F.col("_below") + F.col("_in") >= F.col("_r"), F.col("_hi"))
-        .otherwise(F.lit(float("inf"))).alias("_hi"),
-        F.when(F.col("_below") < F.col("_r"), F.col("_below")).otherwise(F.lit(0)).alias("_skip"))
-    band = rows.join(checked, group).where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    pos = Window.partitionBy(group).orderBy("_x")
-    ranked = band.withColumn("_k", F.row_number().over(pos) + F.col("_skip"))
-    return ranked.where(F.col("_k") == F.col("_r")).select(group, F.col("_x").alias(name))
+        group, "q", "r",
+        F.when(lo_ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
+        F.when(hi_ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
+        F.when(lo_ok, F.col("below")).otherwise(F.lit(0)).alias("skip"))
+    band = rows.join(F.broadcast(checked), group).where(
+        (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+    pos = Window.partitionBy(group, "q").orderBy("_x")
+    picked = (band.withColumn("_k", F.row_number().over(pos) + F.col("skip"))
+              .where(F.col("_k") == F.col("r")))
+    return picked.groupBy(group).pivot("q", names).agg(F.first("_x"))
 
 
 def ingest_lag_quantiles(incidents: DataFrame) -> DataFrame:
     """Per event month: reports, the 0.5 and 0.99 quantiles and the maximum
     of the ingestion lag in seconds, and the reports more than seven days
     late."""
+    ensure_checkpoint_dir(incidents.sparkSession)
+    # Two narrow columns, read four times below: written once to the shared
+    # checkpoint folder instead of parsing the reports four times.
     dated = incidents.where(F.col("event_time").isNotNull()).select(
         "Month",
-        ((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1e6)).alias("lag"))
+        ((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1e6)).alias("lag"),
+    ).checkpoint(eager=True)
     summary = dated.groupBy("Month").agg(
         F.count(F.lit(1)).alias("reports"),
         F.max("lag").alias("max_lag"),
         F.count_if(F.col("lag") > F.lit(float(WEEK_SECONDS))).alias("late_7d"))
-    p50 = exact_quantile(dated, "Month", "lag", 0.5, "p50_lag")
-    p99 = exact_quantile(dated, "Month", "lag", 0.99, "p99_lag")
-    return (summary.join(p50, "Month").join(p99, "Month")
+    lags = exact_quantiles(dated, "Month", "lag", {"p50_lag": 0.5, "p99_lag": 0.99})
+    return (summary.join(lags, "Month")
             .select("Month", "reports", "p50_lag", "p99_lag", "max_lag", "late_7d"))

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.time import epoch_millis_text
+from blotter.functions.time import epoch_millis_text, event_time
 from blotter.operators import alerts as A
 from blotter.operators import changelog as C
 from blotter.operators import messages as M
 from blotter.operators import quality as Q
+from blotter.operators.ordering import chunk_for
 from blotter.operators import stats as S
 from blotter.operators.parsing import parsed_reports as parse_records
 from blotter.operators.parsing import parse_lines, rejected_lines
 from blotter.plans.inputs import RECORD_COLUMNS, codes, incidents, report_messages
 from blotter.schemas import INCIDENT_COLUMNS
-from blotter.session import run_dir
+from blotter.session import run_dir, table
 
 
 def parsed_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +50,6 @@ def timestamp_header_records(spark: SparkSession, folder: str) -> DataFrame:
     time in epoch milliseconds (no header when the date does not parse)."""
     header_type = T.ArrayType(T.StructType([
         T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
-    from blotter.functions.time import event_time
-
     parsed = parse_lines(report_messages(spark, folder), "msg_value", RECORD_COLUMNS)
     ts = event_time(F.col("Date"))
     header = F.array(F.struct(F.lit("record-timestamp").alias("key"),
@@ -111,30 +110,43 @@ def alerting_window_reports(spark: SparkSession, folder: str) -> DataFrame:
     return A.alerting_window_reports(inc, A.share_alerts(S.window_stats(inc)))
 
 
+def _chunk(spark: SparkSession, folder: str):
+    """Arrival-order chunks sized from the raw topic (one column read)."""
+    return chunk_for(report_messages(spark, folder))
+
+
 def late_filtered_window_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return C.late_filtered_window_stats(incidents(spark, folder))
+    """Window statistics without records that arrived after their window
+    closed (zero grace)."""
+    return C.late_filtered_window_stats(incidents(spark, folder), chunk=_chunk(spark, folder))
 
 
 def closed_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of closed windows, counted over on-time records."""
     inc = incidents(spark, folder)
-    return A.closed_window_alerts(C.late_filtered_window_stats(inc), inc)
+    return A.closed_window_alerts(C.late_filtered_window_stats(inc, chunk=_chunk(spark, folder)), inc)
 
 
 def running_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return C.running_stats(incidents(spark, folder))
+    """Per-record monthly statistics changelog."""
+    return C.running_stats(incidents(spark, folder), chunk=_chunk(spark, folder))
 
 
 def running_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return C.running_alerts(incidents(spark, folder), "event_time")
+    """Per-record alerts on event-time windows."""
+    return C.running_alerts(incidents(spark, folder), "event_time", chunk=_chunk(spark, folder))
 
 
 def running_alerts_ingest_time(spark: SparkSession, folder: str) -> DataFrame:
-    return C.running_alerts(incidents(spark, folder), "ingest_time")
+    """Per-record alerts on ingestion-time windows."""
+    return C.running_alerts(incidents(spark, folder), "ingest_time", chunk=_chunk(spark, folder))
 
 
 def stale_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows that alerted per record but whose final share does not pass."""
     inc = incidents(spark, folder)
-    return C.stale_alerts(C.running_window_counts(inc), S.window_stats(inc))
+    running = C.running_window_counts(inc, chunk=_chunk(spark, folder))
+    return C.stale_alerts(running, S.window_stats(inc))
 
 
 def stats_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +195,5 @@ def code_table_load_four_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    from blotter.session import table
-
+    """Lookup codes held by several lines after padding."""
     return Q.code_collisions(table(spark, folder, "offence_codes"))
