@@ -53,8 +53,8 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup CSV file into ``line_no, line`` plus the four fields.
 
     Raises when the file cannot be read, instead of carrying on with an empty
-    lookup.  Fields are parsed with standard CSV quoting; an empty field stays
-    an empty text.
+    lookup.  Fields are parsed with standard CSV quoting and kept verbatim;
+    an empty field stays an empty text.
     """
     from blotter.sources.files import read_report_files
 
@@ -62,8 +62,12 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
     lines = read_report_files(spark, folder or ".", name)
     if lines.limit(1).count() == 0:
         raise FileNotFoundError(f"offence-code lookup {path} is missing or empty")
-    body = lines.where(F.col("line_no") > 1)
-    parsed = F.from_csv(F.col("line"), _CSV_SCHEMA.simpleString(),
-                        {"nullValue": "\u0000", "emptyValue": ""})
-    return body.select("line_no", "line", parsed.alias("p")).select(
-        "line_no", "line", *[F.col(f"p.{c}").alias(c) for c in CODE_COLUMNS])
+    return parse_code_lines(lines.where(F.col("line_no") > 1))
+
+
+def parse_code_lines(lines: DataFrame) -> DataFrame:
+    """Split raw lookup lines (``line_no, line``) into the four fields with
+    standard CSV quoting, verbatim; an empty field is an empty text."""
+    parsed = F.from_csv(F.col("line"), _CSV_SCHEMA.simpleString())
+    return lines.select("line_no", "line", parsed.alias("p")).select(
+        "line_no", "line", *[F.coalesce(F.col(f"p.{c}"), F.lit("")).alias(c) for c in CODE_COLUMNS])

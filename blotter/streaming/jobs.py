@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
@@ -24,7 +25,7 @@ from blotter.operators import stats as S
 from blotter.operators.enrich import enrich
 from blotter.operators.ordering import ARRIVAL, join_on_keys
 from blotter.operators.parsing import parse_lines, rejected_lines
-from blotter.schemas import INCIDENT_COLUMNS, STATS_FIELDS
+from blotter.schemas import INCIDENT_COLUMNS, STATS_FIELDS, STATS_VALUE
 from blotter.session import ensure_checkpoint_dir
 from blotter.streaming.sinks import BATCH, latest_rows, read_batches, write_batch
 
@@ -168,31 +169,42 @@ def start_upsert(records: DataFrame, codes: DataFrame, table_path: str, checkpoi
     writes the same rows again, so a replay leaves the table unchanged.
     """
     stats = S.monthly_stats(enriched_stream(records, codes))
-    keys = S.MONTHLY_KEYS
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*STATS_FIELDS).persist()
-        current = _read_table(spark, table_path)
-        if current is None:
-            merged = changed
-        else:
-            months = changed.select("Month").distinct()
-            touched = current.join(months, "Month", "left_semi")
-            kept = join_on_keys(touched, changed.select(*keys), keys, "left_anti")
-            merged = kept.select(*STATS_FIELDS).unionByName(changed)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Month").parquet(table_path))
-        changed.unpersist()
+        merge_changed_groups(batch, table_path)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(merge)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
+def merge_changed_groups(changed: DataFrame, table_path: str) -> None:
+    """Insert or overwrite ``changed`` statistics rows in the month-partitioned
+    table at ``table_path``; only the touched months are rewritten."""
+    spark = changed.sparkSession
+    keys = S.MONTHLY_KEYS
+    changed = changed.select(*STATS_FIELDS).persist()
+    current = _read_table(spark, table_path)
+    if current is None:
+        merged = changed
+    else:
+        months = changed.select("Month").distinct()
+        touched = current.join(months, "Month", "left_semi")
+        kept = join_on_keys(touched, changed.select(*keys), keys, "left_anti")
+        merged = kept.select(*STATS_FIELDS).unionByName(changed)
+    ensure_checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("Month").parquet(table_path))
+    changed.unpersist()
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_batches(spark, path)
+    """The month-partitioned statistics table, with its declared types (the
+    partition column is not left to type inference)."""
+    try:
+        return spark.read.schema(STATS_VALUE).parquet(path)
+    except AnalysisException:
+        return None
 
 
 def read_upsert_table(spark: SparkSession, table_path: str) -> DataFrame | None:
