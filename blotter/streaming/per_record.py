@@ -1,18 +1,24 @@
 """Per-record emission on a stream: one output row for every input record.
 
 Micro-batches coalesce updates, so per-record changelogs need a stateful
-operator: ``applyInPandasWithState`` keeps the counters of every group in
-Spark's state store, and for each micro-batch sorts a group's new records in
-arrival order and emits the running counters after each of them.  The result
-does not depend on where batch boundaries fall.  A group's records of one
-micro-batch meet in one call, so the source's rate limit
-(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds that call even for
-a hot group.
+operator.  ``applyInPandasWithState`` keeps the counters in Spark's state
+store and, for every micro-batch, sorts the new records in arrival order and
+emits the running counters after each of them, so the result does not depend
+on where batch boundaries fall.
+
+Groups are many and mostly small, so they are not state keys themselves:
+each group hashes to one of ``buckets`` state keys, whose state maps the
+bucket's groups to their counters.  One Python call then serves a whole
+bucket with vectorised cumulative sums, instead of one call per group.  A
+group's records of one micro-batch meet in one call, so the source's rate
+limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds that call
+even for a hot group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,6 +32,8 @@ from blotter.operators.ordering import ARRIVAL
 from blotter.operators.stats import MONTHLY_KEYS
 from blotter.streaming.jobs import _run, enriched_stream
 
+BUCKETS = 1024
+
 RUNNING_STATS_SCHEMA = (
     "topic_partition int, topic_offset long, Month string, District string, "
     "PrimaryDescription string, TotalCrimes long, Arrests long, DomesticCrimes long, FBICrimes long"
@@ -34,84 +42,104 @@ RUNNING_ALERTS_SCHEMA = (
     "topic_partition int, topic_offset long, start string, end string, district string, "
     "fbiCrimes long, totalCrimes long, percentage double"
 )
+_STATE_SCHEMA = "counters string"
+
 
+def _state_key(values: tuple) -> str:
+    return json.dumps([None if pd.isna(v) else str(v) for v in values])
 
-def _in_arrival_order(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    return pdf.sort_values(ARRIVAL, kind="mergesort", ignore_index=True)
 
+def _running_counts(keys: Sequence[str], flags: Sequence[str],
+                    emit: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame | None]):
+    """A state function adding running counts: the row count and the sums of
+    ``flags`` per group over all records so far, in arrival order."""
+    keys, flags = list(keys), list(flags)
 
-def _running_stats(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _in_arrival_order(chunks)
-    if rows.empty:
-        return
-    base = state.get if state.exists else (0, 0, 0, 0)
-    total = np.arange(1, len(rows) + 1, dtype="int64") + base[0]
-    arrests = rows["Arrest"].astype("int64").cumsum().to_numpy() + base[1]
-    domestic = rows["Domestic"].astype("int64").cumsum().to_numpy() + base[2]
-    index = rows["is_index"].astype("int64").cumsum().to_numpy() + base[3]
-    state.update((int(total[-1]), int(arrests[-1]), int(domestic[-1]), int(index[-1])))
-    month, district, category = key
-    yield pd.DataFrame({
+    def update(bucket: tuple, chunks: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values(ARRIVAL, kind="mergesort", ignore_index=True)
+        store = json.loads(state.get[0]) if state.exists else {}
+        marks = rows[flags].astype("int64").to_numpy()
+        total = np.zeros(len(rows), dtype="int64")
+        sums = np.zeros((len(rows), len(flags)), dtype="int64")
+        for group, idx in rows.groupby(keys, dropna=False, sort=False).indices.items():
+            key = _state_key(group if isinstance(group, tuple) else (group,))
+            base = store.get(key, [0] * (len(flags) + 1))
+            total[idx] = base[0] + np.arange(1, len(idx) + 1)
+            sums[idx] = np.asarray(base[1:], dtype="int64") + np.cumsum(marks[idx], axis=0)
+            store[key] = [int(total[idx[-1]]), *[int(x) for x in sums[idx[-1]]]]
+        state.update((json.dumps(store),))
+        out = emit(rows, total, sums)
+        if out is not None and len(out):
+            yield out
+
+    return update
+
+
+def _stats_rows(rows: pd.DataFrame, total: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({
         "topic_partition": rows["topic_partition"].astype("int32"),
         "topic_offset": rows["topic_offset"].astype("int64"),
-        "Month": month, "District": district, "PrimaryDescription": category,
-        "TotalCrimes": total, "Arrests": arrests, "DomesticCrimes": domestic, "FBICrimes": index,
+        "Month": rows["Month"], "District": rows["District"],
+        "PrimaryDescription": rows["PrimaryDescription"],
+        "TotalCrimes": total, "Arrests": sums[:, 0], "DomesticCrimes": sums[:, 1],
+        "FBICrimes": sums[:, 2],
     })
 
 
-def running_stats_stream(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per-record statistics updates: for every accepted record, its group's
-    counters after that record in arrival order."""
-    incidents = enriched_stream(records, codes).select(
-        *MONTHLY_KEYS, *ARRIVAL, "Arrest", "Domestic", "is_index")
-    return incidents.groupBy(*MONTHLY_KEYS).applyInPandasWithState(
-        _running_stats, RUNNING_STATS_SCHEMA,
-        "TotalCrimes long, Arrests long, DomesticCrimes long, FBICrimes long",
-        "append", GroupStateTimeout.NoTimeout)
+def running_stats_stream(records: DataFrame, codes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Per-record statistics updates: for every accepted record, its
+    (Month, PrimaryDescription, District) group's counters after that record
+    in arrival order."""
+    incidents = (enriched_stream(records, codes)
+                 .select(*MONTHLY_KEYS, *ARRIVAL, "Arrest", "Domestic", "is_index")
+                 .withColumn("_bucket", F.pmod(F.hash(*MONTHLY_KEYS), F.lit(buckets))))
+    update = _running_counts(MONTHLY_KEYS, ["Arrest", "Domestic", "is_index"], _stats_rows)
+    return incidents.groupBy("_bucket").applyInPandasWithState(
+        update, RUNNING_STATS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _utc_text(ts: pd.Timestamp) -> str:
-    return pd.Timestamp(ts).strftime("%Y-%m-%dT%H:%M:%SZ")
+def _utc_text(values: pd.Series) -> pd.Series:
+    return pd.to_datetime(values).dt.strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
-def _alerts_function(threshold: float):
-    def running_alerts(key: tuple, chunks: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _in_arrival_order(chunks)
-        if rows.empty:
-            return
-        base = state.get if state.exists else (0, 0)
-        total = np.arange(1, len(rows) + 1, dtype="int64") + base[0]
-        index = rows["is_index"].astype("int64").cumsum().to_numpy() + base[1]
-        state.update((int(total[-1]), int(index[-1])))
+def _alert_rows(threshold: float):
+    def emit(rows: pd.DataFrame, total: np.ndarray, sums: np.ndarray) -> pd.DataFrame | None:
+        index = sums[:, 0]
         share = (index.astype("float64") / total) * 100.0
         hit = (total > 0) & (share > threshold)
         if not hit.any():
-            return
-        district, start, end = key
-        yield pd.DataFrame({
-            "topic_partition": rows["topic_partition"][hit].astype("int32"),
-            "topic_offset": rows["topic_offset"][hit].astype("int64"),
-            "start": _utc_text(start), "end": _utc_text(end), "district": district,
+            return None
+        picked = rows[hit]
+        return pd.DataFrame({
+            "topic_partition": picked["topic_partition"].astype("int32"),
+            "topic_offset": picked["topic_offset"].astype("int64"),
+            "start": _utc_text(picked["window_start"]), "end": _utc_text(picked["window_end"]),
+            "district": picked["District"],
             "fbiCrimes": index[hit], "totalCrimes": total[hit], "percentage": share[hit],
         })
-    return running_alerts
+    return emit
 
 
 def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
-                          threshold: float = THRESHOLD, time_basis: str = "event") -> DataFrame:
+                          threshold: float = THRESHOLD, time_basis: str = "event",
+                          buckets: int = BUCKETS) -> DataFrame:
     """Per-record alerts: one alert for each record after which its district
     window passes the share rule.  Late records are counted, so a window's
     counters are kept for as long as the query runs."""
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
     w = F.window(time_col, f"{days} days")
+    keys = ["District", "window_start", "window_end"]
     incidents = (enriched_stream(records, codes).where(F.col(time_col).isNotNull())
                  .select("District", w.start.alias("window_start"), w.end.alias("window_end"),
-                         *ARRIVAL, "is_index"))
-    return incidents.groupBy("District", "window_start", "window_end").applyInPandasWithState(
-        _alerts_function(float(threshold)), RUNNING_ALERTS_SCHEMA, "total long, fbi long",
-        "append", GroupStateTimeout.NoTimeout)
+                         *ARRIVAL, "is_index")
+                 .withColumn("_bucket", F.pmod(F.hash("District", "window_start"), F.lit(buckets))))
+    update = _running_counts(keys, ["is_index"], _alert_rows(float(threshold)))
+    return incidents.groupBy("_bucket").applyInPandasWithState(
+        update, RUNNING_ALERTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_per_record(updates: DataFrame, output: str, checkpoint: str, available_now: bool = False,
