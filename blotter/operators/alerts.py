@@ -8,7 +8,7 @@ computed as a double division times one hundred and never rounded, so 7 of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.encoding import percentage
@@ -71,3 +71,17 @@ def alerting_window_reports(incidents: DataFrame, alerts: DataFrame, duration: s
     return joined.select(
         "topic_partition", "topic_offset", "start", F.col("District").alias("district"),
         "ID", "IUCR", "PrimaryDescription", "is_index", "event_time")
+
+
+def alert_streaks(alerts: DataFrame, duration_days: int = 7) -> DataFrame:
+    """Runs of consecutive alerting windows per district (gaps and islands):
+    one row per run with its first and last window start and its length.
+    A district has one window per week, so its alerts are a small group."""
+    start = F.to_timestamp("start", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    index = F.floor(F.unix_seconds(start) / F.lit(duration_days * 86400)).cast("long")
+    numbered = alerts.select("district", "start", index.alias("_w"))
+    order = Window.partitionBy("district").orderBy("_w")
+    islands = numbered.withColumn("_run", F.col("_w") - F.row_number().over(order))
+    return islands.groupBy("district", "_run").agg(
+        F.min("start").alias("first_start"), F.max("start").alias("last_start"),
+        F.count(F.lit(1)).alias("windows")).drop("_run")

@@ -10,7 +10,7 @@ partial row per task, not one row per report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.encoding import percentage
@@ -64,3 +64,23 @@ def window_stats(incidents: DataFrame, time_col: str = "event_time",
         F.col("window.end").alias("window_end"),
         "TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes",
     )
+
+
+def category_arrest_rates(incidents: DataFrame) -> DataFrame:
+    """Arrest share per (Month, PrimaryDescription): reports, arrests and
+    arrests as a percentage of reports, unrounded."""
+    agg = incidents.groupBy("Month", "PrimaryDescription").agg(
+        F.count(F.lit(1)).alias("TotalCrimes"), F.count_if(F.col("Arrest")).alias("Arrests"))
+    return agg.withColumn("arrest_percentage", percentage("Arrests", "TotalCrimes"))
+
+
+def district_top_categories(incidents: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most reported categories per (District, Month), ranked by
+    reports, ties broken by category text.  Counting first makes every ranked
+    group one row per category, so no group is large."""
+    counts = incidents.groupBy("District", "Month", "PrimaryDescription").agg(
+        F.count(F.lit(1)).alias("TotalCrimes"))
+    rank = Window.partitionBy("District", "Month").orderBy(
+        F.col("TotalCrimes").desc(), F.col("PrimaryDescription").asc_nulls_last())
+    return (counts.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .select("District", "Month", "rank", "PrimaryDescription", "TotalCrimes"))

@@ -197,3 +197,18 @@ def code_table_load_four_fields(spark: SparkSession, folder: str) -> DataFrame:
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup codes held by several lines after padding."""
     return Q.code_collisions(table(spark, folder, "offence_codes"))
+
+
+def category_arrest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrest share per offence category and month."""
+    return S.category_arrest_rates(incidents(spark, folder))
+
+
+def district_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most reported categories per district and month."""
+    return S.district_top_categories(incidents(spark, folder), 3)
+
+
+def alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive alerting seven-day windows per district."""
+    return A.alert_streaks(share_alerts(spark, folder))
