@@ -88,8 +88,8 @@ def share_alert_stream_job(spark: SparkSession, folder: str, source: str | None
 def stream_ingest_time_alerts(spark: SparkSession, folder: str, source: str | None = None,
                               glob: str = REPORTS, max_files: int | None = None,
                               output: str | None = None) -> DataFrame:
-    """Alerts on ingestion-time windows, as the shipped application computes
-    them."""
+    """Alerts on ingestion-time windows, for feeds whose records carry no
+    event timestamp."""
     out = _window_job(spark, folder, source, glob, max_files, output, "ingest", "ingest-alerts")
     return _or_empty(spark, J.final_alerts(spark, out), _ALERT_SCHEMA)
 

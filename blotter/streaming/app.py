@@ -1,7 +1,7 @@
 """The whole application: one input stream feeding the statistics and the
 alert outputs.
 
-Started with seven arguments, like the service it replaces::
+Started with seven positional arguments::
 
     python -m blotter.streaming.app <bootstrap-servers> <input-topic> <output-topic> \\
         <alerts-topic> <codes-path> <D> <P>

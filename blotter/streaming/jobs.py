@@ -98,8 +98,8 @@ def start_window_stats(records: DataFrame, codes: DataFrame, output: str, checkp
                        available_now: bool = False, kafka: tuple[str, str] | None = None,
                        processing_time: str | None = None) -> StreamingQuery:
     """District window counters over the stream, on event time or on
-    ingestion time (``time_basis="ingest"``, as the shipped application
-    behaves).  No record is dropped for lateness.  Every micro-batch emits
+    ingestion time (``time_basis="ingest"``, for feeds whose records carry no
+    event timestamp).  No record is dropped for lateness.  Every micro-batch emits
     its changed windows to ``output``/windows and, for those passing the
     share rule, alert messages keyed by district to ``output``/messages."""
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
