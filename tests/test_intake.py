@@ -89,3 +89,24 @@ def test_lookup_padding_and_later_line_wins(spark):
     assert table["0110"].primary_description == "NEW"
     assert set(table) == {"0110", "12345", "031A", "OTHER "}
     assert table["OTHER "].index_code == "i"
+
+
+def test_timestamp_headers_hold_epoch_millis(spark, data_dir):
+    import os
+
+    from blotter.functions.time import event_time as parse_time
+    from blotter.plans.reports import timestamp_header_records
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = timestamp_header_records(spark, folder)
+    assert got.count() == parsed_reports(spark.read.parquet(f"{folder}/report_messages.parquet")).count()
+    rows = got.select("msg_value", "headers",
+                      F.unix_millis(parse_time(F.get(F.split("msg_value", ","), 1))).alias("ms")).collect()
+    for r in rows:
+        if r.ms is None:
+            assert r.headers == []
+        else:
+            assert [(h.key, bytes(h.value)) for h in r.headers] == [
+                ("record-timestamp", str(r.ms).encode("utf-8"))]
+    assert any(r.headers for r in rows) and any(not r.headers for r in rows)

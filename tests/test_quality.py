@@ -54,3 +54,20 @@ def test_replayed_records(spark):
     twice = recs.unionByName(recs.where(F.col("topic_offset") == 1))
     got = replayed_records(twice).collect()
     assert [(r.topic_offset, r.copies) for r in got] == [(1, 2)]
+
+
+def test_approx_distinct_ids_on_the_report_tables(spark, data_dir):
+    import os
+
+    from blotter.plans.inputs import incidents
+    from blotter.plans.reports import approx_distinct_ids_per_month as job
+
+    folder = os.path.join(data_dir, "sf0.01")
+    exact = {r.Month: (r.n, r.d) for r in incidents(spark, folder).groupBy("Month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("ID").alias("d")).collect()}
+    got = {r.Month: r for r in job(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for month, (n, d) in exact.items():
+        assert got[month].reports == n
+        tolerance = 1 if d < 1000 else 0.05 * d
+        assert abs(got[month].approx_distinct_ids - d) <= tolerance
