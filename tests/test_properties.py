@@ -22,6 +22,7 @@ def _python_rule(line):
     fields = line.rstrip(",").split(",")
     if len(fields) < 6:
         return None
+
     def flag(s):
         return s.lower() == "true"
 
