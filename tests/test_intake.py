@@ -91,22 +91,46 @@ def test_lookup_padding_and_later_line_wins(spark):
     assert table["OTHER "].index_code == "i"
 
 
+def _python_millis(line):
+    """Epoch milliseconds of a line's date by the intake's date rule, computed
+    with the standard library, or None."""
+    import datetime as dt
+    import re
+
+    fields = line.rstrip(",").split(",")
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
+                     r"(Z|[+-]\d{2}:\d{2})", fields[1])
+    if not m:
+        return None
+    y, mo, d, h, mi, sec, frac, off = m.groups()
+    try:
+        local = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(sec or 0),
+                            int((frac or "").ljust(6, "0")[:6]))
+    except ValueError:
+        return None
+    if off == "Z":
+        shift = dt.timedelta(0)
+    else:
+        sign = 1 if off[0] == "+" else -1
+        shift = sign * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6]))
+    micros = (local - shift - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return micros // 1000
+
+
 def test_timestamp_headers_hold_epoch_millis(spark, data_dir):
     import os
 
-    from blotter.functions.time import event_time as parse_time
     from blotter.plans.reports import timestamp_header_records
-    from pyspark.sql import functions as F
 
-    folder = os.path.join(data_dir, "sf0.001")
-    got = timestamp_header_records(spark, folder)
-    assert got.count() == parsed_reports(spark.read.parquet(f"{folder}/report_messages.parquet")).count()
-    rows = got.select("msg_value", "headers",
-                      F.unix_millis(parse_time(F.get(F.split("msg_value", ","), 1))).alias("ms")).collect()
-    for r in rows:
-        if r.ms is None:
+    folder = os.path.join(data_dir, "odd")
+    got = timestamp_header_records(spark, folder).collect()
+    accepted = parsed_reports(spark.read.parquet(f"{folder}/report_messages.parquet")).count()
+    assert len(got) == accepted
+    for r in got:
+        ms = _python_millis(r.msg_value)
+        if ms is None:
             assert r.headers == []
         else:
             assert [(h.key, bytes(h.value)) for h in r.headers] == [
-                ("record-timestamp", str(r.ms).encode("utf-8"))]
-    assert any(r.headers for r in rows) and any(not r.headers for r in rows)
+                ("record-timestamp", str(ms).encode("utf-8"))]
+    assert any(r.headers for r in got) and any(not r.headers for r in got)
