@@ -37,16 +37,6 @@ def share_alerts(windows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             ))
 
 
-def closed_window_alerts(filtered: DataFrame, incidents: DataFrame,
-                         threshold: float = THRESHOLD) -> DataFrame:
-    """Alerts of windows that have closed: windows whose end is at or before
-    the largest event time over all accepted reports, counted over their
-    rows that were not late."""
-    horizon = incidents.select(F.max("event_time")).scalar()
-    closed = filtered.where(F.col("window_end") <= horizon)
-    return share_alerts(closed, threshold)
-
-
 def district_alert_counts(alerts: DataFrame) -> DataFrame:
     """Per district: number of alerting windows, first and last window start
     and the largest share."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.encoding import percentage
 from blotter.functions.time import WEEK, utc_text, window_of
-from blotter.operators.alerts import THRESHOLD, alert_rule
+from blotter.operators.alerts import THRESHOLD, alert_rule, share_alerts
 from blotter.operators.ordering import ARRIVAL, max_before, running_sums
 from blotter.operators.stats import MONTHLY_KEYS
 
@@ -104,10 +104,11 @@ def mark_late(incidents: DataFrame, duration: str = WEEK, chunk: Column | None =
     A record is late, with zero grace, when some record earlier in arrival
     order (any district, any partition) has an event time at or after the end
     of this record's window.  Identical copies of a record are late or not
-    together, since a copy adds no later event time.
+    together, since a copy adds no later event time.  ``horizon`` carries
+    the largest event time of all dated records.
     """
     windowed = _windowed(incidents, "event_time", duration)
-    seen = max_before(windowed, "event_time", "_seen_max", chunk=chunk)
+    seen = max_before(windowed, "event_time", "_seen_max", chunk=chunk, overall="horizon")
     return seen.withColumn("late", F.coalesce(F.col("_seen_max") >= F.col("window_end"),
                                               F.lit(False))).drop("_seen_max")
 
@@ -116,9 +117,13 @@ def late_filtered_window_stats(incidents: DataFrame, duration: str = WEEK,
                                chunk: Column | None = None) -> DataFrame:
     """Window statistics over records that were not late, with the number of
     late records dropped from each window; windows left empty have no row."""
+    return _late_filtered(incidents, duration, chunk).drop("horizon")
+
+
+def _late_filtered(incidents: DataFrame, duration: str, chunk: Column | None) -> DataFrame:
     marked = mark_late(incidents, duration, chunk)
     on_time = ~F.col("late")
-    agg = marked.groupBy("District", "window_start", "window_end").agg(
+    agg = marked.groupBy("District", "window_start", "window_end", "horizon").agg(
         F.count_if(on_time).alias("TotalCrimes"),
         F.count_if(on_time & F.col("Arrest")).alias("Arrests"),
         F.count_if(on_time & F.col("Domestic")).alias("DomesticCrimes"),
@@ -128,6 +133,17 @@ def late_filtered_window_stats(incidents: DataFrame, duration: str = WEEK,
     return agg.where(F.col("TotalCrimes") > 0)
 
 
+def closed_window_alerts(incidents: DataFrame, duration: str = WEEK, threshold: float = THRESHOLD,
+                         chunk: Column | None = None) -> DataFrame:
+    """Alerts of windows that have closed: windows whose end is at or before
+    the largest event time over all accepted reports, counted over their
+    records that were not late.  The largest event time comes out of the
+    lateness pass, so the reports are not read again for it."""
+    filtered = _late_filtered(incidents, duration, chunk)
+    closed = filtered.where(F.col("window_end") <= F.col("horizon")).drop("horizon")
+    return share_alerts(closed, threshold)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = tuple(ARRIVAL)) -> DataFrame:
     """The latest row per key in ``order``: the current table behind a
     changelog.  A two-stage ``max_by`` aggregate, so a hot key is combined

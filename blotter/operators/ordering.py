@@ -133,13 +133,14 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
 
 
 def max_before(df: DataFrame, value: str, name: str, order: Sequence[str] = tuple(ARRIVAL),
-               chunk: Column | None = None) -> DataFrame:
+               chunk: Column | None = None, overall: str | None = None) -> DataFrame:
     """Add the largest ``value`` among all rows strictly earlier in
-    ``order``, across the whole input (null when there is none).
+    ``order``, across the whole input (null when there is none), and, when
+    ``overall`` names a column, the largest value of all rows.
 
     The maximum of every chunk is aggregated first; the maximum over earlier
-    chunks is a window over that per-chunk table, whose size is bounded by
-    the time span divided by the chunk span, not by the data.  Each chunk then
+    chunks is a window over that per-chunk table, whose size is the number
+    of chunks (about rows / rows per chunk), not the data.  Each chunk then
     finishes with a window over its own rows.
     """
     chunk = chunk_for(df) if chunk is None else chunk
@@ -147,6 +148,12 @@ def max_before(df: DataFrame, value: str, name: str, order: Sequence[str] = tupl
     per_chunk = base.groupBy("_chunk").agg(F.max(value).alias("_m"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select("_chunk", F.max("_m").over(earlier_chunks).alias("_pm"))
+    if overall:
+        everything = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding,
+                                                           Window.unboundedFollowing)
+        prefix = per_chunk.select(
+            "_chunk", F.max("_m").over(earlier_chunks).alias("_pm"),
+            F.max("_m").over(everything).alias(overall))
     earlier_rows = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = base.withColumn("_lm", F.max(value).over(earlier_rows))

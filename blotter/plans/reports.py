@@ -123,8 +123,7 @@ def late_filtered_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of closed windows, counted over on-time records."""
-    inc = incidents(spark, folder)
-    return A.closed_window_alerts(C.late_filtered_window_stats(inc, chunk=_chunk(spark, folder)), inc)
+    return C.closed_window_alerts(incidents(spark, folder), chunk=_chunk(spark, folder))
 
 
 def running_stats(spark: SparkSession, folder: str) -> DataFrame:

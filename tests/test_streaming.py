@@ -90,7 +90,7 @@ def test_final_alerts_stream_equals_batch(spark, tables, scratch, slices):
     _, inc = _incidents(spark, rows)
     got = streams.stream_final_alerts(spark, tables, source=src, glob="*.parquet", max_files=1,
                                       output=os.path.join(scratch, "out"))
-    expected = A.closed_window_alerts(C.late_filtered_window_stats(inc), inc)
+    expected = C.closed_window_alerts(inc)
     assert sorted_rows(got) == sorted_rows(expected)
     assert C.mark_late(inc).where("late").count() > 0
 
