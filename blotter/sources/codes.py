@@ -62,7 +62,9 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
     lines = read_report_files(spark, folder or ".", name)
     if lines.limit(1).count() == 0:
         raise FileNotFoundError(f"offence-code lookup {path} is missing or empty")
-    return parse_code_lines(lines.where(F.col("line_no") > 1))
+    # CSV records may end in CRLF; the carriage return is not part of a field.
+    body = lines.where(F.col("line_no") > 1).withColumn("line", F.regexp_replace("line", "\r\\z", ""))
+    return parse_code_lines(body)
 
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:

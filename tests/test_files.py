@@ -54,8 +54,8 @@ def test_reading_real_files_numbers_lines_across_splits(spark, scratch):
     lines = [f"{i},2001-01-01T00:00:00Z,0110,True,False,{i % 7}.0,,," for i in range(30_000)]
     with open(os.path.join(scratch, "part-00000-00000.csv"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
-    with open(os.path.join(scratch, "part-00000-00001.csv"), "w") as fh:
-        fh.write("x\ny\n")
+    with open(os.path.join(scratch, "part-00000-00001.csv"), "w", newline="") as fh:
+        fh.write("x\r\ny\n")
     with open(os.path.join(scratch, "notes.txt"), "w") as fh:
         fh.write("ignored\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -68,19 +68,20 @@ def test_reading_real_files_numbers_lines_across_splits(spark, scratch):
     assert big.line_no.tolist() == list(range(1, 30_001))
     assert big.line.tolist() == lines
     small = got[got.file_path.str.endswith("00001.csv")].sort_values("line_no")
-    assert small.line.tolist() == ["x", "y"]
+    assert small.line.tolist() == ["x\r", "y"]
 
 
 def test_lookup_file_with_quotes(spark, scratch):
     path = os.path.join(scratch, "codes.csv")
-    with open(path, "w") as fh:
+    with open(path, "w", newline="") as fh:
         fh.write("IUCR,PRIMARY DESCRIPTION,SECONDARY DESCRIPTION,INDEX CODE\n")
-        fh.write("110,HOMICIDE,FIRST DEGREE MURDER,I\n")
+        fh.write("110,HOMICIDE,FIRST DEGREE MURDER,I\r\n")
         fh.write('0915,MOTOR VEHICLE THEFT,"TRUCK, BUS, MOTOR HOME",I\n')
         fh.write("159,HARASSMENT,WITH FIREARM,\n")
         fh.write("1811,OTHER OFFENSE ,POSSESS,N\n")
     table = {r.code: r for r in code_table(read_code_file(spark, path)).collect()}
     assert table["0110"].primary_description == "HOMICIDE"
+    assert table["0110"].index_code == "I"
     assert table["0915"].secondary_description == "TRUCK, BUS, MOTOR HOME"
     assert table["0159"].index_code == ""
     assert table["1811"].primary_description == "OTHER OFFENSE "
