@@ -23,7 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.session import shared_dir, use_utc
 from blotter.sources.codes import code_table, read_code_file
 from blotter.sources.topic import read_topic, stream_landed_topic
+from blotter.streaming import final_alerts as FA
 from blotter.streaming import jobs as J
+from blotter.streaming import per_record as PR
 
 APPLICATION_ID = "report-stream-app"
 LANDED = "landed"
@@ -35,29 +37,62 @@ def load_codes(spark: SparkSession, path: str) -> DataFrame:
     return code_table(raw)
 
 
+def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out: str,
+                   alerts_out: str, days: int = 7, threshold: float = 40.0, emit: str = "batch",
+                   time_basis: str = "event", available_now: bool = False,
+                   stats_kafka: tuple[str, str] | None = None,
+                   alerts_kafka: tuple[str, str] | None = None) -> list[StreamingQuery]:
+    """Start the statistics and alert outputs over one input stream.
+
+    ``emit`` chooses how results leave the job: ``"batch"`` emits the groups
+    and windows each micro-batch changed (early alerts included);
+    ``"record"`` emits one update per input record; ``"final"`` emits each
+    window's alert once, when it closes, dropping late records.  Malformed
+    records always go to a quarantine table.
+    """
+    queries = []
+    if emit == "record":
+        stats = PR.running_stats_stream(records, codes)
+        alerts = PR.running_alerts_stream(records, codes, days, threshold, time_basis)
+        queries.append(PR.start_per_record(stats, f"{stats_out}/updates",
+                                           f"{state}/checkpoints/stats", available_now))
+        queries.append(PR.start_per_record(alerts, f"{alerts_out}/updates",
+                                           f"{state}/checkpoints/alerts", available_now))
+    else:
+        queries.append(J.start_monthly_stats(records, codes, stats_out, f"{state}/checkpoints/stats",
+                                             available_now=available_now, kafka=stats_kafka))
+        if emit == "final":
+            queries.append(FA.start_final_alerts(records, codes, alerts_out,
+                                                 f"{state}/checkpoints/alerts", days=days,
+                                                 threshold=threshold, available_now=available_now))
+        else:
+            queries.append(J.start_window_stats(records, codes, alerts_out,
+                                                f"{state}/checkpoints/alerts", days=days,
+                                                threshold=threshold, time_basis=time_basis,
+                                                available_now=available_now, kafka=alerts_kafka))
+    queries.append(J.start_rejects(records, f"{state}/rejects", f"{state}/checkpoints/rejects",
+                                   available_now=available_now))
+    return queries
+
+
 def start_app(spark: SparkSession, servers: str, input_topic: str, output_topic: str,
               alerts_topic: str, codes_path: str, days: int, threshold: float,
               state: str | None = None, available_now: bool = False,
-              input_glob: str = "*.parquet") -> list[StreamingQuery]:
-    """Start both continuous queries over one input stream."""
+              input_glob: str = "*.parquet", emit: str = "batch",
+              time_basis: str = "event") -> list[StreamingQuery]:
+    """Start the application over one input stream: statistics, alerts and
+    the quarantine of malformed records."""
     use_utc(spark)
     state = state or f"{shared_dir(spark)}/{APPLICATION_ID}"
     codes = load_codes(spark, codes_path)
     if servers == LANDED:
         records = stream_landed_topic(spark, input_topic, input_glob)
-        stats_out, alerts_out, stats_kafka, alerts_kafka = output_topic, alerts_topic, None, None
-    else:
-        records = read_topic(spark, servers, input_topic)
-        stats_out, alerts_out = f"{state}/stats", f"{state}/alerts"
-        stats_kafka, alerts_kafka = (servers, output_topic), (servers, alerts_topic)
-    stats = J.start_monthly_stats(records, codes, stats_out, f"{state}/checkpoints/stats",
-                                  available_now=available_now, kafka=stats_kafka)
-    alerts = J.start_window_stats(records, codes, alerts_out, f"{state}/checkpoints/alerts",
-                                  days=days, threshold=threshold, available_now=available_now,
-                                  kafka=alerts_kafka)
-    rejects = J.start_rejects(records, f"{state}/rejects", f"{state}/checkpoints/rejects",
-                              available_now=available_now)
-    return [stats, alerts, rejects]
+        return start_pipeline(records, codes, state, output_topic, alerts_topic, days, threshold,
+                              emit, time_basis, available_now)
+    records = read_topic(spark, servers, input_topic)
+    return start_pipeline(records, codes, state, f"{state}/stats", f"{state}/alerts", days,
+                          threshold, emit, time_basis, available_now,
+                          (servers, output_topic), (servers, alerts_topic))
 
 
 def main(argv: list[str]) -> int:

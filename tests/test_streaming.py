@@ -155,3 +155,27 @@ def test_upsert_replay_leaves_the_table_unchanged(spark, scratch):
     assert once == twice
     assert set(once) == {("2001-01", "1", "X", 1, 0, 0, 1), ("2001-02", "1", "X", 3, 1, 0, 0),
                          ("2001-02", "1", None, 2, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("emit", ["final", "record"])
+def test_application_emit_modes(spark, tables, scratch, emit):
+    from blotter.streaming.app import LANDED, start_app
+    from blotter.streaming.final_alerts import emitted_final_alerts
+
+    rows = _records(seed=21)
+    src = os.path.join(scratch, "in")
+    _deliver(spark, rows, src, 2)
+    _, inc = _incidents(spark, rows)
+    out = os.path.join(scratch, "app")
+    queries = start_app(spark, LANDED, src, f"{out}/stats", f"{out}/alerts",
+                        os.path.join(tables, "offence_codes.parquet"), 7, 40.0,
+                        state=f"{out}/state", available_now=True, emit=emit)
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    if emit == "final":
+        got = emitted_final_alerts(spark, f"{out}/alerts")
+        assert sorted_rows(got) == sorted_rows(C.closed_window_alerts(inc))
+    else:
+        got = spark.read.parquet(f"{out}/alerts/updates")
+        assert sorted_rows(got) == sorted_rows(C.running_alerts(inc))
