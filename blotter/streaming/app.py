@@ -4,13 +4,15 @@ alert outputs.
 Started with seven positional arguments::
 
     python -m blotter.streaming.app <bootstrap-servers> <input-topic> <output-topic> \\
-        <alerts-topic> <codes-path> <D> <P>
+        <alerts-topic> <codes-path> <D> <P> [batch|record|final] [event|ingest]
 
 With ``landed`` as the bootstrap servers, the three topics are folders of
 landed Parquet topic files instead of Kafka topics.  ``codes-path`` is the
 lookup CSV file (or a Parquet table of lookup rows).  State and progress are
 kept below ``spark.checkpoint.dir`` under a fixed application id, so
-restarting the application continues its counts.
+restarting the application continues its counts.  The optional eighth and
+ninth arguments choose how results are emitted (see :func:`start_pipeline`)
+and whether windows follow event time or ingestion time.
 """
 
 from __future__ import annotations
@@ -102,8 +104,11 @@ def main(argv: list[str]) -> int:
         return 1
     servers, input_topic, output_topic, alerts_topic, codes_path = argv[:5]
     days, threshold = int(argv[5]), float(argv[6])
+    emit = argv[7] if len(argv) > 7 else "batch"
+    time_basis = argv[8] if len(argv) > 8 else "event"
     spark = SparkSession.builder.appName(APPLICATION_ID).getOrCreate()
-    start_app(spark, servers, input_topic, output_topic, alerts_topic, codes_path, days, threshold)
+    start_app(spark, servers, input_topic, output_topic, alerts_topic, codes_path, days, threshold,
+              emit=emit, time_basis=time_basis)
     spark.streams.awaitAnyTermination()
     return 0
 
