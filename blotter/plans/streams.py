@@ -1,7 +1,9 @@
 """Streaming jobs over a folder of landed topic files, run until caught up.
 
-Each function follows the landed input topic in ``source`` (default: the
-``report_messages`` table of ``folder``) with the lookup of ``folder``,
+Each function follows the landed input topic: the files matching ``glob``
+in ``source`` (default: the single-file ``report_messages`` table of
+``folder``; a table stored as a folder of files is followed by passing that
+folder as ``source``), with the lookup of ``folder``,
 processes everything available with an ``availableNow`` trigger, and returns
 the job's result as a batch DataFrame.  ``max_files`` bounds the files per
 micro-batch; ``output`` holds the sinks and the checkpoint (a fresh folder
