@@ -74,19 +74,23 @@ def running_alerts(incidents: DataFrame, time_col: str = "event_time", duration:
             ))
 
 
-def stale_alerts(running: DataFrame, windows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def stale_alerts(running: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """District windows that raised a per-record alert but whose final share
     does not pass the threshold.
 
-    ``running`` is the output of :func:`running_window_counts`; the share of
-    the last alerting record in arrival order is reported next to the final
-    share from ``windows``.  Copies of a record landed twice share their
-    arrival position; the later copy is the one with the larger count.
+    ``running`` is the output of :func:`running_window_counts`.  A window's
+    final counts are its largest running counts, so both the last alert and
+    the final share come from the same running rows (one read of the
+    reports, the shuffle under the running window reused).  Copies of a
+    record landed twice share their arrival position; the later copy is the
+    one with the larger count.
     """
     alerting = running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold))
     last = alerting.groupBy("District", "window_start").agg(
         F.max_by(percentage("_fbi", "_total"), F.struct(*ARRIVAL, "_total")).alias("last_alert_percentage"))
-    joined = last.join(windows, ["District", "window_start"])
+    final = running.groupBy("District", "window_start").agg(
+        F.max("_total").alias("TotalCrimes"), F.max("_fbi").alias("FBICrimes"))
+    joined = last.join(final, ["District", "window_start"])
     return (joined.where(~alert_rule(F.col("FBICrimes"), F.col("TotalCrimes"), threshold))
             .select(
                 F.col("District").alias("district"),

@@ -143,9 +143,8 @@ def running_alerts_ingest_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows that alerted per record but whose final share does not pass."""
-    inc = incidents(spark, folder)
-    running = C.running_window_counts(inc, chunk=_chunk(spark, folder))
-    return C.stale_alerts(running, S.window_stats(inc))
+    running = C.running_window_counts(incidents(spark, folder), chunk=_chunk(spark, folder))
+    return C.stale_alerts(running)
 
 
 def stats_messages(spark: SparkSession, folder: str) -> DataFrame:
