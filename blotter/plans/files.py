@@ -60,6 +60,7 @@ def report_file_load(spark: SparkSession, folder: str, landed_path: str | None =
 
 
 def file_incidents(spark: SparkSession, folder: str, header_lines: int = 1) -> DataFrame:
+    """Accepted file lines, enriched from the lookup."""
     return enrich(parsed_report_files(spark, folder, header_lines), codes(spark, folder))
 
 

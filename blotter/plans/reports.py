@@ -70,14 +70,17 @@ def monthly_stats_legacy_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters per month and category across all districts."""
     return S.monthly_category_totals(incidents(spark, folder))
 
 
 def district_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters per district over the whole history."""
     return S.district_totals(incidents(spark, folder))
 
 
 def district_month_index_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports, index crimes and their share per district and month."""
     return S.district_month_index_share(incidents(spark, folder))
 
 
@@ -102,10 +105,13 @@ def share_alerts_ingest_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: number of alerting windows, first and last alert and the largest
+    share."""
     return A.district_alert_counts(share_alerts(spark, folder))
 
 
 def alerting_window_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated reports behind every final alert, for inspecting what drove it."""
     inc = incidents(spark, folder)
     return A.alerting_window_reports(inc, A.share_alerts(S.window_stats(inc)))
 
@@ -148,47 +154,62 @@ def stale_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statistics as keyed JSON messages for the statistics topic."""
     return M.stats_messages(monthly_stats(spark, folder))
 
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Final alerts as JSON messages keyed by district, for the alerts topic."""
     return M.alert_messages(share_alerts(spark, folder))
 
 
 def stats_changelog_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics topic as a per-record feed fills it: one keyed message per accepted
+    record with running counters."""
     return M.stats_changelog_messages(running_stats(spark, folder))
 
 
 def alert_changelog_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert topic as a per-record feed fills it: one message keyed by district for
+    every per-record alert."""
     return M.alert_changelog_messages(running_alerts(spark, folder))
 
 
 def unknown_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence code without a lookup entry: reports and their first and last known
+    month."""
     return Q.unknown_code_counts(incidents(spark, folder))
 
 
 def repeated_report_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Report IDs held by several accepted records, since the statistics count each one."""
     parsed = parse_lines(report_messages(spark, folder), "msg_value", RECORD_COLUMNS)
     return Q.repeated_report_ids(parsed)
 
 
 def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic positions delivered more than once."""
     return Q.replayed_records(report_messages(spark, folder))
 
 
 def approx_distinct_ids_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and an estimate of distinct report IDs per month, from fixed-size sketches."""
     return Q.approx_distinct_ids_per_month(incidents(spark, folder))
 
 
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingestion lag per event month: median, 99th percentile, maximum and reports over
+    seven days late."""
     return Q.ingest_lag_quantiles(incidents(spark, folder))
 
 
 def code_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean lookup: one row per padded code, the later line winning."""
     return codes(spark, folder)
 
 
 def code_table_load_four_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup as a naive comma split loads it: only four-field lines survive."""
     return codes(spark, folder, four_fields=True)
 
 

@@ -10,24 +10,31 @@ from blotter.plans.reports import monthly_stats
 
 
 def decoded_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed statistics messages as typed rows."""
     return M.decode_stat_messages(result_messages(spark, folder))
 
 
 def decoded_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed alert messages as typed rows."""
     return M.decode_alert_messages(result_messages(spark, folder))
 
 
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Output-topic messages whose value is not one well-formed JSON object."""
     return M.undecodable_messages(result_messages(spark, folder))
 
 
 def latest_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The current statistics table behind the statistics changelog."""
     return M.latest_stats(result_messages(spark, folder))
 
 
 def latest_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest alert per district and window, which may be stale."""
     return M.latest_alerts(result_messages(spark, folder))
 
 
 def stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Published statistics against statistics recomputed from the reports: every
+    disagreement."""
     return M.stats_reconciliation(latest_stats(spark, folder), monthly_stats(spark, folder))
