@@ -82,5 +82,5 @@ def district_top_categories(incidents: DataFrame, k: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("TotalCrimes"))
     rank = Window.partitionBy("District", "Month").orderBy(
         F.col("TotalCrimes").desc(), F.col("PrimaryDescription").asc_nulls_last())
-    return (counts.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+    return (counts.withColumn("rank", F.row_number().over(rank).cast("long")).where(F.col("rank") <= k)
             .select("District", "Month", "rank", "PrimaryDescription", "TotalCrimes"))
