@@ -108,24 +108,27 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
     """
     chunk = chunk_for(df) if chunk is None else chunk
     names = list(values)
+    keys = list(keys)
     # The group keys travel as one struct: a struct is never null, and
     # structs with null fields still match, so groups with a null key part
-    # keep their rows while the join stays a plain equi-join that reuses the
-    # window's partitioning.
-    base = df.withColumn("_gk", F.struct(*keys)).withColumn("_chunk", chunk)
-    for n, expr in values.items():
-        base = base.withColumn(f"_v_{n}", expr.cast("long"))
-
-    per_chunk = base.groupBy("_gk", "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in names])
+    # keep their rows while the join stays a plain equi-join.  The chunk is
+    # made non-null too, so no null filter is inferred on one side only.
+    base = df.select(F.struct(*keys).alias("_gk"), F.coalesce(chunk, F.lit(0).cast("long")).alias("_chunk"),
+                     *[c for c in df.columns if c not in keys],
+                     *[expr.cast("long").alias(f"_v_{n}") for n, expr in values.items()])
+    upto = Window.partitionBy("_gk", "_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = base.select(*base.columns, *[F.sum(f"_v_{n}").over(upto).alias(f"_r_{n}") for n in names])
+    # A chunk's totals are its largest running sums.  Reading them from the
+    # windowed rows keeps both uses of the input on one shuffle, which Spark
+    # reuses, so the input is read and shuffled once.
+    per_chunk = local.groupBy("_gk", "_chunk").agg(*[F.max(f"_r_{n}").alias(f"_c_{n}") for n in names])
     earlier = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         "_gk", "_chunk",
         *[F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names])
-
-    upto = Window.partitionBy("_gk", "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = base.select(*base.columns, *[F.sum(f"_v_{n}").over(upto).alias(f"_r_{n}") for n in names])
     out = local.join(offsets, ["_gk", "_chunk"])
+    out = out.select(*[F.col("_gk")[k].alias(k) for k in keys], *out.columns)
     for n in names:
         out = out.withColumn(n, (F.col(f"_o_{n}") + F.col(f"_r_{n}")).cast("long"))
     drop = ["_gk", "_chunk"] + [f"_{p}_{n}" for n in names for p in ("v", "o", "r")]
@@ -144,8 +147,14 @@ def max_before(df: DataFrame, value: str, name: str, order: Sequence[str] = tupl
     finishes with a window over its own rows.
     """
     chunk = chunk_for(df) if chunk is None else chunk
-    base = df.withColumn("_chunk", chunk)
-    per_chunk = base.groupBy("_chunk").agg(F.max(value).alias("_m"))
+    base = df.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long")))
+    earlier_rows = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = base.withColumn("_lm", F.max(value).over(earlier_rows))
+    # Chunk maxima come from the windowed rows (through the window's own
+    # output, so the window stays in both uses), and both uses share one
+    # shuffle of the input.
+    per_chunk = local.groupBy("_chunk").agg(F.max(F.greatest("_lm", value)).alias("_m"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select("_chunk", F.max("_m").over(earlier_chunks).alias("_pm"))
     if overall:
@@ -154,8 +163,5 @@ def max_before(df: DataFrame, value: str, name: str, order: Sequence[str] = tupl
         prefix = per_chunk.select(
             "_chunk", F.max("_m").over(earlier_chunks).alias("_pm"),
             F.max("_m").over(everything).alias(overall))
-    earlier_rows = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = base.withColumn("_lm", F.max(value).over(earlier_rows))
     joined = local.join(prefix, "_chunk")
     return joined.withColumn(name, F.greatest("_pm", "_lm")).drop("_chunk", "_pm", "_lm")
