@@ -96,14 +96,24 @@ def current_stats(spark: SparkSession, output: str) -> DataFrame | None:
 def start_window_stats(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
                        days: int = 7, threshold: float = A.THRESHOLD, time_basis: str = "event",
                        available_now: bool = False, kafka: tuple[str, str] | None = None,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       lateness: str | None = None) -> StreamingQuery:
     """District window counters over the stream, on event time or on
     ingestion time (``time_basis="ingest"``, for feeds whose records carry no
-    event timestamp).  No record is dropped for lateness.  Every micro-batch emits
+    event timestamp).  By default no record is dropped for lateness.  Every micro-batch emits
     its changed windows to ``output``/windows and, for those passing the
-    share rule, alert messages keyed by district to ``output``/messages."""
+    share rule, alert messages keyed by district to ``output``/messages.
+
+    ``lateness`` (such as ``"3 days"``) bounds the state: with a watermark
+    that far behind the largest time seen, Spark drops records older than
+    the watermark and forgets windows that end before it.  Without it every
+    window is kept, so late records always count.
+    """
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
-    windows = S.window_stats(enriched_stream(records, codes), time_col, f"{days} days")
+    incidents = enriched_stream(records, codes)
+    if lateness is not None:
+        incidents = incidents.withWatermark(time_col, lateness)
+    windows = S.window_stats(incidents, time_col, f"{days} days")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

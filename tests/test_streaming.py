@@ -179,3 +179,24 @@ def test_application_emit_modes(spark, tables, scratch, emit):
     else:
         got = spark.read.parquet(f"{out}/alerts/updates")
         assert sorted_rows(got) == sorted_rows(C.running_alerts(inc))
+
+
+def test_window_state_can_be_bounded_by_a_watermark(spark, tables, scratch):
+    from blotter.sources.topic import stream_landed_topic
+    from blotter.streaming.jobs import current_windows, start_window_stats
+
+    rows = _records(seed=4)
+    src = os.path.join(scratch, "in")
+    _deliver(spark, rows, src, 3)
+    _, inc = _incidents(spark, rows)
+    out = os.path.join(scratch, "out")
+    records = stream_landed_topic(spark, src, "*.parquet", 1)
+    query = start_window_stats(records, code_table(codes(spark, LOOKUP)), out, f"{out}/cp",
+                               available_now=True, lateness="1 day")
+    query.awaitTermination()
+    got = {(r.District, r.window_start): r.TotalCrimes for r in current_windows(spark, out).collect()}
+    full = {(r.District, r.window_start): r.TotalCrimes for r in S.window_stats(inc).collect()}
+    # Late records may be dropped, never added.
+    assert set(got) <= set(full)
+    assert all(got[k] <= full[k] for k in got)
+    assert sum(got.values()) < sum(full.values())
