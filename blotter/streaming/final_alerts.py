@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators.ordering import max_before
-from blotter.streaming.jobs import _run, enriched_stream
+from blotter.streaming.jobs import enriched_stream, start_writer
 from blotter.streaming.sinks import BATCH, read_batches, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
@@ -92,7 +92,7 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         rows.unpersist()
 
     writer = dated.writeStream.foreachBatch(step)
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def emitted_final_alerts(spark: SparkSession, output: str) -> DataFrame | None:

@@ -38,8 +38,10 @@ def enriched_stream(records: DataFrame, codes: DataFrame) -> DataFrame:
     return enrich(parse_lines(records, "msg_value", RECORD_COLUMNS), codes)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str, available_now: bool,
-         processing_time: str | None = None) -> StreamingQuery:
+def start_writer(writer: DataStreamWriter, checkpoint: str, available_now: bool,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream writer with its checkpoint: until caught up with
+    ``available_now``, else on a processing-time trigger if given."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,7 +81,7 @@ def start_incident_stats(incidents: DataFrame, output: str, checkpoint: str,
         _publish(messages, kafka)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(emit)
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def current_stats(spark: SparkSession, output: str) -> DataFrame | None:
@@ -124,7 +126,7 @@ def start_window_stats(records: DataFrame, codes: DataFrame, output: str, checkp
         batch.unpersist()
 
     writer = windows.writeStream.outputMode("update").foreachBatch(emit)
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame | None:
@@ -155,7 +157,7 @@ def start_rejects(records: DataFrame, output: str, checkpoint: str,
     table.  Null values and short lines never stop the stream."""
     writer = (rejected_lines(records).writeStream.format("parquet")
               .option("path", output).outputMode("append"))
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def start_incidents(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
@@ -165,7 +167,7 @@ def start_incidents(records: DataFrame, codes: DataFrame, output: str, checkpoin
     twice."""
     incidents = enriched_stream(records, codes).select(*INCIDENT_COLUMNS)
     writer = incidents.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def start_upsert(records: DataFrame, codes: DataFrame, table_path: str, checkpoint: str,
@@ -184,7 +186,7 @@ def start_upsert(records: DataFrame, codes: DataFrame, table_path: str, checkpoi
         merge_changed_groups(batch, table_path)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def merge_changed_groups(changed: DataFrame, table_path: str) -> None:
@@ -240,11 +242,11 @@ def start_latest_table(changelog: DataFrame, changes: str, quarantine: str, chec
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    table = _run(latest.writeStream.outputMode("update").foreachBatch(emit),
+    table = start_writer(latest.writeStream.outputMode("update").foreachBatch(emit),
                  checkpoint + "/table", available_now, processing_time)
     bad = (M.undecodable_messages(changelog).writeStream.format("parquet")
            .option("path", quarantine).outputMode("append"))
-    return [table, _run(bad, checkpoint + "/quarantine", available_now, processing_time)]
+    return [table, start_writer(bad, checkpoint + "/quarantine", available_now, processing_time)]
 
 
 def read_latest_table(spark: SparkSession, changes: str) -> DataFrame | None:

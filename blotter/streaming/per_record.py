@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from blotter.operators.alerts import THRESHOLD
 from blotter.operators.ordering import ARRIVAL
 from blotter.operators.stats import MONTHLY_KEYS
-from blotter.streaming.jobs import _run, enriched_stream
+from blotter.streaming.jobs import enriched_stream, start_writer
 
 BUCKETS = 1024
 
@@ -146,4 +146,4 @@ def start_per_record(updates: DataFrame, output: str, checkpoint: str, available
                      processing_time: str | None = None) -> StreamingQuery:
     """Append per-record updates to a table through the exactly-once file sink."""
     writer = updates.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
