@@ -200,3 +200,10 @@ def test_window_state_can_be_bounded_by_a_watermark(spark, tables, scratch):
     assert set(got) <= set(full)
     assert all(got[k] <= full[k] for k in got)
     assert sum(got.values()) < sum(full.values())
+
+
+def test_application_checks_its_arguments(capsys):
+    from blotter.streaming.app import main
+
+    assert main(["localhost:9092", "in", "out"]) == 1
+    assert "usage" in capsys.readouterr().err
