@@ -71,3 +71,18 @@ def test_approx_distinct_ids_on_the_report_tables(spark, data_dir):
         assert got[month].reports == n
         tolerance = 1 if d < 1000 else 0.05 * d
         assert abs(got[month].approx_distinct_ids - d) <= tolerance
+
+
+def test_exact_quantiles_stay_exact_with_a_coarse_sketch(spark):
+    # A coarse sketch brackets loosely (or misses); the answer must not change.
+    rnd = random.Random(17)
+    rows = [("g", float(rnd.choice([0, 0, 0, 1, 5, 5, 9, 100]))) for _ in range(3000)]
+    rows += [("h", float(v)) for v in range(10)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for accuracy in (4, 50, 10_000):
+        got = {r.g: (r.p50, r.p99) for r in exact_quantiles(
+            df, "g", "x", {"p50": 0.5, "p99": 0.99}, accuracy=accuracy).collect()}
+        for g in ("g", "h"):
+            s = sorted(x for gg, x in rows if gg == g)
+            n = len(s)
+            assert got[g] == (s[(n + 1) // 2 - 1], s[(99 * n + 99) // 100 - 1]), accuracy
