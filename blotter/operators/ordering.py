@@ -49,6 +49,13 @@ def chunk_for(df: DataFrame, ts: str = "ingest_time", target_rows: int = CHUNK_R
     inputs are not cut into needless pieces.
     """
     n, lo, hi = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    return sized_chunk(n, lo, hi, ts, target_rows)
+
+
+def sized_chunk(n: int | None, lo: int | None, hi: int | None, ts: str = "ingest_time",
+                target_rows: int = CHUNK_ROWS) -> Column:
+    """Chunks for ``n`` rows whose times span ``lo`` to ``hi`` (epoch
+    microseconds), about ``target_rows`` rows each."""
     if not n or lo is None:
         return arrival_chunk(ts)
     span_seconds = max((hi - lo) / 1e6, 1.0)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
-from blotter.operators.ordering import max_before
+from blotter.operators.ordering import max_before, sized_chunk
 from blotter.streaming.jobs import enriched_stream, start_writer
 from blotter.streaming.sinks import BATCH, read_batches, write_batch
 
@@ -63,7 +63,13 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         spark = batch.sparkSession
         rows = batch.persist()
         horizon, open_windows = _previous_state(spark, output, batch_id)
-        seen = max_before(rows.withColumn("_t", F.unix_micros("event_time")), "_t", "_seen")
+        # One small aggregate sizes the chunks and gives the batch's largest
+        # event time.
+        n, lo, hi, batch_max = rows.agg(
+            F.count(F.lit(1)), F.min(F.unix_micros("ingest_time")), F.max(F.unix_micros("ingest_time")),
+            F.max(F.unix_micros("event_time"))).first()
+        seen = max_before(rows.withColumn("_t", F.unix_micros("event_time")), "_t", "_seen",
+                          chunk=sized_chunk(n, lo, hi))
         if horizon is not None:
             seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(horizon)))
         closed_before = F.col("_seen") >= F.unix_micros("window_end")
@@ -74,7 +80,6 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         if open_windows is not None:
             counts = counts.unionByName(open_windows.select(*_KEYS, *_COUNTERS)).groupBy(*_KEYS).agg(
                 *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])
-        batch_max = rows.agg(F.max(F.unix_micros("event_time"))).collect()[0][0]
         candidates = [t for t in (horizon, batch_max) if t is not None]
         new_horizon = max(candidates) if candidates else None
         counts = counts.persist()
