@@ -101,3 +101,16 @@ def test_csv_parsing_of_lookup_lines_matches_the_table(spark, data_dir, scale):
     parsed = parse_code_lines(raw.select("line_no", "line")).select(*cols)
     expected = raw.select(*cols).fillna("")
     assert sorted(parsed.collect()) == sorted(expected.collect())
+
+
+def test_file_jobs_replace_an_earlier_run(spark, data_dir, scratch):
+    from blotter.plans.files import monthly_stats_file_job, share_alert_file_job
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "stats")
+    first = sorted(monthly_stats_file_job(spark, folder, output=out).collect())
+    second = sorted(monthly_stats_file_job(spark, folder, output=out).collect())
+    assert first == second and len(first) > 0
+    alerts = os.path.join(scratch, "alerts")
+    assert sorted(share_alert_file_job(spark, folder, output=alerts).collect()) == sorted(
+        share_alert_file_job(spark, folder, output=alerts).collect())
