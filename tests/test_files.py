@@ -114,3 +114,12 @@ def test_file_jobs_replace_an_earlier_run(spark, data_dir, scratch):
     alerts = os.path.join(scratch, "alerts")
     assert sorted(share_alert_file_job(spark, folder, output=alerts).collect()) == sorted(
         share_alert_file_job(spark, folder, output=alerts).collect())
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from blotter.plans.__main__ import main
+
+    out = os.path.join(scratch, "district_totals")
+    assert main(["district_totals", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["district_totals"]) == 1
