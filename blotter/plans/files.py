@@ -12,6 +12,7 @@ from blotter.operators.parsing import parse_lines
 from blotter.operators.stats import monthly_stats, window_stats
 from blotter.plans.inputs import codes, ordered_file_lines
 from blotter.session import run_dir
+from blotter.streaming.jobs import kafka_records
 
 FILE_COLUMNS = ["file_path", "line_no", "seq"]
 
@@ -40,12 +41,12 @@ def publish(messages: DataFrame, servers: str | None = None, topic: str | None =
     land them as a Parquet copy of the topic.
 
     Lines go out range-partitioned and sorted on ``seq``, so every task sends
-    a contiguous run of files in path order and lines in file order.
+    a contiguous run of files in path order and lines in file order.  A
+    ``headers`` column (such as the record-timestamp header) is sent along.
     """
     ordered = messages.repartitionByRange("seq").sortWithinPartitions("seq")
     if servers and topic:
-        (ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-         .write.format("kafka").option("kafka.bootstrap.servers", servers)
+        (kafka_records(ordered).write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("kafka.acks", "all").option("topic", topic).save())
     if landed_path:
         ordered.write.mode("overwrite").parquet(landed_path)

@@ -50,12 +50,20 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Keyed messages in the Kafka sink's shape: ``key``, ``value`` and, when
+    the messages carry them, ``headers``."""
+    cols = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
+    if "headers" in messages.columns:
+        cols.append(F.col("headers"))
+    return messages.select(*cols)
+
+
 def _publish(messages: DataFrame, kafka: tuple[str, str] | None) -> None:
     if kafka:
         servers, topic = kafka
-        (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-         .write.format("kafka").option("kafka.bootstrap.servers", servers)
-         .option("topic", topic).save())
+        (kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("kafka.acks", "all").option("topic", topic).save())
 
 
 def start_monthly_stats(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,

@@ -96,3 +96,14 @@ def test_reconciliation_statuses(spark):
            for r in M.stats_reconciliation(published, recomputed).collect()}
     assert got == {("2001-01", "1", "Y"): "differs", ("2001-01", "2", "Z"): "extra",
                    ("2001-03", "9", "Q"): "missing"}
+
+
+def test_kafka_records_carry_headers_when_present(spark):
+    from blotter.streaming.jobs import kafka_records
+
+    plain = spark.createDataFrame([("k", "v")], "msg_key string, msg_value string")
+    assert kafka_records(plain).columns == ["key", "value"]
+    with_headers = plain.select("*", F.array(F.struct(F.lit("record-timestamp").alias("key"),
+                                                      F.encode(F.lit("1"), "UTF-8").alias("value")))
+                                .alias("headers"))
+    assert kafka_records(with_headers).columns == ["key", "value", "headers"]
