@@ -116,12 +116,14 @@ def test_threshold_is_strict_and_unrounded(spark):
 def test_texts_group_exactly(spark):
     lines = [f"{i},2001-01-0{1 + i % 3}T00:00:00Z,{code},True,False,{district}"
              for i, (code, district) in enumerate([
-                 ("0810", "8"), ("0810", "8.0"), ("0810", " 8.0"), ("0810", ""), ("0810", "8.0"),
+                 ("0810", "8"), ("0810", "8.0"), ("0810", " 8.0"), ("0810", ",7.0"), ("0810", "8.0"),
                  ("1811", "8.0"), ("1812", "8.0")])]
     records = topic(spark, lines)
     lookup = codes(spark, [(2, "0810", "THEFT", "A", "I"), (3, "1811", "OTHER OFFENSE", "B", "N"),
                            (4, "1812", "OTHER OFFENSE ", "C", "N")])
     inc = enrich(parse_lines(records, "msg_value", RECORD_COLUMNS), code_table(lookup))
     got = {(r.District, r.PrimaryDescription): r.TotalCrimes for r in S.monthly_stats(inc).collect()}
+    # ",7.0" makes the district field empty; an empty last field would be
+    # dropped with the trailing comma and the line rejected.
     assert got == {("8", "THEFT"): 1, ("8.0", "THEFT"): 2, (" 8.0", "THEFT"): 1, ("", "THEFT"): 1,
                    ("8.0", "OTHER OFFENSE"): 1, ("8.0", "OTHER OFFENSE "): 1}
