@@ -84,3 +84,37 @@ def district_top_categories(incidents: DataFrame, k: int = 3) -> DataFrame:
         F.col("TotalCrimes").desc(), F.col("PrimaryDescription").asc_nulls_last())
     return (counts.withColumn("rank", F.row_number().over(rank).cast("long")).where(F.col("rank") <= k)
             .select("District", "Month", "rank", "PrimaryDescription", "TotalCrimes"))
+
+
+def district_category_shift(incidents: DataFrame) -> DataFrame:
+    """Month-over-month change of each category's share of a district's
+    reports.
+
+    One row per (District, Month, PrimaryDescription) with a known month:
+    the category's reports, its share of the district's reports that month,
+    its share in the calendar month before (0 when the district had reports
+    then but none of this category, null when it had none at all) and the
+    change.  Every input is an aggregate, so the joins are between small
+    tables keyed by district and month.
+    """
+    dated = incidents.where(F.col("Month") != F.lit("UNKNOWN"))
+    totals = dated.groupBy("District", "Month").agg(F.count(F.lit(1)).alias("_total"))
+    counts = dated.groupBy("District", "Month", "PrimaryDescription").agg(
+        F.count(F.lit(1)).alias("reports"))
+    shares = counts.join(totals, ["District", "Month"]).withColumn(
+        "share", percentage("reports", "_total"))
+    previous_month = F.date_format(F.add_months(F.to_date(F.concat("Month", F.lit("-01"))), -1), "yyyy-MM")
+    shares = shares.withColumn("_prev", previous_month)
+    prev_totals = totals.select("District", F.col("Month").alias("_prev"), F.col("_total").alias("_prev_total"))
+    prev_counts = counts.select(F.col("District").alias("_d"), F.col("Month").alias("_m"),
+                                F.col("PrimaryDescription").alias("_c"), F.col("reports").alias("_prev_reports"))
+    joined = shares.join(prev_totals, ["District", "_prev"], "left").join(
+        prev_counts,
+        (F.col("District") == F.col("_d")) & (F.col("_prev") == F.col("_m"))
+        & F.col("PrimaryDescription").eqNullSafe(F.col("_c")),
+        "left")
+    previous = F.when(F.col("_prev_total").isNotNull(),
+                      percentage(F.coalesce(F.col("_prev_reports"), F.lit(0)), F.col("_prev_total")))
+    return joined.select(
+        "District", "Month", "PrimaryDescription", "reports", "share",
+        previous.alias("previous_share"), (F.col("share") - previous).alias("share_change"))

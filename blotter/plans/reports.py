@@ -231,3 +231,8 @@ def district_top_categories(spark: SparkSession, folder: str) -> DataFrame:
 def alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive alerting seven-day windows per district."""
     return A.alert_streaks(share_alerts(spark, folder))
+
+
+def district_category_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change of each category's share within a district."""
+    return S.district_category_shift(incidents(spark, folder))
