@@ -33,16 +33,19 @@ def stream_landed_topic(spark: SparkSession, folder: str, glob: str = "*.parquet
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, stream: bool = True,
-               starting_offsets: str = "earliest") -> DataFrame:
+               starting_offsets: str = "earliest",
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read a Kafka topic as topic-shaped records, from the earliest offset
-    when no progress is saved.  Needs the Spark Kafka connector on the
-    classpath."""
+    when no progress is saved.  ``max_offsets_per_trigger`` bounds a
+    micro-batch.  Needs the Spark Kafka connector on the classpath."""
     reader = spark.readStream if stream else spark.read
-    raw = (reader.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    reader = (reader.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if stream and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select(
         F.col("offset").alias("topic_offset"),
         F.col("partition").alias("topic_partition"),
