@@ -45,7 +45,12 @@ def read_topic(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
               .option("startingOffsets", starting_offsets))
     if stream and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+    return topic_records(reader.load())
+
+
+def topic_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (``key``/``value`` bytes, ``partition``, ``offset``,
+    ``timestamp``) as topic-shaped records with UTF-8 text key and value."""
     return raw.select(
         F.col("offset").alias("topic_offset"),
         F.col("partition").alias("topic_partition"),

@@ -134,3 +134,21 @@ def test_timestamp_headers_hold_epoch_millis(spark, data_dir):
             assert [(h.key, bytes(h.value)) for h in r.headers] == [
                 ("record-timestamp", str(ms).encode("utf-8"))]
     assert any(r.headers for r in got) and any(not r.headers for r in got)
+
+
+def test_kafka_rows_become_topic_records(spark):
+    import datetime as dt
+
+    from blotter.sources.topic import topic_records
+
+    # Rows shaped like the Kafka source's output, made up for the test.
+    raw = spark.createDataFrame(
+        [(b"k1", "1,2001-01-01T00:00:00Z,0110,True,False,1.0".encode(), "in", 0, 7, dt.datetime(2001, 1, 1)),
+         (None, None, "in", 1, 3, dt.datetime(2001, 1, 2))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    recs = topic_records(raw)
+    assert recs.columns == ["topic_offset", "topic_partition", "msg_key", "msg_value", "ingest_time"]
+    rows = sorted(recs.collect(), key=lambda r: r.topic_partition)
+    assert rows[0].msg_key == "k1" and rows[0].msg_value.startswith("1,2001")
+    assert rows[1].msg_value is None
+    assert [r.topic_offset for r in parsed_reports(recs).collect()] == [7]
