@@ -50,9 +50,14 @@ def _state_key(values: tuple) -> str:
 
 
 def _running_counts(keys: Sequence[str], flags: Sequence[str],
-                    emit: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame | None]):
+                    emit: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame | None],
+                    expiry_key: int | None = None):
     """A state function adding running counts: the row count and the sums of
-    ``flags`` per group over all records so far, in arrival order."""
+    ``flags`` per group over all records so far, in arrival order.
+
+    With ``expiry_key`` (the position of a window-end key), groups whose
+    window ended before the watermark are removed from the state.
+    """
     keys, flags = list(keys), list(flags)
 
     def update(bucket: tuple, chunks: Iterator[pd.DataFrame],
@@ -71,6 +76,10 @@ def _running_counts(keys: Sequence[str], flags: Sequence[str],
             total[idx] = base[0] + np.arange(1, len(idx) + 1)
             sums[idx] = np.asarray(base[1:], dtype="int64") + np.cumsum(marks[idx], axis=0)
             store[key] = [int(total[idx[-1]]), *[int(x) for x in sums[idx[-1]]]]
+        if expiry_key is not None:
+            watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+            store = {k: v for k, v in store.items()
+                     if pd.Timestamp(json.loads(k)[expiry_key]) >= watermark}
         state.update((json.dumps(store),))
         out = emit(rows, total, sums)
         if out is not None and len(out):
@@ -126,18 +135,28 @@ def _alert_rows(threshold: float):
 
 def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
                           threshold: float = THRESHOLD, time_basis: str = "event",
-                          buckets: int = BUCKETS) -> DataFrame:
+                          buckets: int = BUCKETS, expire_after: str | None = None) -> DataFrame:
     """Per-record alerts: one alert for each record after which its district
-    window passes the share rule.  Late records are counted, so a window's
-    counters are kept for as long as the query runs."""
+    window passes the share rule.
+
+    By default late records are counted, so a window's counters are kept for
+    as long as the query runs.  ``expire_after`` (such as ``"30 days"``)
+    trades that for bounded state: with a watermark that far behind the
+    latest time seen, records older than the watermark are dropped and the
+    counters of windows that ended before it are removed.
+    """
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
     w = F.window(time_col, f"{days} days")
     keys = ["District", "window_start", "window_end"]
-    incidents = (enriched_stream(records, codes).where(F.col(time_col).isNotNull())
+    enriched = enriched_stream(records, codes)
+    if expire_after is not None:
+        enriched = enriched.withWatermark(time_col, expire_after)
+    incidents = (enriched.where(F.col(time_col).isNotNull())
                  .select("District", w.start.alias("window_start"), w.end.alias("window_end"),
-                         *ARRIVAL, "is_index")
+                         *dict.fromkeys([*ARRIVAL, time_col]), "is_index")
                  .withColumn("_bucket", F.pmod(F.hash("District", "window_start"), F.lit(buckets))))
-    update = _running_counts(keys, ["is_index"], _alert_rows(float(threshold)))
+    update = _running_counts(keys, ["is_index"], _alert_rows(float(threshold)),
+                             expiry_key=2 if expire_after is not None else None)
     return incidents.groupBy("_bucket").applyInPandasWithState(
         update, RUNNING_ALERTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

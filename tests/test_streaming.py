@@ -207,3 +207,26 @@ def test_application_checks_its_arguments(capsys):
 
     assert main(["localhost:9092", "in", "out"]) == 1
     assert "usage" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("allowance", ["36500 days", "1 day"])
+def test_per_record_alert_state_can_expire(spark, tables, scratch, allowance):
+    from blotter.sources.topic import stream_landed_topic
+    from blotter.streaming.per_record import running_alerts_stream, start_per_record
+
+    rows = _records(seed=6)
+    src = os.path.join(scratch, "in")
+    _deliver(spark, rows, src, 3)
+    _, inc = _incidents(spark, rows)
+    out = os.path.join(scratch, "out")
+    updates = running_alerts_stream(stream_landed_topic(spark, src, "*.parquet", 1),
+                                    code_table(codes(spark, LOOKUP)), expire_after=allowance)
+    query = start_per_record(updates, f"{out}/alerts", f"{out}/cp", available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
+    got = spark.read.parquet(f"{out}/alerts")
+    expected = C.running_alerts(inc)
+    if allowance == "36500 days":
+        assert sorted_rows(got) == sorted_rows(expected)
+    else:
+        assert got.count() <= expected.count()
