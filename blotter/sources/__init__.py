@@ -4,10 +4,10 @@ from blotter.sources.codes import code_table, code_table_four_fields, read_code_
 from blotter.sources.files import (
     glob_regex, read_report_files, report_lines_in_order, select_report_files, skip_header_lines,
 )
-from blotter.sources.topic import read_landed_topic, read_topic, stream_landed_topic
+from blotter.sources.topic import read_landed_topic, read_topic, stream_landed_topic, topic_records
 
 __all__ = [
     "code_table", "code_table_four_fields", "glob_regex", "read_code_file", "read_landed_topic",
     "read_report_files", "read_topic", "report_lines_in_order", "select_report_files",
-    "skip_header_lines", "stream_landed_topic",
+    "skip_header_lines", "stream_landed_topic", "topic_records",
 ]
