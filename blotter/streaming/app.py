@@ -50,7 +50,9 @@ def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out:
     and windows each micro-batch changed (early alerts included);
     ``"record"`` emits one update per input record; ``"final"`` emits each
     window's alert once, when it closes, dropping late records.  Malformed
-    records always go to a quarantine table.
+    records always go to a quarantine table.  Per-record updates go to
+    exactly-once file sinks under the output folders; the Kafka topics are
+    fed in the per-batch mode.
     """
     queries = []
     if emit == "record":
