@@ -52,7 +52,7 @@ def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out:
     window's alert once, when it closes, dropping late records.  Malformed
     records always go to a quarantine table.  Per-record updates go to
     exactly-once file sinks under the output folders; the Kafka topics are
-    fed in the per-batch mode.
+    fed in the per-batch and final modes.
     """
     queries = []
     if emit == "record":
@@ -68,7 +68,8 @@ def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out:
         if emit == "final":
             queries.append(FA.start_final_alerts(records, codes, alerts_out,
                                                  f"{state}/checkpoints/alerts", days=days,
-                                                 threshold=threshold, available_now=available_now))
+                                                 threshold=threshold, available_now=available_now,
+                                                 kafka=alerts_kafka))
         else:
             queries.append(J.start_window_stats(records, codes, alerts_out,
                                                 f"{state}/checkpoints/alerts", days=days,

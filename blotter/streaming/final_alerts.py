@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators.ordering import max_before, sized_chunk
-from blotter.streaming.jobs import enriched_stream, start_writer
+from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
 from blotter.streaming.sinks import BATCH, read_batches, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
@@ -50,9 +50,11 @@ def _previous_state(spark: SparkSession, output: str, batch_id: int):
 
 def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
                        days: int = 7, threshold: float = A.THRESHOLD, available_now: bool = False,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       kafka: tuple[str, str] | None = None) -> StreamingQuery:
     """Emit each district window's alert once, when it closes; records that
-    arrive after their window closed are dropped."""
+    arrive after their window closed are dropped.  Alerts go to
+    ``output``/messages and, if given, to a Kafka topic."""
     w = F.window("event_time", f"{days} days")
     dated = (enriched_stream(records, codes).where(F.col("event_time").isNotNull())
              .select("District", w.start.alias("window_start"), w.end.alias("window_end"),
@@ -89,7 +91,9 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
             end = F.unix_micros("window_end")
             closed = counts.where(end <= F.lit(new_horizon))
             still_open = counts.where(end > F.lit(new_horizon))
-        write_batch(M.alert_messages(A.share_alerts(closed, threshold)), f"{output}/messages", batch_id)
+        messages = M.alert_messages(A.share_alerts(closed, threshold))
+        write_batch(messages, f"{output}/messages", batch_id)
+        publish_messages(messages, kafka)
         write_batch(still_open, f"{output}/state/windows", batch_id)
         write_batch(spark.createDataFrame([(new_horizon,)], "horizon long"),
                     f"{output}/state/horizon", batch_id)

@@ -59,7 +59,8 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(*cols)
 
 
-def _publish(messages: DataFrame, kafka: tuple[str, str] | None) -> None:
+def publish_messages(messages: DataFrame, kafka: tuple[str, str] | None) -> None:
+    """Send keyed messages to ``kafka`` = (bootstrap servers, topic), if given."""
     if kafka:
         servers, topic = kafka
         (kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -86,7 +87,7 @@ def start_incident_stats(incidents: DataFrame, output: str, checkpoint: str,
     def emit(batch: DataFrame, batch_id: int) -> None:
         messages = M.stats_messages(batch)
         write_batch(messages, f"{output}/messages", batch_id)
-        _publish(messages, kafka)
+        publish_messages(messages, kafka)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(emit)
     return start_writer(writer, checkpoint, available_now, processing_time)
@@ -130,7 +131,7 @@ def start_window_stats(records: DataFrame, codes: DataFrame, output: str, checkp
         write_batch(batch, f"{output}/windows", batch_id)
         messages = M.alert_messages(A.share_alerts(batch, threshold))
         write_batch(messages, f"{output}/messages", batch_id)
-        _publish(messages, kafka)
+        publish_messages(messages, kafka)
         batch.unpersist()
 
     writer = windows.writeStream.outputMode("update").foreachBatch(emit)
