@@ -83,7 +83,7 @@ def thresholds(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
         budgets = found.select(F.col("source").alias("s"), "copies", "rest")
         passed = F.struct("part", (F.col("rest") - F.col("upto") + F.col("words")).alias("rest"), "words")
         found = saved(words.join(budgets, F.col("source").eqNullSafe(F.col("s")))
-                      .filter("upto > rest").groupBy("source", "copies").agg(F.min(passed).alias("p"))
+                      .filter("upto >= rest").groupBy("source", "copies").agg(F.min(passed).alias("p"))
                       .select("source", "copies", F.col("p.part").alias("range"), "p.rest", "p.words"), "mix-ranges")
     nearer = (2 * F.col("rest") > F.col("words")).cast("long")
     return found.select("source", "copies", (F.col("range") + nearer).alias("below"))

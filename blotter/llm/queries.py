@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm import quality, toxicity
+from blotter.llm.main_text import extract_main_text
 from blotter.llm.mixing import mix_counts
 from blotter.llm.packing import pack
 from blotter.llm.repetition import repetition_rules
+from blotter.llm.samples import held_out
 from blotter.llm.secrets import KINDS, find_secrets
 from blotter.llm.simhash import near_duplicates
+from blotter.llm.url_rules import judge_urls
 from blotter.session import table
 
 
@@ -19,6 +23,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html").withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document, and the smallest id among the near-duplicates it is linked to."""
     return near_duplicates(table(spark, folder, "documents")).withColumn(
@@ -36,6 +46,30 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source", "times")
 
 
+def _judged(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood that each document is toxic, learned from the labels outside the test fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return _judged(toxicity.score_toxicity(docs, toxicity.train(docs, table(spark, folder, "labels"))))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood that each document is of good quality, learned from the labels outside the test fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    model = quality.train(docs, table(spark, folder, "labels"))
+    return _judged(quality.score_quality(docs, model)).withColumn("kept", F.col("predicted") == 1)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and the written rule that says so."""
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict", "url")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: numbers by kind and checksum of those in plain sight, and the spans of all."""
     found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
