@@ -87,7 +87,7 @@ def _list_links(keys: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch
     bounds = np.concatenate([[0], cuts, [len(keys)]])
     sizes = np.diff(bounds)
     pairs = bounds[:-1][sizes == 2]
-    close = np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= MAX_BITS
+    close = np.bitwise_count((prints[pairs] ^ prints[pairs + 1]).view(np.uint64)) <= MAX_BITS
     a, b = [prints[pairs][close]], [prints[pairs + 1][close]]
     for k in np.flatnonzero(sizes > 2):
         own = prints[bounds[k]:bounds[k + 1]]
