@@ -18,13 +18,6 @@ from blotter.functions.time import event_time, month_label
 BROADCAST_MAX_ROWS = 200_000
 
 
-# Row counts of prepared lookups, by the semantic hash of their plan, so a
-# lookup used by several jobs of one session is counted once.  The lookup
-# itself is not cached: a plain plan lets Spark reuse one broadcast (and the
-# shuffles above it) wherever a job reads the reports twice.
-_COUNTED: dict[tuple[int, int], int] = {}
-
-
 def lookup_side(codes: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The lookup prepared for the join: broadcast when its row count, checked
     here, is within ``max_rows``."""
@@ -33,11 +26,9 @@ def lookup_side(codes: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFra
         F.col("primary_description").alias("_category"),
         F.col("index_code").alias("_index_code"),
     )
-    key = (id(codes.sparkSession), side.semanticHash())
-    if key not in _COUNTED:
-        _COUNTED[key] = side.count()
-    rows = _COUNTED[key]
-    return F.broadcast(side) if rows <= max_rows else side
+    # Not cached: a plain plan lets Spark reuse one broadcast, and the shuffles
+    # above it, wherever a job reads the reports twice.
+    return F.broadcast(side) if side.count() <= max_rows else side
 
 
 def enrich(reports: DataFrame, codes: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -11,7 +11,8 @@ from blotter.operators.enrich import enrich
 from blotter.operators.parsing import parse_lines
 from blotter.operators.stats import monthly_stats, window_stats
 from blotter.plans.inputs import codes, ordered_file_lines
-from blotter.session import run_dir
+from blotter.session import run_dir, table, use_utc
+from blotter.sources.files import select_file_lines
 from blotter.streaming.jobs import kafka_records
 
 FILE_COLUMNS = ["file_path", "line_no", "seq"]
@@ -61,8 +62,10 @@ def report_file_load(spark: SparkSession, folder: str, landed_path: str | None =
 
 
 def file_incidents(spark: SparkSession, folder: str, header_lines: int = 1) -> DataFrame:
-    """Accepted file lines, enriched from the lookup."""
-    return enrich(parsed_report_files(spark, folder, header_lines), codes(spark, folder))
+    """Accepted file lines, enriched from the lookup.  Statistics need no line order."""
+    use_utc(spark)
+    lines = select_file_lines(table(spark, folder, "report_lines"), header_lines)
+    return enrich(parse_lines(lines, "line", ["file_path", "line_no"]), codes(spark, folder))
 
 
 def monthly_stats_file_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

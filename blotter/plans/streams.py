@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans.inputs import codes as lookup
 from blotter.schemas import INCIDENT_COLUMNS, RESULT_RECORD
 from blotter.session import run_dir, use_utc
-from blotter.sources.topic import stream_landed_topic
+from blotter.sources.topic import ANY_AGE, stream_landed_topic
 from blotter.streaming import final_alerts as FA
 from blotter.streaming import jobs as J
 from blotter.streaming import per_record as PR
@@ -190,7 +190,7 @@ def stream_latest_stats(spark: SparkSession, folder: str, source: str | None = N
     changelog stream; malformed values are quarantined."""
     use_utc(spark)
     out = output or run_dir(spark, "latest-stats")
-    reader = spark.readStream.schema(RESULT_RECORD).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(RESULT_RECORD).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     changelog = reader.parquet(source or folder)
@@ -232,7 +232,7 @@ def report_stream_app(spark: SparkSession, folder: str, source: str | None = Non
 
 def stream_file_monthly_stats(spark: SparkSession, folder: str, incoming: str,
                               pattern: str = "part-*-*.csv", header_lines: int = 1,
-                              max_files: int | None = None, max_file_age: str | None = None,
+                              max_files: int | None = None, max_file_age: str = ANY_AGE,
                               output: str | None = None) -> DataFrame:
     """Watch ``incoming`` for report files and keep monthly statistics over
     all of them; returns the statistics table the emitted messages describe."""

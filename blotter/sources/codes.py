@@ -69,7 +69,8 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
     """Split raw lookup lines (``line_no, line``) into the four fields with
-    standard CSV quoting, verbatim; an empty field is an empty text."""
-    parsed = F.from_csv(F.col("line"), _CSV_SCHEMA.simpleString())
+    standard CSV quoting (a doubled quote stands for one, a backslash for
+    itself), verbatim; an empty field is an empty text."""
+    parsed = F.from_csv(F.col("line"), _CSV_SCHEMA.simpleString(), {"escape": '"'})
     return lines.select("line_no", "line", parsed.alias("p")).select(
         "line_no", "line", *[F.coalesce(F.col(f"p.{c}"), F.lit("")).alias(c) for c in CODE_COLUMNS])

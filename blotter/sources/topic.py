@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from blotter.schemas import TOPIC_RECORD
 
 
+# Spark's file source by default skips files whose modification time lies more
+# than a week behind the newest one seen.  No file may be skipped here.
+ANY_AGE = "36500d"
+
+
 def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed copy of a topic, one row per delivered record."""
     return spark.read.schema(TOPIC_RECORD).parquet(path)
@@ -24,9 +29,10 @@ def stream_landed_topic(spark: SparkSession, folder: str, glob: str = "*.parquet
     """Follow a folder that receives landed topic records as Parquet files.
 
     Each new file is picked up once; ``max_files_per_trigger`` bounds the
-    size of a micro-batch.  Files must be added in arrival order.
+    size of a micro-batch.  Files must be added in arrival order; their
+    modification times do not matter.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

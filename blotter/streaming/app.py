@@ -22,6 +22,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators import messages as M
 from blotter.session import shared_dir, use_utc
 from blotter.sources.codes import code_table, read_code_file
 from blotter.sources.topic import read_topic, stream_landed_topic
@@ -31,6 +32,9 @@ from blotter.streaming import per_record as PR
 
 APPLICATION_ID = "report-stream-app"
 LANDED = "landed"
+# Most files or records that one micro-batch takes, so that a first run over a
+# long history proceeds in steps.
+BATCH_FILES, BATCH_RECORDS = 100, 1_000_000
 
 
 def load_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -39,6 +43,14 @@ def load_codes(spark: SparkSession, path: str) -> DataFrame:
     return code_table(raw)
 
 
+def check_modes(emit: str, time_basis: str) -> None:
+    """Raise an error for modes that do not exist or do not go together."""
+    if emit not in ("batch", "record", "final") or time_basis not in ("event", "ingest"):
+        raise ValueError(f"unknown mode: {emit} {time_basis}")
+    if (emit, time_basis) == ("final", "ingest"):
+        raise ValueError("final alerts follow event time; use batch or record with ingest")
+
+
 def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out: str,
                    alerts_out: str, days: int = 7, threshold: float = 40.0, emit: str = "batch",
                    time_basis: str = "event", available_now: bool = False,
@@ -50,18 +62,20 @@ def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out:
     and windows each micro-batch changed (early alerts included);
     ``"record"`` emits one update per input record; ``"final"`` emits each
     window's alert once, when it closes, dropping late records.  Malformed
-    records always go to a quarantine table.  Per-record updates go to
-    exactly-once file sinks under the output folders; the Kafka topics are
-    fed in the per-batch and final modes.
+    records always go to a quarantine table.  The Kafka topics, if given, get
+    the same messages in every mode.
     """
+    check_modes(emit, time_basis)
     queries = []
     if emit == "record":
         stats = PR.running_stats_stream(records, codes)
         alerts = PR.running_alerts_stream(records, codes, days, threshold, time_basis)
         queries.append(PR.start_per_record(stats, f"{stats_out}/updates",
-                                           f"{state}/checkpoints/stats", available_now))
+                                           f"{state}/checkpoints/stats", available_now,
+                                           shape=M.stats_changelog_messages, kafka=stats_kafka))
         queries.append(PR.start_per_record(alerts, f"{alerts_out}/updates",
-                                           f"{state}/checkpoints/alerts", available_now))
+                                           f"{state}/checkpoints/alerts", available_now,
+                                           shape=M.alert_changelog_messages, kafka=alerts_kafka))
     else:
         queries.append(J.start_monthly_stats(records, codes, stats_out, f"{state}/checkpoints/stats",
                                              available_now=available_now, kafka=stats_kafka))
@@ -91,10 +105,10 @@ def start_app(spark: SparkSession, servers: str, input_topic: str, output_topic:
     state = state or f"{shared_dir(spark)}/{APPLICATION_ID}"
     codes = load_codes(spark, codes_path)
     if servers == LANDED:
-        records = stream_landed_topic(spark, input_topic, input_glob)
+        records = stream_landed_topic(spark, input_topic, input_glob, BATCH_FILES)
         return start_pipeline(records, codes, state, output_topic, alerts_topic, days, threshold,
                               emit, time_basis, available_now)
-    records = read_topic(spark, servers, input_topic)
+    records = read_topic(spark, servers, input_topic, max_offsets_per_trigger=BATCH_RECORDS)
     return start_pipeline(records, codes, state, f"{state}/stats", f"{state}/alerts", days,
                           threshold, emit, time_basis, available_now,
                           (servers, output_topic), (servers, alerts_topic))
@@ -103,12 +117,13 @@ def start_app(spark: SparkSession, servers: str, input_topic: str, output_topic:
 def main(argv: list[str]) -> int:
     if len(argv) < 7:
         print("usage: app <bootstrap-servers> <input-topic> <output-topic> <alerts-topic> "
-              "<codes-path> <D> <P>", file=sys.stderr)
+              "<codes-path> <D> <P> [batch|record|final] [event|ingest]", file=sys.stderr)
         return 1
     servers, input_topic, output_topic, alerts_topic, codes_path = argv[:5]
     days, threshold = int(argv[5]), float(argv[6])
     emit = argv[7] if len(argv) > 7 else "batch"
     time_basis = argv[8] if len(argv) > 8 else "event"
+    check_modes(emit, time_basis)
     spark = SparkSession.builder.appName(APPLICATION_ID).getOrCreate()
     start_app(spark, servers, input_topic, output_topic, alerts_topic, codes_path, days, threshold,
               emit=emit, time_basis=time_basis)

@@ -27,7 +27,7 @@ from blotter.operators.ordering import ARRIVAL, join_on_keys
 from blotter.operators.parsing import parse_lines, rejected_lines
 from blotter.schemas import INCIDENT_COLUMNS, STATS_FIELDS, STATS_VALUE
 from blotter.session import ensure_checkpoint_dir
-from blotter.streaming.sinks import BATCH, latest_rows, read_batches, write_batch
+from blotter.streaming.sinks import BATCH, latest_rows, nothing_written, read_batches, write_batch
 
 RECORD_COLUMNS = ["topic_partition", "topic_offset", "msg_key", "msg_value", "ingest_time"]
 
@@ -95,13 +95,14 @@ def start_incident_stats(incidents: DataFrame, output: str, checkpoint: str,
 
 def current_stats(spark: SparkSession, output: str) -> DataFrame | None:
     """The statistics table the emitted messages describe: the latest message
-    per key, decoded."""
+    of every group.  Messages are decoded first, because two groups can share a
+    message key when their texts hold underscores."""
     rows = read_batches(spark, f"{output}/messages")
     if rows is None:
         return None
-    latest = latest_rows(rows, ["msg_key"])
-    decoded = latest.select("msg_key", M.decode_json(F.col("msg_value"), M.STATS_VALUE).alias("_p"))
-    return decoded.select(*[F.col(f"_p.{c}").alias(c) for c in STATS_FIELDS])
+    decoded = rows.select(BATCH, M.decode_json(F.col("msg_value"), M.STATS_VALUE).alias("_p")).select(
+        BATCH, *[F.col(f"_p.{c}").alias(c) for c in STATS_FIELDS])
+    return latest_rows(decoded, S.MONTHLY_KEYS).select(*STATS_FIELDS)
 
 
 def start_window_stats(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
@@ -224,7 +225,9 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
     partition column is not left to type inference)."""
     try:
         return spark.read.schema(STATS_VALUE).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
 
 

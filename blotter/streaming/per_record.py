@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from blotter.operators.alerts import THRESHOLD
 from blotter.operators.ordering import ARRIVAL
 from blotter.operators.stats import MONTHLY_KEYS
-from blotter.streaming.jobs import enriched_stream, start_writer
+from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
 
 BUCKETS = 1024
 
@@ -56,7 +56,8 @@ def _running_counts(keys: Sequence[str], flags: Sequence[str],
     ``flags`` per group over all records so far, in arrival order.
 
     With ``expiry_key`` (the position of a window-end key), groups whose
-    window ended before the watermark are removed from the state.
+    window ended before the watermark are removed from the state, and late
+    rows for such windows are dropped.
     """
     keys, flags = list(keys), list(flags)
 
@@ -65,6 +66,10 @@ def _running_counts(keys: Sequence[str], flags: Sequence[str],
         rows = pd.concat(list(chunks), ignore_index=True)
         if rows.empty:
             return
+        if expiry_key is not None:
+            # A forgotten window must not start again from zero.
+            watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+            rows = rows[rows[keys[expiry_key]] >= watermark]
         rows = rows.sort_values(ARRIVAL, kind="mergesort", ignore_index=True)
         store = json.loads(state.get[0]) if state.exists else {}
         marks = rows[flags].astype("int64").to_numpy()
@@ -77,7 +82,6 @@ def _running_counts(keys: Sequence[str], flags: Sequence[str],
             sums[idx] = np.asarray(base[1:], dtype="int64") + np.cumsum(marks[idx], axis=0)
             store[key] = [int(total[idx[-1]]), *[int(x) for x in sums[idx[-1]]]]
         if expiry_key is not None:
-            watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
             store = {k: v for k, v in store.items()
                      if pd.Timestamp(json.loads(k)[expiry_key]) >= watermark}
         state.update((json.dumps(store),))
@@ -142,8 +146,8 @@ def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
     By default late records are counted, so a window's counters are kept for
     as long as the query runs.  ``expire_after`` (such as ``"30 days"``)
     trades that for bounded state: with a watermark that far behind the
-    latest time seen, records older than the watermark are dropped and the
-    counters of windows that ended before it are removed.
+    latest time seen, the counters of windows that ended before it are removed
+    and later records for those windows are dropped.
     """
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
     w = F.window(time_col, f"{days} days")
@@ -162,7 +166,17 @@ def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
 
 
 def start_per_record(updates: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                     processing_time: str | None = None) -> StreamingQuery:
-    """Append per-record updates to a table through the exactly-once file sink."""
-    writer = updates.writeStream.format("parquet").option("path", output).outputMode("append")
+                     processing_time: str | None = None,
+                     shape: Callable[[DataFrame], DataFrame] | None = None,
+                     kafka: tuple[str, str] | None = None) -> StreamingQuery:
+    """Append per-record updates to a table through the exactly-once file sink,
+    or publish them, as the keyed messages that ``shape`` makes of them, to
+    ``kafka`` = (bootstrap servers, topic)."""
+    if kafka:
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            publish_messages(shape(batch), kafka)
+
+        writer = updates.writeStream.outputMode("append").foreachBatch(publish)
+    else:
+        writer = updates.writeStream.format("parquet").option("path", output).outputMode("append")
     return start_writer(writer, checkpoint, available_now, processing_time)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,9 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
-def batch_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing ``shape(batch)`` under ``path``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(shape(batch) if shape else batch, path, batch_id)
-    return write
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether reading failed because the folder does not exist or holds no data yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -33,7 +31,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     ``batch_id``), or None when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
 
 

@@ -73,6 +73,15 @@ def test_decoding_tolerates_extra_missing_and_null_fields(spark):
     assert bad == ["2", "k4"]
 
 
+def test_only_single_well_formed_objects_decode(spark):
+    good = {'{"TotalCrimes":3}': 3, '{"TotalCrimes":"3"}': 3, '{"TotalCrimes":3.0}': 3, ' {"Other":[1]} ': 0, "{}": 0}
+    bad = ['{"TotalCrimes":3} x', '{"TotalCrimes":3}{"TotalCrimes":4}', '{"TotalCrimes":3},{"TotalCrimes":4}',
+           "{'TotalCrimes':3}", "[1]", "3", "", " ", '{"TotalCrimes":3', "null"]
+    results = _results(spark, [("stats-out", v, v) for v in [*good, *bad]])
+    assert {r.msg_key: r.TotalCrimes for r in M.decode_stat_messages(results).collect()} == good
+    assert sorted(r.msg_key for r in M.undecodable_messages(results).collect()) == sorted(bad)
+
+
 def test_latest_stats_applies_tombstones_and_ignores_malformed_winners(spark):
     v = '{{"Month":"2001-01","District":"1","PrimaryDescription":"X","TotalCrimes":{}}}'
     rows = [

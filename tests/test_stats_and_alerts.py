@@ -1,4 +1,4 @@
-"""A fifteen-day sample with known statistics, windows and alerts."""
+"""A made-up sample of two districts with statistics, windows and alerts worked out by hand."""
 
 import datetime as dt
 
@@ -15,39 +15,37 @@ from blotter.sources.codes import code_table
 
 from helpers import codes, sorted_rows, topic
 
-# (code, days, days with an arrest, domestic days)
+# Date, offence code, arrest, domestic, district; in order of arrival.
 SAMPLE = [
-    ("0281", [1, 4, 6, 10, 12], [1, 12], [4]),
-    ("0450", [2, 5, 15], [5, 15], [2]),
-    ("0810", [3, 14], [3, 14], []),
-    ("0820", [11], [11], []),
-    ("0110", [7], [7], []),
-    ("1120", [9], [9], [9]),
-    ("0999", [8, 13], [13], []),
+    ("2012-05-04", "0610", True, False, "4.0"),
+    ("2012-05-05", "1310", False, False, "4.0"),
+    ("2012-05-05", "0910", False, False, "22.0"),
+    ("2012-05-06", "1310", False, True, "4.0"),
+    ("2012-05-08", "0610", False, False, "4.0"),
+    ("2012-05-09", "7777", True, False, "22.0"),
+    ("2012-05-09", "1320", False, False, "22.0"),
+    ("2012-05-11", "0910", True, False, "4.0"),
+    ("2012-05-12", "0610", False, False, "22.0"),
+    ("2012-05-12", "1310", False, False, "22.0"),
+    ("2012-05-14", "0620", True, False, "22.0"),
+    ("2012-06-01", "1310", False, False, "4.0"),
 ]
 LOOKUP = [
-    (2, "281", "CRIM SEXUAL ASSAULT", "AGGRAVATED", "I"),
-    (3, "450", "BATTERY", "AGGRAVATED", "I"),
-    (4, "810", "THEFT", "OVER 500", "I"),
-    (5, "820", "THEFT", "500 AND UNDER", "I"),
-    (6, "110", "HOMICIDE", "FIRST DEGREE", "I"),
-    (7, "1120", "DECEPTIVE PRACTICE", "FORGERY", "N"),
+    (2, "610", "BURGLARY", "FORCED", "I"),
+    (3, "620", "BURGLARY", "UNLAWFUL", "I"),
+    (4, "910", "VEHICLE THEFT", "CAR", "I"),
+    (5, "1310", "DAMAGE", "PROPERTY", "N"),
+    (6, "1320", "DAMAGE", "VEHICLE", "N"),
 ]
 
 
-def sample_lines():
-    by_day = {}
-    for code, days, arrests, domestic in SAMPLE:
-        for d in days:
-            by_day[d] = f"{d},2001-01-{d:02d}T00:00:00.000Z,{code},{d in arrests},{d in domestic},16"
-    return [by_day[d] for d in sorted(by_day)]
-
-
 @pytest.fixture(scope="module")
 def incidents(spark):
     use_utc(spark)
-    # Sent one hour apart from 2001-01-05, all inside one ingestion-time window.
-    records = topic(spark, sample_lines(), dt.datetime(2001, 1, 5), dt.timedelta(hours=1))
+    lines = [f"{i},{date}T09:00:00.000Z,{code},{arrest},{domestic},{district}"
+             for i, (date, code, arrest, domestic, district) in enumerate(SAMPLE)]
+    # Sent one hour apart from 2012-05-20, all inside one ingestion-time window.
+    records = topic(spark, lines, dt.datetime(2012, 5, 20), dt.timedelta(hours=1))
     parsed = parse_lines(records, "msg_value", RECORD_COLUMNS)
     return enrich(parsed, code_table(codes(spark, LOOKUP))).cache()
 
@@ -55,40 +53,43 @@ def incidents(spark):
 def test_monthly_stats(incidents):
     got = sorted_rows(S.monthly_stats(incidents))
     assert got == [
-        ("2001-01", "16", "BATTERY", 3, 2, 1, 3),
-        ("2001-01", "16", "CRIM SEXUAL ASSAULT", 5, 2, 1, 5),
-        ("2001-01", "16", "DECEPTIVE PRACTICE", 1, 1, 1, 0),
-        ("2001-01", "16", "HOMICIDE", 1, 1, 0, 1),
-        ("2001-01", "16", "THEFT", 3, 3, 0, 3),
-        ("2001-01", "16", "UNKNOWN", 2, 1, 0, 0),
+        ("2012-05", "22.0", "BURGLARY", 2, 1, 0, 2),
+        ("2012-05", "22.0", "DAMAGE", 2, 0, 0, 0),
+        ("2012-05", "22.0", "UNKNOWN", 1, 1, 0, 0),
+        ("2012-05", "22.0", "VEHICLE THEFT", 1, 0, 0, 1),
+        ("2012-05", "4.0", "BURGLARY", 2, 1, 0, 2),
+        ("2012-05", "4.0", "DAMAGE", 2, 0, 1, 0),
+        ("2012-05", "4.0", "VEHICLE THEFT", 1, 1, 0, 1),
+        ("2012-06", "4.0", "DAMAGE", 1, 0, 0, 0),
     ]
 
 
 def test_final_alerts(incidents):
     got = sorted_rows(A.share_alerts(S.window_stats(incidents)))
     assert [(s, e, d, f, t) for s, e, d, f, t, _ in got] == [
-        ("2000-12-28T00:00:00Z", "2001-01-04T00:00:00Z", "16", 3, 3),
-        ("2001-01-04T00:00:00Z", "2001-01-11T00:00:00Z", "16", 5, 7),
-        ("2001-01-11T00:00:00Z", "2001-01-18T00:00:00Z", "16", 4, 5),
+        ("2012-05-03T00:00:00Z", "2012-05-10T00:00:00Z", "4.0", 2, 4),
+        ("2012-05-10T00:00:00Z", "2012-05-17T00:00:00Z", "22.0", 2, 3),
+        ("2012-05-10T00:00:00Z", "2012-05-17T00:00:00Z", "4.0", 1, 1),
     ]
-    assert got[1][5] == 5 / 7 * 100
+    assert got[1][5] == 2 / 3 * 100
 
 
 def test_running_alerts(incidents):
-    got = C.running_alerts(incidents).collect()
     runs = {}
-    for r in sorted(got, key=lambda r: r.topic_offset):
-        runs.setdefault(r.start, []).append((r.fbiCrimes, r.totalCrimes))
+    for r in sorted(C.running_alerts(incidents).collect(), key=lambda r: r.topic_offset):
+        runs.setdefault((r.start[:10], r.district), []).append((r.fbiCrimes, r.totalCrimes))
     assert runs == {
-        "2000-12-28T00:00:00Z": [(1, 1), (2, 2), (3, 3)],
-        "2001-01-04T00:00:00Z": [(1, 1), (2, 2), (3, 3), (4, 4), (4, 5), (4, 6), (5, 7)],
-        "2001-01-11T00:00:00Z": [(1, 1), (2, 2), (2, 3), (3, 4), (4, 5)],
+        ("2012-05-03", "4.0"): [(1, 1), (1, 2), (2, 4)],
+        ("2012-05-03", "22.0"): [(1, 1), (1, 2)],
+        ("2012-05-10", "4.0"): [(1, 1)],
+        ("2012-05-10", "22.0"): [(1, 1), (1, 2), (2, 3)],
     }
 
 
 def test_ingestion_time_windows(incidents):
-    got = A.share_alerts(S.window_stats(incidents, "ingest_time")).collect()
-    assert [(r.start, r.fbiCrimes, r.totalCrimes) for r in got] == [("2001-01-04T00:00:00Z", 12, 15)]
+    got = sorted_rows(A.share_alerts(S.window_stats(incidents, "ingest_time")))
+    assert [(r[0], r[2], r[3], r[4]) for r in got] == [("2012-05-17T00:00:00Z", "22.0", 3, 6),
+                                                       ("2012-05-17T00:00:00Z", "4.0", 3, 6)]
 
 
 def test_running_stats_end_in_monthly_stats(incidents):

@@ -16,9 +16,11 @@ from blotter.plans import streams
 from blotter.plans.inputs import RECORD_COLUMNS
 from blotter.schemas import TOPIC_RECORD
 from blotter.sources.codes import code_table
+from blotter.sources.topic import stream_landed_topic
+from blotter.streaming import jobs as J
 from blotter.streaming.jobs import merge_changed_groups
 
-from helpers import codes, sorted_rows
+from helpers import codes, sorted_rows, topic
 
 LOOKUP = [(2, "110", "HOMICIDE", "A", "I"), (3, "0810", "THEFT", "B", "I"),
           (4, "1120", "DECEPTIVE PRACTICE", "C", "N"), (5, "486", "BATTERY", "D", "N")]
@@ -182,7 +184,6 @@ def test_application_emit_modes(spark, tables, scratch, emit):
 
 
 def test_window_state_can_be_bounded_by_a_watermark(spark, tables, scratch):
-    from blotter.sources.topic import stream_landed_topic
     from blotter.streaming.jobs import current_windows, start_window_stats
 
     rows = _records(seed=4)
@@ -211,7 +212,6 @@ def test_application_checks_its_arguments(capsys):
 
 @pytest.mark.parametrize("allowance", ["36500 days", "1 day"])
 def test_per_record_alert_state_can_expire(spark, tables, scratch, allowance):
-    from blotter.sources.topic import stream_landed_topic
     from blotter.streaming.per_record import running_alerts_stream, start_per_record
 
     rows = _records(seed=6)
@@ -230,3 +230,55 @@ def test_per_record_alert_state_can_expire(spark, tables, scratch, allowance):
         assert sorted_rows(got) == sorted_rows(expected)
     else:
         assert got.count() <= expected.count()
+
+
+def test_late_records_do_not_restart_an_expired_window(spark, scratch):
+    from blotter.streaming.per_record import running_alerts_stream, start_per_record
+
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    start = dt.datetime(2001, 3, 1)
+    batches = [[("2001-02-20", "1120")] * 10 + [("2001-03-20", "1120")], [("2001-03-21", "1120")],
+               [("2001-02-20", "0110"), ("2001-03-29", "0110")]]
+    n = 0
+    for batch in batches:
+        rows = [(n + i, 0, None, f"{i},{day}T00:00:00Z,{code},True,False,1.0", start + dt.timedelta(hours=n + i))
+                for i, (day, code) in enumerate(batch)]
+        n += len(rows)
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(src)
+    updates = running_alerts_stream(stream_landed_topic(spark, src, "*.parquet", 1),
+                                    code_table(codes(spark, LOOKUP)), expire_after="1 day")
+    start_per_record(updates, f"{out}/alerts", f"{out}/cp", available_now=True).awaitTermination()
+    got = [(r.start, r.fbiCrimes, r.totalCrimes) for r in spark.read.parquet(f"{out}/alerts").collect()]
+    assert got == [("2001-03-29T00:00:00Z", 1, 1)]
+
+
+def test_streams_read_files_with_old_modification_times(spark, tables, scratch):
+    rows = _records(seed=9)
+    src = os.path.join(scratch, "in")
+    _deliver(spark, rows, src, 2)
+    oldest = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))[0]
+    month_ago = os.path.getmtime(os.path.join(src, oldest)) - 30 * 86400
+    os.utime(os.path.join(src, oldest), (month_ago, month_ago))
+    got = streams.monthly_stats_stream_job(spark, tables, source=src, glob="*.parquet", max_files=1,
+                                           output=os.path.join(scratch, "out"))
+    _, inc = _incidents(spark, rows)
+    assert sorted_rows(got) == sorted_rows(S.monthly_stats(inc), list(got.columns))
+
+
+def test_groups_that_share_a_message_key_both_stay(spark, scratch):
+    lookup = codes(spark, [(2, "0110", "A", "x", "I"), (3, "0810", "A_B", "x", "I")])
+    lines = ["1,2001-01-02T00:00:00Z,0110,True,False,B_C", "2,2001-01-02T00:00:00Z,0810,True,False,C"]
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    topic(spark, lines).write.parquet(src)
+    J.start_monthly_stats(stream_landed_topic(spark, src), code_table(lookup), out, f"{out}/cp",
+                          available_now=True).awaitTermination()
+    got = {(r.PrimaryDescription, r.District): r.TotalCrimes for r in J.current_stats(spark, out).collect()}
+    assert got == {("A", "B_C"): 1, ("A_B", "C"): 1}
+
+
+@pytest.mark.parametrize("modes", [("final", "ingest"), ("recrod", "event"), ("batch", "evnt")])
+def test_unsupported_modes_raise(modes):
+    from blotter.streaming.app import main
+
+    with pytest.raises(ValueError):
+        main(["landed", "in", "out", "alerts", "codes.csv", "7", "40", *modes])
