@@ -8,6 +8,8 @@ computed as a double division times one hundred and never rounded, so 7 of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,3 +77,30 @@ def alert_streaks(alerts: DataFrame, duration_days: int = 7) -> DataFrame:
     return islands.groupBy("district", "_run").agg(
         F.min("start").alias("first_start"), F.max("start").alias("last_start"),
         F.count(F.lit(1)).alias("windows")).drop("_run")
+
+
+def alert_setting_sweep(incidents: DataFrame, days: Sequence[int], thresholds: Sequence[int]) -> DataFrame:
+    """How many alerts every pair of window length and threshold would raise.
+
+    Dated reports are counted per district and day once; all window lengths are
+    sums of those counts.  Every pair of settings has a row, even without alerts.
+    """
+    spark = incidents.sparkSession
+    day = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
+    daily = incidents.where(F.col("event_time").isNotNull()).groupBy("District", day.alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("is_index").alias("_fbi"))
+    windows = (daily.withColumn("days", F.explode(F.array(*map(F.lit, days))))
+               .groupBy("days", "District", F.floor(F.col("_day") / F.col("days")).alias("_window"))
+               .agg(F.sum("_n").alias("_n"), F.sum("_fbi").alias("_fbi"))
+               .withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds)))))
+    alerting = percentage("_fbi", "_n") > F.col("threshold")
+    by_district = windows.groupBy("days", "threshold", "District").agg(
+        F.count(F.lit(1)).alias("windows"), F.count_if(alerting).alias("alerts"),
+        F.sum(F.when(alerting, F.col("_n")).otherwise(0)).alias("alert_reports"))
+    found = by_district.groupBy("days", "threshold").agg(
+        F.sum("windows").alias("windows"), F.sum("alerts").alias("alerts"),
+        F.count_if(F.col("alerts") > 0).alias("districts"), F.sum("alert_reports").alias("alert_reports"))
+    settings = spark.createDataFrame([(d, t) for d in days for t in thresholds], "days int, threshold int")
+    counts = ["windows", "alerts", "districts", "alert_reports"]
+    return settings.join(found, ["days", "threshold"], "left").select(
+        "days", "threshold", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

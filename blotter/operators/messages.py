@@ -44,6 +44,18 @@ def stats_messages(stats: DataFrame) -> DataFrame:
     return stats.select(stats_key().alias("msg_key"), stats_value().alias("msg_value"))
 
 
+def correction_messages(changed: DataFrame) -> DataFrame:
+    """Messages that correct the published statistics: new values for inserted
+    and updated groups, a null value under the key of each deleted one.
+
+    Two groups can share a key when their texts hold underscores.  A deleted
+    group then sends nothing if the other one has a new value."""
+    value = F.when(F.col("action") != "delete", stats_value())
+    keyed = changed.select(stats_key().alias("msg_key"), value.alias("msg_value"))
+    kept = keyed.where(F.col("msg_value").isNotNull())
+    return kept.unionByName(keyed.where(F.col("msg_value").isNull()).distinct().join(kept, "msg_key", "left_anti"))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alerts as JSON messages keyed by district."""
     return alerts.select(F.col("district").alias("msg_key"), alert_value().alias("msg_value"))

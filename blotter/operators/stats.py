@@ -118,3 +118,23 @@ def district_category_shift(incidents: DataFrame) -> DataFrame:
     return joined.select(
         "District", "Month", "PrimaryDescription", "reports", "share",
         previous.alias("previous_share"), (F.col("share") - previous).alias("share_change"))
+
+
+def changed_stats(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Groups whose published monthly statistics differ from the corrected ones,
+    with the ``action`` that corrects them: ``insert``, ``update`` or ``delete``.
+
+    Carries the corrected counters of a group, which are null for ``delete``, and
+    the old and new totals.  Null keys match each other.
+    """
+    counters = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes"]
+    # Both sides' rows meet in one aggregate per group: no join, and null keys group together.
+    sides = published.select(*MONTHLY_KEYS, F.struct(*counters).alias("_old"), F.lit(None).alias("_new")).unionByName(
+        corrected.select(*MONTHLY_KEYS, F.lit(None).alias("_old"), F.struct(*counters).alias("_new")))
+    both = sides.groupBy(*MONTHLY_KEYS).agg(F.first("_old", True).alias("_old"), F.first("_new", True).alias("_new"))
+    action = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+              .when(F.col("_old") != F.col("_new"), "update"))
+    return (both.withColumn("action", action).where(F.col("action").isNotNull())
+            .select(*MONTHLY_KEYS, "action", *[F.col(f"_new.{c}").alias(c) for c in counters],
+                    F.col("_old.TotalCrimes").alias("old_total"), F.col("_new.TotalCrimes").alias("new_total"),
+                    F.col("_old.FBICrimes").alias("old_fbi"), F.col("_new.FBICrimes").alias("new_fbi")))

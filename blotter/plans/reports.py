@@ -236,3 +236,20 @@ def alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def district_category_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change of each category's share within a district."""
     return S.district_category_shift(incidents(spark, folder))
+
+
+def alert_setting_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that each window length and threshold would raise over the whole history."""
+    return A.alert_setting_sweep(incidents(spark, folder), (1, 7, 14, 28), (20, 30, 40, 50, 60))
+
+
+def lookup_fix_republish(spark: SparkSession, folder: str, landed_path: str | None = None) -> DataFrame:
+    """Correct statistics published with the four-field lookup: publish messages for the
+    groups that change, and return these groups."""
+    out = landed_path or run_dir(spark, "lookup-fix")
+    S.changed_stats(monthly_stats_legacy_codes(spark, folder), monthly_stats(spark, folder)).write.mode(
+        "overwrite").parquet(f"{out}/changes")
+    changed = spark.read.parquet(f"{out}/changes")
+    M.correction_messages(changed).write.mode("overwrite").parquet(f"{out}/messages")
+    return changed.select("Month", "District", "PrimaryDescription", "action",
+                          "old_total", "new_total", "old_fbi", "new_fbi")
