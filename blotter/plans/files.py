@@ -44,13 +44,17 @@ def publish(messages: DataFrame, servers: str | None = None, topic: str | None =
     Lines go out range-partitioned and sorted on ``seq``, so every task sends
     a contiguous run of files in path order and lines in file order.  A
     ``headers`` column (such as the record-timestamp header) is sent along.
+    The landed copy is a topic with one partition: offsets count from 0 in the
+    same order, and the application can read it as its input topic.
     """
     ordered = messages.repartitionByRange("seq").sortWithinPartitions("seq")
     if servers and topic:
         (kafka_records(ordered).write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("kafka.acks", "all").option("topic", topic).save())
     if landed_path:
-        ordered.write.mode("overwrite").parquet(landed_path)
+        (ordered.withColumns({"topic_partition": F.lit(0), "topic_offset": F.col("seq") - 1,
+                              "ingest_time": F.current_timestamp()})
+         .write.mode("overwrite").parquet(landed_path))
 
 
 def report_file_load(spark: SparkSession, folder: str, landed_path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators import messages as M
-from blotter.session import shared_dir, use_utc
+from blotter.session import run_dir, shared_dir, use_utc
 from blotter.sources.codes import code_table, read_code_file
 from blotter.sources.topic import read_topic, stream_landed_topic
 from blotter.streaming import final_alerts as FA
@@ -38,9 +38,15 @@ BATCH_FILES, BATCH_RECORDS = 100, 1_000_000
 
 
 def load_codes(spark: SparkSession, path: str) -> DataFrame:
-    """The clean lookup from a CSV file or a Parquet table of lookup rows."""
-    raw = spark.read.parquet(path) if path.endswith(".parquet") else read_code_file(spark, path)
-    return code_table(raw)
+    """The clean lookup from a CSV file or a Parquet table of lookup rows.
+
+    A CSV file is read once into a table: its lines are numbered as they are
+    read, which Spark does not allow inside a streaming query."""
+    if not path.endswith(".parquet"):
+        loaded = run_dir(spark, "offence-codes")
+        read_code_file(spark, path).write.parquet(loaded)
+        path = loaded
+    return code_table(spark.read.parquet(path))
 
 
 def check_modes(emit: str, time_basis: str) -> None:

@@ -123,3 +123,28 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     assert main(["district_totals", os.path.join(data_dir, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["district_totals"]) == 1
+
+
+def test_loaded_files_feed_the_application(spark, scratch):
+    from blotter.plans.files import keyed_lines, publish
+    from blotter.sources.files import report_lines_in_order
+    from blotter.streaming.app import LANDED, start_app
+    from blotter.streaming.jobs import current_stats
+
+    lines = [(f"incoming/part-0-{f}.csv", n, f"{f}{n},2001-01-0{f}T00:00:00Z,0810,True,False,8.0" if n > 1 else "ID", None)
+             for f in (2, 1) for n in (1, 2, 3)]
+    table = spark.createDataFrame(lines, "file_path string, line_no int, line string, file_modified timestamp")
+    loaded, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    publish(keyed_lines(report_lines_in_order(table)), landed_path=loaded)
+    records = spark.read.parquet(loaded).orderBy("topic_offset").collect()
+    assert [(r.topic_offset, r.msg_value[:2]) for r in records] == [(0, "12"), (1, "13"), (2, "22"), (3, "23")]
+    assert all(r.ingest_time is not None and r.topic_partition == 0 for r in records)
+
+    codes_path = os.path.join(scratch, "codes.csv")
+    with open(codes_path, "w") as f:
+        f.write('IUCR,PRIMARY DESCRIPTION,SECONDARY DESCRIPTION,INDEX CODE\n0810,"THE ""BIG"" ONE","A \\",I\n')
+    for query in start_app(spark, LANDED, loaded, out, f"{out}-alerts", codes_path, 7, 40.0,
+                           state=f"{scratch}/state", available_now=True):
+        query.awaitTermination()
+    assert [(r.PrimaryDescription, r.TotalCrimes, r.FBICrimes) for r in current_stats(spark, out).collect()] == [
+        ('THE "BIG" ONE', 4, 4)]

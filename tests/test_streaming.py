@@ -149,16 +149,31 @@ def test_upsert_replay_leaves_the_table_unchanged(spark, scratch):
                                    ("2001-02", "1", None, 1, 0, 0, 0)], schema)
     second = spark.createDataFrame([("2001-02", "1", "X", 3, 1, 0, 0), ("2001-02", "1", None, 2, 0, 0, 0)],
                                    schema)
-    merge_changed_groups(first, table)
-    merge_changed_groups(second, table)
+    merge_changed_groups(first, table, f"{scratch}/merged/0")
+    merge_changed_groups(second, table, f"{scratch}/merged/1")
     once = sorted_rows(spark.read.schema(schema).parquet(table), schema_cols(schema))
-    merge_changed_groups(second, table)
+    merge_changed_groups(second, table, f"{scratch}/merged/1")
     twice = sorted_rows(spark.read.schema(schema).parquet(table), schema_cols(schema))
     assert once == twice
     assert set(once) == {("2001-01", "1", "X", 1, 0, 0, 1), ("2001-02", "1", "X", 3, 1, 0, 0),
                          ("2001-02", "1", None, 2, 0, 0, 0)}
 
 
+def test_replay_restores_a_month_lost_in_an_interrupted_upsert(spark, scratch):
+    schema = ("Month string, District string, PrimaryDescription string, TotalCrimes long, "
+              "Arrests long, DomesticCrimes long, FBICrimes long")
+    table = os.path.join(scratch, "table")
+    first = spark.createDataFrame([("2001-02", "1", "X", 1, 0, 0, 1), ("2001-02", "2", "Y", 2, 0, 0, 0)], schema)
+    second = spark.createDataFrame([("2001-02", "1", "X", 3, 1, 0, 1)], schema)
+    merge_changed_groups(first, table, f"{scratch}/merged/0")
+    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    # As if the job had stopped after the month's old files were gone.
+    second.limit(0).write.mode("overwrite").partitionBy("Month").parquet(table)
+    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    got = spark.read.schema(schema).parquet(table)
+    assert sorted_rows(got, schema_cols(schema)) == [("2001-02", "1", "X", 3, 1, 0, 1), ("2001-02", "2", "Y", 2, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("emit", ["final", "record"])
 def test_application_emit_modes(spark, tables, scratch, emit):
     from blotter.streaming.app import LANDED, start_app
