@@ -5,8 +5,8 @@ counters of the record's group after that record.  In batch these are
 running sums in arrival order (ingestion time, then partition, then offset),
 computed chunk-wise by :func:`blotter.operators.ordering.running_sums` so
 that a hot group is spread over many tasks.  ``chunk`` (see
-:func:`blotter.operators.ordering.chunk_for`) may be sized from the raw
-input, which reads one column instead of the parsed reports.
+:func:`blotter.operators.ordering.chunk_for`) may be taken from the raw
+input, which reads the order's columns instead of parsing the reports.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ arrival order.  A plain window ordered over a whole group puts that group in
 one task, and a window with no partitioning puts everything in one task, so
 the helpers here split the order into chunks:
 
-* rows are assigned to chunks that are contiguous in arrival order (a fixed
-  span of ingestion time, or a range partition);
+* rows are assigned to chunks that are contiguous in arrival order and hold
+  about equally many rows;
 * a small per-chunk summary is aggregated, and prefix values over chunks are
   taken from it;
 * each chunk finishes its own rows locally and adds its prefix.
@@ -17,6 +17,7 @@ chunk of one group.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,40 +28,40 @@ from blotter.session import ensure_checkpoint_dir
 # Arrival order of topic records: append time, then partition, then offset.
 ARRIVAL = ["ingest_time", "topic_partition", "topic_offset"]
 
-# Rows per chunk aimed at when the chunk span is derived from the data.
+# Rows per chunk aimed at, and sampled keys per chunk that place the cuts.
 CHUNK_ROWS = 1_000_000
+SAMPLES_PER_CHUNK = 100
 
 _POS_BITS = 33
 
 
-def arrival_chunk(ts: str = "ingest_time", seconds: float = 3600) -> Column:
-    """Chunk number of a row: its ingestion time cut into ``seconds`` spans.
-    Chunks are contiguous and increasing in arrival order."""
-    micros = max(int(seconds * 1_000_000), 1)
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(micros)).cast("long")
+def chunk_for(df: DataFrame, target_rows: int = CHUNK_ROWS, order: Sequence[str] = tuple(ARRIVAL)) -> Column:
+    """Number of a row's chunk when ``df`` is cut, in ``order``, into chunks of about ``target_rows`` rows.
 
-
-def chunk_for(df: DataFrame, ts: str = "ingest_time", target_rows: int = CHUNK_ROWS) -> Column:
-    """Chunks sized from the data: the time span divided so that a chunk
-    holds about ``target_rows`` rows on average.
-
-    One small aggregate (row count and time range, reading one column) sizes
-    them, so a chunk's work stays bounded as the data grows while small
-    inputs are not cut into needless pieces.
+    The cuts are made by number of rows on the whole order, so a burst of
+    records, or many at one instant, spreads over as many chunks as it needs.
+    They come from a sample by hash, about ``SAMPLES_PER_CHUNK`` keys for each
+    chunk, much as Spark samples keys to partition by range; unlike there, the
+    cuts are values in the plan, so every use of the column agrees. ``order``
+    is a timestamp followed by whole numbers.
     """
-    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
-    return sized_chunk(n, lo, hi, ts, target_rows)
+    chunks = df.count() // target_rows
+    key = F.struct(F.unix_micros(order[0]).alias(order[0]), *[F.col(c).cast("long").alias(c) for c in order[1:]])
+    cuts: list[dict] = []
+    if chunks > 1:
+        every = max(target_rows // SAMPLES_PER_CHUNK, 1)
+        sample = df.where(F.pmod(F.xxhash64(*order), F.lit(every)) == 0).select(key.alias("k")).sort("k")
+        keys = [row.k.asDict() for row in sample.toLocalIterator()]
+        cuts = [keys[len(keys) * i // chunks] for i in range(1, chunks)] if keys else []
+    return _cuts_passed(key, cuts, order)
 
 
-def sized_chunk(n: int | None, lo: int | None, hi: int | None, ts: str = "ingest_time",
-                target_rows: int = CHUNK_ROWS) -> Column:
-    """Chunks for ``n`` rows whose times span ``lo`` to ``hi`` (epoch
-    microseconds), about ``target_rows`` rows each."""
-    if not n or lo is None:
-        return arrival_chunk(ts)
-    span_seconds = max((hi - lo) / 1e6, 1.0)
-    chunks = max(n // target_rows, 1)
-    return arrival_chunk(ts, span_seconds / chunks + 1.0)
+def _cuts_passed(key: Column, cuts: list[dict], order: Sequence[str]) -> Column:
+    """How many of the ascending ``cuts`` lie at or before ``key``, by binary search."""
+    known = F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{','.join(f'{c}:bigint' for c in order)}>>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(len(cuts).bit_length(), 1)))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(known, at + step - 1) <= key, at + step).otherwise(at)).cast("long")
 
 
 def sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
@@ -108,8 +109,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
     """Add, for every row, the sums of ``values`` over the rows of its
     ``keys`` group up to and including itself in ``order``.
 
-    ``chunk`` must increase with ``order`` (default: ingestion-time chunks
-    sized by :func:`chunk_for`).
+    ``chunk`` must increase with ``order`` (default: chunks of :func:`chunk_for`).
     Sums over earlier chunks come from a per-(group, chunk) aggregate; the
     running part inside a chunk is a window over that chunk of that group.
     """

@@ -117,7 +117,7 @@ def alerting_window_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunk(spark: SparkSession, folder: str):
-    """Arrival-order chunks sized from the raw topic (one column read)."""
+    """Arrival-order chunks of the raw topic, found without parsing reports."""
     return chunk_for(report_messages(spark, folder))
 
 

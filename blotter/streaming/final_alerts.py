@@ -2,14 +2,14 @@
 window closes, with zero grace for late records.
 
 A record is late when some earlier record, in any district or partition,
-carries an event time at or after the end of its window.  Spark's watermark
+carries a time at or after the end of its window.  Spark's watermark
 moves only between micro-batches, so it cannot apply that rule record by
 record; this job applies it exactly in ``foreachBatch``:
 
-* the state is the largest event time seen so far (epoch microseconds) and
-  the counters of open
-  windows, stored per batch id under the output folder, so a replayed batch
-  starts again from the previous batch's state;
+* the state is the largest time seen so far (epoch microseconds) and the
+  counters of open windows.  It alternates between two folders: a batch reads
+  the one and replaces the other, so a replayed batch starts again from the
+  previous batch's state, and older states don't pile up;
 * within a batch, each record's "largest earlier event time" comes from the
   chunked prefix maximum of :func:`blotter.operators.ordering.max_before`,
   combined with the state's value;
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
-from blotter.operators.ordering import max_before, sized_chunk
+from blotter.operators.ordering import chunk_for, max_before
 from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
 from blotter.streaming.sinks import BATCH, read_batches, write_batch
 
@@ -34,44 +34,43 @@ _KEYS = ["District", "window_start", "window_end"]
 _COUNTERS = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes"]
 
 
-def _previous_state(spark: SparkSession, output: str, batch_id: int):
-    horizons = read_batches(spark, f"{output}/state/horizon")
-    if horizons is None:
-        return None, None
-    last = horizons.where(F.col(BATCH) < batch_id).orderBy(F.col(BATCH).desc()).limit(1).collect()
-    if not last:
-        return None, None
-    prev_id, horizon = last[0][BATCH], last[0]["horizon"]
-    windows = read_batches(spark, f"{output}/state/windows")
-    if windows is not None:
-        windows = windows.where(F.col(BATCH) == prev_id).drop(BATCH)
-    return horizon, windows
+def _previous_state(spark: SparkSession, output: str, batch_id: int) -> tuple:
+    """Largest time seen and open windows before a batch (None if there are
+    none), and the slot that the batch's own state replaces."""
+    last = None
+    for slot in (0, 1):
+        marks = read_batches(spark, f"{output}/state/{slot}/horizon")
+        mark = marks.first() if marks is not None else None
+        if mark and mark[BATCH] < batch_id and (last is None or mark[BATCH] > last[1][BATCH]):
+            last = slot, mark
+    if last is None:
+        return None, None, 0
+    slot, mark = last
+    return mark["horizon"], spark.read.parquet(f"{output}/state/{slot}/windows"), 1 - slot
 
 
 def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
                        days: int = 7, threshold: float = A.THRESHOLD, available_now: bool = False,
                        processing_time: str | None = None,
-                       kafka: tuple[str, str] | None = None) -> StreamingQuery:
+                       kafka: tuple[str, str] | None = None, time_basis: str = "event") -> StreamingQuery:
     """Emit each district window's alert once, when it closes; records that
     arrive after their window closed are dropped.  Alerts go to
-    ``output``/messages and, if given, to a Kafka topic."""
-    w = F.window("event_time", f"{days} days")
-    dated = (enriched_stream(records, codes).where(F.col("event_time").isNotNull())
+    ``output``/messages and, if given, to a Kafka topic.  With
+    ``time_basis="ingest"`` windows follow the ingestion time, so undated
+    records count too and no record in arrival order is late."""
+    time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
+    w = F.window(time_col, f"{days} days")
+    dated = (enriched_stream(records, codes).where(F.col(time_col).isNotNull())
              .select("District", w.start.alias("window_start"), w.end.alias("window_end"),
-                     "event_time", "ingest_time", "topic_partition", "topic_offset",
+                     F.unix_micros(time_col).alias("_t"), "ingest_time", "topic_partition", "topic_offset",
                      "Arrest", "Domestic", "is_index"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist()
-        horizon, open_windows = _previous_state(spark, output, batch_id)
-        # One small aggregate sizes the chunks and gives the batch's largest
-        # event time.
-        n, lo, hi, batch_max = rows.agg(
-            F.count(F.lit(1)), F.min(F.unix_micros("ingest_time")), F.max(F.unix_micros("ingest_time")),
-            F.max(F.unix_micros("event_time"))).first()
-        seen = max_before(rows.withColumn("_t", F.unix_micros("event_time")), "_t", "_seen",
-                          chunk=sized_chunk(n, lo, hi))
+        horizon, open_windows, slot = _previous_state(spark, output, batch_id)
+        batch_max = rows.agg(F.max("_t")).first()[0]
+        seen = max_before(rows, "_t", "_seen", chunk=chunk_for(rows))
         if horizon is not None:
             seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(horizon)))
         closed_before = F.col("_seen") >= F.unix_micros("window_end")
@@ -94,9 +93,11 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         messages = M.alert_messages(A.share_alerts(closed, threshold))
         write_batch(messages, f"{output}/messages", batch_id)
         publish_messages(messages, kafka)
-        write_batch(still_open, f"{output}/state/windows", batch_id)
-        write_batch(spark.createDataFrame([(new_horizon,)], "horizon long"),
-                    f"{output}/state/horizon", batch_id)
+        # The mark goes last: a state without its own mark is never read.
+        state = f"{output}/state/{slot}"
+        still_open.write.mode("overwrite").parquet(f"{state}/windows")
+        spark.createDataFrame([(batch_id, new_horizon)], f"{BATCH} long, horizon long").write.mode(
+            "overwrite").parquet(f"{state}/horizon")
         counts.unpersist()
         rows.unpersist()
 

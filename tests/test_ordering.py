@@ -4,9 +4,10 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import arrival_chunk, max_before, running_sums, sequence
+from blotter.operators.ordering import chunk_for, max_before, running_sums, sequence
 
 
 def _frame(spark, n=3000, seed=7):
@@ -35,7 +36,7 @@ def test_running_sums_match_cumulative_sums(spark):
     order = ["ingest_time", "topic_partition", "topic_offset"]
     # small chunks, so the hot group spans many of them
     out = running_sums(df, ["k"], {"n": F.lit(1), "f": F.col("flag").cast("int")},
-                       chunk=arrival_chunk("ingest_time", 3 * 3600)).toPandas()
+                       chunk=chunk_for(df, 100)).toPandas()
     pdf = df.toPandas()
     pdf["kk"] = pdf["k"].fillna("<null>")
     pdf = pdf.sort_values(order, kind="mergesort")
@@ -51,8 +52,33 @@ def test_running_sums_match_cumulative_sums(spark):
 def test_max_before_is_the_maximum_of_earlier_rows(spark):
     df = _frame(spark).dropDuplicates(["ingest_time", "topic_partition", "topic_offset"])
     order = ["ingest_time", "topic_partition", "topic_offset"]
-    out = max_before(df, "v", "m", chunk=arrival_chunk("ingest_time", 6 * 3600)).toPandas()
+    out = max_before(df, "v", "m", chunk=chunk_for(df, 100)).toPandas()
     out = out.sort_values(order).reset_index(drop=True)
     expected = out["v"].cummax().shift(1)
     assert out["m"].isna().sum() == 1
     assert (out["m"].iloc[1:].astype("int64") == expected.iloc[1:].astype("int64")).all()
+
+
+def _at_times(spark, seconds):
+    rows = [(dt.datetime(2020, 1, 1) + dt.timedelta(seconds=s), i % 3, i, (i * 7919) % 1009) for i, s in enumerate(seconds)]
+    return spark.createDataFrame(rows, "ingest_time timestamp, topic_partition int, topic_offset long, v long")
+
+
+@pytest.mark.parametrize("seconds", [
+    [i % 3600 for i in range(20_000)] + [86_400 * i for i in range(500)],
+    [0] * 20_000,
+], ids=["burst and thin tail", "one instant"])
+def test_chunks_hold_about_equally_many_rows(spark, seconds):
+    df = _at_times(spark, seconds)
+    order = ["ingest_time", "topic_partition", "topic_offset"]
+    chunk = chunk_for(df, 1000)
+    rows = df.withColumn("chunk", chunk).toPandas().sort_values(order)
+    assert rows["chunk"].is_monotonic_increasing
+    assert rows["chunk"].value_counts().max() < 2000
+    out = max_before(df, "v", "m", chunk=chunk).toPandas().sort_values(order)
+    assert out["m"].iloc[1:].tolist() == out["v"].cummax().iloc[:-1].tolist()
+
+
+def test_chunks_of_an_empty_table(spark):
+    df = _at_times(spark, [0]).limit(0)
+    assert df.select(chunk_for(df)).count() == 0
