@@ -14,14 +14,19 @@ below ``spark.checkpoint.dir`` when omitted).  Running again with the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.operators import messages as M
 from blotter.plans.inputs import codes as lookup
 from blotter.schemas import INCIDENT_COLUMNS, RESULT_RECORD
 from blotter.session import run_dir, use_utc
 from blotter.sources.topic import ANY_AGE, stream_landed_topic
 from blotter.streaming import final_alerts as FA
+from blotter.streaming import incident_table as IT
 from blotter.streaming import jobs as J
 from blotter.streaming import per_record as PR
+from blotter.streaming.app import LANDED, start_app
+from blotter.streaming.sinks import read_batches
 
 REPORTS = "report_messages.parquet"
 RESULTS = "result_messages.parquet"
@@ -47,6 +52,9 @@ _STATS_SCHEMA = ("Month string, District string, PrimaryDescription string, Tota
                  "Arrests long, DomesticCrimes long, FBICrimes long")
 _ALERT_SCHEMA = ("start string, end string, district string, fbiCrimes long, totalCrimes long, "
                  "percentage double")
+_INCIDENT_TABLE_SCHEMA = ("ID string, topic_partition long, topic_offset long, IUCR string, Arrest boolean, "
+                          "Domestic boolean, District string, PrimaryDescription string, is_index boolean, "
+                          "event_time timestamp, Month string, versions long")
 _WINDOW_SCHEMA = ("District string, window_start timestamp, window_end timestamp, TotalCrimes long, "
                   "Arrests long, DomesticCrimes long, FBICrimes long")
 
@@ -121,13 +129,61 @@ def stream_final_alerts(spark: SparkSession, folder: str, source: str | None = N
                         glob: str = REPORTS, max_files: int | None = None,
                         output: str | None = None) -> DataFrame:
     """Alerts emitted once per window when it closes, late records dropped."""
+    return _final_alerts(spark, folder, source, glob, max_files, output, "event")
+
+
+def final_alerts_ingest_time(spark: SparkSession, folder: str, source: str | None = None,
+                             glob: str = REPORTS, max_files: int | None = None,
+                             output: str | None = None) -> DataFrame:
+    """Alerts emitted once per ingestion-time window when it closes; undated
+    records count too, and none is late."""
+    return _final_alerts(spark, folder, source, glob, max_files, output, "ingest")
+
+
+def _final_alerts(spark, folder, source, glob, max_files, output, time_basis):
     out = output or run_dir(spark, "final-alerts")
     records = _records(spark, folder, source, glob, max_files)
     _finish(FA.start_final_alerts(records, lookup(spark, folder), out, f"{out}/checkpoint",
-                                  available_now=True))
+                                  available_now=True, time_basis=time_basis))
     return _or_empty(spark, FA.emitted_final_alerts(spark, out), _ALERT_SCHEMA)
 
 
+def incident_table_merge(spark: SparkSession, folder: str, source: str | None = None,
+                         glob: str = REPORTS, max_files: int | None = None,
+                         output: str | None = None) -> DataFrame:
+    """One current row per report ID: a resent report replaces its earlier
+    version."""
+    out = output or run_dir(spark, "incident-table")
+    records = _records(spark, folder, source, glob, max_files)
+    _finish(IT.start_incident_table(records, lookup(spark, folder), f"{out}/table", f"{out}/checkpoint",
+                                    available_now=True))
+    return _or_empty(spark, IT.read_incident_table(spark, f"{out}/table"), _INCIDENT_TABLE_SCHEMA)
+
+
+def record_updates_app(spark: SparkSession, folder: str, source: str | None = None,
+                       glob: str = REPORTS, output: str | None = None) -> DataFrame:
+    """The application with one message per record on the statistics topic and,
+    if due, on the alerts topic (seven-day ingestion-time windows, 40 percent)."""
+    out = output or run_dir(spark, "record-updates")
+    run_app(spark, folder, source or folder, out, glob, emit="record", time_basis="ingest")
+    stats = spark.read.schema(PR.RUNNING_STATS_SCHEMA).parquet(f"{out}/stats-out/updates")
+    alerts = spark.read.schema(PR.RUNNING_ALERTS_SCHEMA).parquet(f"{out}/alerts-out/updates")
+    return M.stats_changelog_messages(stats).withColumn("output", F.lit("stats")).unionByName(
+        M.alert_changelog_messages(alerts).withColumn("output", F.lit("alerts"))).select(
+        "output", F.col("topic_partition").cast("long").alias("topic_partition"), "topic_offset",
+        "msg_key", "msg_value")
+
+
+def run_app(spark: SparkSession, folder: str, source: str, output: str, glob: str = "*.parquet",
+            emit: str = "batch", time_basis: str = "event") -> None:
+    """Run the whole application over the landed topic ``source`` until caught
+    up, with the lookup of ``folder``; its topics lie below ``output``."""
+    for query in start_app(spark, LANDED, source, f"{output}/stats-out", f"{output}/alerts-out",
+                           f"{folder.rstrip('/')}/offence_codes.parquet", 7, 40.0, state=f"{output}/state",
+                           available_now=True, input_glob=glob, emit=emit, time_basis=time_basis):
+        _finish(query)
+
+
 def stream_parsed_reports(spark: SparkSession, folder: str, source: str | None = None,
                           glob: str = REPORTS, max_files: int | None = None,
                           output: str | None = None) -> DataFrame:
@@ -200,23 +256,13 @@ def stream_latest_stats(spark: SparkSession, folder: str, source: str | None = N
     return _or_empty(spark, J.read_latest_table(spark, f"{out}/changes"), "msg_key string, " + _STATS_SCHEMA)
 
 
-
 def report_stream_app(spark: SparkSession, folder: str, source: str | None = None,
                       glob: str = REPORTS, output: str | None = None) -> DataFrame:
     """Run the whole application over the landed input topic until caught up
     (seven-day windows, 40 percent); returns every message it emitted on the
     statistics and alert topics."""
-    from pyspark.sql import functions as F
-
-    from blotter.streaming.app import LANDED, start_app
-    from blotter.streaming.sinks import read_batches
-
     out = output or run_dir(spark, "report-stream-app")
-    queries = start_app(spark, LANDED, source or folder, f"{out}/stats-out", f"{out}/alerts-out",
-                        f"{folder.rstrip('/')}/offence_codes.parquet", 7, 40.0,
-                        state=f"{out}/state", available_now=True, input_glob=glob)
-    for query in queries:
-        _finish(query)
+    run_app(spark, folder, source or folder, out, glob)
     parts = []
     for topic in ("stats-out", "alerts-out"):
         rows = read_batches(spark, f"{out}/{topic}/messages")

@@ -50,11 +50,9 @@ def load_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_modes(emit: str, time_basis: str) -> None:
-    """Raise an error for modes that do not exist or do not go together."""
+    """Raise an error for modes that do not exist."""
     if emit not in ("batch", "record", "final") or time_basis not in ("event", "ingest"):
         raise ValueError(f"unknown mode: {emit} {time_basis}")
-    if (emit, time_basis) == ("final", "ingest"):
-        raise ValueError("final alerts follow event time; use batch or record with ingest")
 
 
 def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out: str,
@@ -89,7 +87,7 @@ def start_pipeline(records: DataFrame, codes: DataFrame, state: str, stats_out:
             queries.append(FA.start_final_alerts(records, codes, alerts_out,
                                                  f"{state}/checkpoints/alerts", days=days,
                                                  threshold=threshold, available_now=available_now,
-                                                 kafka=alerts_kafka))
+                                                 kafka=alerts_kafka, time_basis=time_basis))
         else:
             queries.append(J.start_window_stats(records, codes, alerts_out,
                                                 f"{state}/checkpoints/alerts", days=days,

@@ -26,7 +26,8 @@ from blotter.operators.enrich import enrich
 from blotter.operators.ordering import ARRIVAL, join_on_keys
 from blotter.operators.parsing import parse_lines, rejected_lines
 from blotter.schemas import INCIDENT_COLUMNS, STATS_FIELDS, STATS_VALUE
-from blotter.streaming.sinks import BATCH, latest_rows, nothing_written, read_batches, write_batch
+from blotter.streaming.sinks import (
+    BATCH, latest_rows, merge_into_partitions, nothing_written, read_batches, write_batch)
 
 RECORD_COLUMNS = ["topic_partition", "topic_offset", "msg_key", "msg_value", "ingest_time"]
 
@@ -185,39 +186,26 @@ def start_upsert(records: DataFrame, codes: DataFrame, table_path: str, checkpoi
 
     The table is partitioned by month.  After each micro-batch the months it
     touched are rewritten: their untouched groups are kept, the touched ones
-    take the batch's counters over all records so far.  The merged months are
-    kept beside the checkpoint before they replace their partitions.  A replay
-    after an interruption writes those months again, whole, whatever state the
-    table was left in.
+    take the batch's counters over all records so far.  The latest batch's
+    merged months are kept beside the checkpoint before they replace their
+    partitions.  A replay after an interruption writes those months again,
+    whole, whatever state the table was left in.
     """
     stats = S.monthly_stats(enriched_stream(records, codes))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changed_groups(batch, table_path, f"{checkpoint}-merged/{batch_id}")
+        merge_changed_groups(batch, table_path, f"{checkpoint}-merged", batch_id)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(merge)
     return start_writer(writer, checkpoint, available_now, processing_time)
 
 
-def merge_changed_groups(changed: DataFrame, table_path: str, merged_path: str) -> None:
+def merge_changed_groups(changed: DataFrame, table_path: str, merged_path: str, batch_id: int) -> None:
     """Insert or overwrite ``changed`` statistics rows in the month-partitioned
-    table at ``table_path``; only the touched months are rewritten.
-
-    ``merged_path`` receives the new version of these months first, and a mark
-    once it is complete.  If the mark is there already, the months are taken
-    from there instead of being merged again."""
-    spark = changed.sparkSession
-    if read_batches(spark, f"{merged_path}/complete") is None:
-        changed = changed.select(*STATS_FIELDS).persist()
-        _merged_months(changed, table_path).write.mode("overwrite").parquet(f"{merged_path}/months")
-        changed.unpersist()
-        spark.range(1).write.mode("overwrite").parquet(f"{merged_path}/complete")
-    else:
-        # A stream saves its counters while a batch is read, so a replayed batch is read too.
-        changed.write.format("noop").mode("overwrite").save()
-    (spark.read.schema(STATS_VALUE).parquet(f"{merged_path}/months")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("Month").parquet(table_path))
+    table at ``table_path``; only the touched months are rewritten, by way of
+    ``merged_path`` (see :func:`blotter.streaming.sinks.merge_into_partitions`)."""
+    merge_into_partitions(changed.select(*STATS_FIELDS), lambda rows: _merged_months(rows, table_path),
+                          table_path, merged_path, batch_id, "Month")
 
 
 def _merged_months(changed: DataFrame, table_path: str) -> DataFrame:

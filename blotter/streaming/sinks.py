@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,3 +43,27 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (BA
     latest = F.max_by(F.struct(*value_cols), F.struct(*order))
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(
         *keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def merge_into_partitions(batch: DataFrame, merged: Callable[[DataFrame], DataFrame], table_path: str,
+                          merged_path: str, batch_id: int, partition: str) -> None:
+    """Replace the partitions of a table that a micro-batch touches.
+
+    ``merged`` makes their new version from the batch. It is first kept at
+    ``merged_path``, in place of an earlier batch's, with the batch's number once
+    it is complete. If that number is there already, the rows are taken from there
+    instead of being merged again, so a replay after an interruption writes whole
+    partitions, whatever state the table was left in.
+    """
+    spark = batch.sparkSession
+    complete = read_batches(spark, f"{merged_path}/complete")
+    if complete is None or complete.first()[BATCH] != batch_id:
+        batch = batch.persist()
+        merged(batch).write.mode("overwrite").parquet(f"{merged_path}/rows")
+        batch.unpersist()
+        spark.range(batch_id, batch_id + 1).toDF(BATCH).write.mode("overwrite").parquet(f"{merged_path}/complete")
+    else:
+        # A stream saves its state while a batch is read, so a replayed batch is read too.
+        batch.write.format("noop").mode("overwrite").save()
+    (spark.read.parquet(f"{merged_path}/rows").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table_path))

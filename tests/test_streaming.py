@@ -149,10 +149,10 @@ def test_upsert_replay_leaves_the_table_unchanged(spark, scratch):
                                    ("2001-02", "1", None, 1, 0, 0, 0)], schema)
     second = spark.createDataFrame([("2001-02", "1", "X", 3, 1, 0, 0), ("2001-02", "1", None, 2, 0, 0, 0)],
                                    schema)
-    merge_changed_groups(first, table, f"{scratch}/merged/0")
-    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    merge_changed_groups(first, table, f"{scratch}/merged", 0)
+    merge_changed_groups(second, table, f"{scratch}/merged", 1)
     once = sorted_rows(spark.read.schema(schema).parquet(table), schema_cols(schema))
-    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    merge_changed_groups(second, table, f"{scratch}/merged", 1)
     twice = sorted_rows(spark.read.schema(schema).parquet(table), schema_cols(schema))
     assert once == twice
     assert set(once) == {("2001-01", "1", "X", 1, 0, 0, 1), ("2001-02", "1", "X", 3, 1, 0, 0),
@@ -165,11 +165,11 @@ def test_replay_restores_a_month_lost_in_an_interrupted_upsert(spark, scratch):
     table = os.path.join(scratch, "table")
     first = spark.createDataFrame([("2001-02", "1", "X", 1, 0, 0, 1), ("2001-02", "2", "Y", 2, 0, 0, 0)], schema)
     second = spark.createDataFrame([("2001-02", "1", "X", 3, 1, 0, 1)], schema)
-    merge_changed_groups(first, table, f"{scratch}/merged/0")
-    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    merge_changed_groups(first, table, f"{scratch}/merged", 0)
+    merge_changed_groups(second, table, f"{scratch}/merged", 1)
     # As if the job had stopped after the month's old files were gone.
     second.limit(0).write.mode("overwrite").partitionBy("Month").parquet(table)
-    merge_changed_groups(second, table, f"{scratch}/merged/1")
+    merge_changed_groups(second, table, f"{scratch}/merged", 1)
     got = spark.read.schema(schema).parquet(table)
     assert sorted_rows(got, schema_cols(schema)) == [("2001-02", "1", "X", 3, 1, 0, 1), ("2001-02", "2", "Y", 2, 0, 0, 0)]
 
@@ -291,9 +291,31 @@ def test_groups_that_share_a_message_key_both_stay(spark, scratch):
     assert got == {("A", "B_C"): 1, ("A_B", "C"): 1}
 
 
-@pytest.mark.parametrize("modes", [("final", "ingest"), ("recrod", "event"), ("batch", "evnt")])
+@pytest.mark.parametrize("modes", [("final", "ingset"), ("recrod", "event"), ("batch", "evnt")])
 def test_unsupported_modes_raise(modes):
     from blotter.streaming.app import main
 
     with pytest.raises(ValueError):
         main(["landed", "in", "out", "alerts", "codes.csv", "7", "40", *modes])
+
+
+def test_incident_table_ignores_replayed_batches(spark, scratch):
+    from blotter.streaming.incident_table import VALUES, merge_reports
+
+    schema = ("ID string, ingest_time timestamp, topic_partition int, topic_offset long, IUCR string, Arrest boolean, "
+              "Domestic boolean, District string, PrimaryDescription string, is_index boolean, event_time timestamp, "
+              "Month string, id_bucket int")
+
+    def record(name, offset, district):
+        return (name, dt.datetime(2001, 1, 1, 0, offset), 0, offset, "0110", True, False, district, "A", True, None,
+                "UNKNOWN", len(name) % 2)
+
+    first = spark.createDataFrame([record("a", 0, "1"), record("a", 0, "1"), record("", 1, "1"), record("a", 2, "2")], schema)
+    second = spark.createDataFrame([record("a", 3, None), record("bb", 4, "4")], schema)
+    table, got = f"{scratch}/table", []
+    for number, batch in [(0, first), (1, second), (1, second), (0, first)]:
+        merge_reports(batch, table, f"{scratch}/merged", number)
+        got.append(sorted_rows(spark.read.parquet(table), ["ID", "topic_offset", "District", "versions"]))
+    assert got[0] == [("", 1, "1", 1), ("a", 2, "2", 2)]
+    assert got[1] == got[2] == got[3] == [("", 1, "1", 1), ("a", 3, None, 3), ("bb", 4, "4", 1)]
+    assert set(VALUES) < set(spark.read.parquet(table).columns)
