@@ -29,9 +29,13 @@ def _expand(text: str) -> str:
     return _INCLUDE.sub(include, text)
 
 
-def reference_sql(name: str) -> str:
-    """The complete DuckDB query for job ``name``."""
-    return _expand(_raw(name)).strip()
+def reference_sql(name: str, tables: dict[str, str] | None = None) -> str:
+    """The complete DuckDB query for job ``name``, with the views in ``tables``
+    read in place of the ones that they replace."""
+    sql = _expand(_raw(name)).strip()
+    for old, new in (tables or {}).items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return sql
 
 
 def available() -> list[str]:

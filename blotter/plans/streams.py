@@ -148,6 +148,19 @@ def _final_alerts(spark, folder, source, glob, max_files, output, time_basis):
     return _or_empty(spark, FA.emitted_final_alerts(spark, out), _ALERT_SCHEMA)
 
 
+def bounded_window_alerts(spark: SparkSession, folder: str, source: str | None = None,
+                          glob: str = REPORTS, max_files: int | None = None,
+                          output: str | None = None) -> DataFrame:
+    """The alert service with a week's allowance for late records: it forgets
+    older windows and accounts for the records that it drops."""
+    out = output or run_dir(spark, "bounded-alerts")
+    records = _records(spark, folder, source, glob, max_files)
+    _finish(FA.start_final_alerts(records, lookup(spark, folder), out, f"{out}/checkpoint",
+                                  available_now=True, allowance_days=7))
+    return _or_empty(spark, FA.window_accounts(spark, out),
+                     _ALERT_SCHEMA + ", alert boolean, dropped long, kept boolean")
+
+
 def incident_table_merge(spark: SparkSession, folder: str, source: str | None = None,
                          glob: str = REPORTS, max_files: int | None = None,
                          output: str | None = None) -> DataFrame:

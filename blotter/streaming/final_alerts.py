@@ -1,5 +1,5 @@
 """Final alerts on a stream: each district window's alert once, when the
-window closes, with zero grace for late records.
+window closes, with zero grace for late records or an allowance of some days.
 
 A record is late when some earlier record, in any district or partition,
 carries a time at or after the end of its window.  Spark's watermark
@@ -16,14 +16,19 @@ record; this job applies it exactly in ``foreachBatch``:
 * on-time records are added to their window's counters; windows whose end is
   at or before the new largest event time are closed, their alert (if the
   share rule holds) is emitted once, and their counters leave the state.
+  What was counted and dropped goes to a table of closed windows.
 """
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.encoding import percentage
+from blotter.functions.time import utc_text
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators.ordering import chunk_for, max_before
@@ -31,33 +36,42 @@ from blotter.streaming.jobs import enriched_stream, publish_messages, start_writ
 from blotter.streaming.sinks import BATCH, read_batches, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
-_COUNTERS = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes"]
+_COUNTERS = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes", "dropped"]
+_DAY = 86_400_000_000
 
 
-def _previous_state(spark: SparkSession, output: str, batch_id: int) -> tuple:
-    """Largest time seen and open windows before a batch (None if there are
-    none), and the slot that the batch's own state replaces."""
-    last = None
+def _latest_state(spark: SparkSession, output: str, before: float = inf):
+    """Folder number and mark of the latest state of a batch ``before`` the given one, or None."""
+    found = []
     for slot in (0, 1):
         marks = read_batches(spark, f"{output}/state/{slot}/horizon")
         mark = marks.first() if marks is not None else None
-        if mark and mark[BATCH] < batch_id and (last is None or mark[BATCH] > last[1][BATCH]):
-            last = slot, mark
+        if mark and mark[BATCH] < before:
+            found.append((mark[BATCH], slot, mark["horizon"]))
+    return max(found)[1:] if found else None
+
+
+def _previous_state(spark: SparkSession, output: str, batch_id: int) -> tuple:
+    """Largest time seen and open windows before a batch (None if there are
+    none), and the slot that the batch's own state replaces."""
+    last = _latest_state(spark, output, batch_id)
     if last is None:
         return None, None, 0
-    slot, mark = last
-    return mark["horizon"], spark.read.parquet(f"{output}/state/{slot}/windows"), 1 - slot
+    slot, horizon = last
+    return horizon, spark.read.parquet(f"{output}/state/{slot}/windows"), 1 - slot
 
 
 def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
                        days: int = 7, threshold: float = A.THRESHOLD, available_now: bool = False,
                        processing_time: str | None = None,
-                       kafka: tuple[str, str] | None = None, time_basis: str = "event") -> StreamingQuery:
+                       kafka: tuple[str, str] | None = None, time_basis: str = "event",
+                       allowance_days: int = 0) -> StreamingQuery:
     """Emit each district window's alert once, when it closes; records that
     arrive after their window closed are dropped.  Alerts go to
     ``output``/messages and, if given, to a Kafka topic.  With
     ``time_basis="ingest"`` windows follow the ingestion time, so undated
-    records count too and no record in arrival order is late."""
+    records count too and no record in arrival order is late.  A window closes
+    ``allowance_days`` after its end, by the largest time seen."""
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
     w = F.window(time_col, f"{days} days")
     dated = (enriched_stream(records, codes).where(F.col(time_col).isNotNull())
@@ -73,11 +87,13 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         seen = max_before(rows, "_t", "_seen", chunk=chunk_for(rows))
         if horizon is not None:
             seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(horizon)))
-        closed_before = F.col("_seen") >= F.unix_micros("window_end")
-        on_time = seen.where(~F.coalesce(closed_before, F.lit(False)))
-        counts = on_time.groupBy(*_KEYS).agg(
-            F.count(F.lit(1)).alias("TotalCrimes"), F.count_if("Arrest").alias("Arrests"),
-            F.count_if("Domestic").alias("DomesticCrimes"), F.count_if("is_index").alias("FBICrimes"))
+        closing = F.unix_micros("window_end") + F.lit(allowance_days * _DAY)
+        late = F.coalesce(F.col("_seen") >= closing, F.lit(False))
+        counts = seen.withColumn("_late", late).groupBy(*_KEYS).agg(
+            F.count_if(~F.col("_late")).alias("TotalCrimes"),
+            *[F.count_if(~F.col("_late") & F.col(flag)).alias(name) for flag, name in
+              [("Arrest", "Arrests"), ("Domestic", "DomesticCrimes"), ("is_index", "FBICrimes")]],
+            F.count_if("_late").alias("dropped"))
         if open_windows is not None:
             counts = counts.unionByName(open_windows.select(*_KEYS, *_COUNTERS)).groupBy(*_KEYS).agg(
                 *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])
@@ -87,9 +103,9 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         if new_horizon is None:
             closed, still_open = counts.limit(0), counts
         else:
-            end = F.unix_micros("window_end")
-            closed = counts.where(end <= F.lit(new_horizon))
-            still_open = counts.where(end > F.lit(new_horizon))
+            closed = counts.where(closing <= F.lit(new_horizon))
+            still_open = counts.where(closing > F.lit(new_horizon))
+        write_batch(closed, f"{output}/closed", batch_id)
         messages = M.alert_messages(A.share_alerts(closed, threshold))
         write_batch(messages, f"{output}/messages", batch_id)
         publish_messages(messages, kafka)
@@ -112,3 +128,26 @@ def emitted_final_alerts(spark: SparkSession, output: str) -> DataFrame | None:
         return None
     return rows.select(M.decode_json(F.col("msg_value"), M.ALERT_VALUE).alias("_p")).select(
         *[F.col(f"_p.{c}").alias(c) for c in A.ALERT_COLUMNS])
+
+
+def window_accounts(spark: SparkSession, output: str, threshold: float = A.THRESHOLD) -> DataFrame | None:
+    """Every district window's counted and ``dropped`` records, whether it is an
+    ``alert``, and whether its counters are still ``kept``.
+
+    Records dropped after a window closed are rows of their own in the table of
+    closed windows, so its rows are added up.
+    """
+    last = _latest_state(spark, output)
+    if last is None:
+        return None
+    is_open = spark.read.parquet(f"{output}/state/{last[0]}/windows").withColumn("kept", F.lit(True))
+    closed = read_batches(spark, f"{output}/closed").drop(BATCH).withColumn("kept", F.lit(False))
+    windows = closed.unionByName(is_open).groupBy(*_KEYS, "kept").agg(
+        *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])
+    return windows.select(
+        utc_text("window_start").alias("start"), utc_text("window_end").alias("end"),
+        F.col("District").alias("district"), F.col("FBICrimes").alias("fbiCrimes"),
+        F.col("TotalCrimes").alias("totalCrimes"),
+        F.when(F.col("TotalCrimes") > 0, percentage("FBICrimes", "TotalCrimes")).alias("percentage"),
+        F.coalesce(A.alert_rule(F.col("FBICrimes"), F.col("TotalCrimes"), threshold), F.lit(False)).alias("alert"),
+        "dropped", "kept")
