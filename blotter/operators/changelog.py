@@ -79,25 +79,23 @@ def stale_alerts(running: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     does not pass the threshold.
 
     ``running`` is the output of :func:`running_window_counts`.  A window's
-    final counts are its largest running counts, so both the last alert and
-    the final share come from the same running rows (one read of the
-    reports, the shuffle under the running window reused).  Copies of a
-    record landed twice share their arrival position; the later copy is the
-    one with the larger count.
+    final counts are its largest running counts, so one aggregate gives both
+    the last alert and the final share.  Copies of a record landed twice share
+    their arrival position; the later copy is the one with the larger count.
     """
-    alerting = running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold))
-    last = alerting.groupBy("District", "window_start").agg(
-        F.max_by(percentage("_fbi", "_total"), F.struct(*ARRIVAL, "_total")).alias("last_alert_percentage"))
-    final = running.groupBy("District", "window_start").agg(
+    alerting = alert_rule(F.col("_fbi"), F.col("_total"), threshold)
+    update = F.struct(*ARRIVAL, "_total", percentage("_fbi", "_total").alias("share"))
+    windows = running.groupBy("District", "window_start").agg(
+        F.max(F.when(alerting, update)).alias("_last"),
         F.max("_total").alias("TotalCrimes"), F.max("_fbi").alias("FBICrimes"))
-    joined = last.join(final, ["District", "window_start"])
-    return (joined.where(~alert_rule(F.col("FBICrimes"), F.col("TotalCrimes"), threshold))
+    return (windows.where(F.col("_last").isNotNull()
+                          & ~alert_rule(F.col("FBICrimes"), F.col("TotalCrimes"), threshold))
             .select(
                 F.col("District").alias("district"),
                 utc_text("window_start").alias("start"),
                 F.col("FBICrimes").alias("fbiCrimes"),
                 F.col("TotalCrimes").alias("totalCrimes"),
-                "last_alert_percentage",
+                F.col("_last.share").alias("last_alert_percentage"),
                 percentage("FBICrimes", "TotalCrimes").alias("final_percentage"),
             ))
 

@@ -1,7 +1,7 @@
 """Arrival order and order-dependent computations without a global sort.
 
-Per-record results (running counters, lateness, sequence numbers) depend on
-arrival order.  A plain window ordered over a whole group puts that group in
+Per-record results (running counters, lateness) depend on arrival
+order.  A plain window ordered over a whole group puts that group in
 one task, and a window with no partitioning puts everything in one task, so
 the helpers here split the order into chunks:
 
@@ -23,8 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.session import ensure_checkpoint_dir
-
 # Arrival order of topic records: append time, then partition, then offset.
 ARRIVAL = ["ingest_time", "topic_partition", "topic_offset"]
 
@@ -32,8 +30,6 @@ ARRIVAL = ["ingest_time", "topic_partition", "topic_offset"]
 CHUNK_ROWS = 1_000_000
 SAMPLES_PER_CHUNK = 100
 
-_POS_BITS = 33
-
 
 def chunk_for(df: DataFrame, target_rows: int = CHUNK_ROWS, order: Sequence[str] = tuple(ARRIVAL)) -> Column:
     """Number of a row's chunk when ``df`` is cut, in ``order``, into chunks of about ``target_rows`` rows.
@@ -64,37 +60,6 @@ def _cuts_passed(key: Column, cuts: list[dict], order: Sequence[str]) -> Column:
         F.get(known, at + step - 1) <= key, at + step).otherwise(at)).cast("long")
 
 
-def sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
-             partitions: int | None = None) -> DataFrame:
-    """Number the rows 1, 2, ... in ``order`` (which must be a total order
-    up to identical rows).
-
-    The rows are range-partitioned on ``order`` and sorted within each
-    partition; each row's place within its partition comes from
-    ``monotonically_increasing_id`` (partition index in the high bits), and
-    the row counts of earlier partitions, a table with one row per
-    partition, are added as an offset.  The tagged rows are checkpointed so
-    that a recomputation after a lost executor cannot renumber them.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # Both the partition sizes and the final numbering must see the same
-    # partitions, so the tagged rows are checkpointed (written once to the
-    # shared checkpoint folder) before they are used twice.
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
-              .checkpoint(eager=True))
-    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    # One row per range partition: bounded by the partition count chosen above.
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_base") + F.col("_pos") + 1).cast("long")).drop(
-        "_mid", "_part", "_pos", "_base")
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null (group keys may be null, as
     a lookup category can be).  The result keeps the left side's keys."""

@@ -17,10 +17,11 @@ WEEK_SECONDS = 7 * 24 * 3600
 def repeated_report_ids(reports: DataFrame) -> DataFrame:
     """Report IDs held by two or more accepted records: occurrences, distinct
     line texts among them and the earliest ingestion time.  The distinct
-    count is planned as a two-stage aggregate on (ID, text), then ID."""
+    count is planned as a two-stage aggregate on (ID, text), then ID; texts are
+    told apart by their SHA-256, so that long lines aren't shuffled."""
     return (reports.groupBy("ID").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("msg_value").alias("distinct_values"),
+        F.count_distinct(F.unhex(F.sha2(F.col("msg_value").cast("binary"), 256))).alias("distinct_values"),
         F.min("ingest_time").alias("first_ingest"))
         .where(F.col("occurrences") >= 2))
 
@@ -82,7 +83,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
     No group is sorted whole.  An approximate quantile sketch brackets each
     answer between two values whose ranks lie just below and just above r;
     exact counts then tell how many rows fall below the bracket, and only the
-    rows inside it, about 4n/accuracy of them, are ranked.  A bracket is
+    distinct values inside it are ranked, each with its number of rows, so many
+    equal values don't meet in one task.  A bracket is
     checked against the exact counts and widened to the open side if it
     misses, which keeps every answer exact.  ``df`` is read three times;
     materialise it first when it is expensive to compute.
@@ -120,10 +122,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
         F.when(lo_ok, F.col("below")).otherwise(F.lit(0)).alias("skip"))
     band = rows.join(F.broadcast(checked), group).where(
         (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-    pos = Window.partitionBy(group, "q").orderBy("_x")
-    picked = (band.withColumn("_k", F.row_number().over(pos) + F.col("skip"))
-              .where(F.col("_k") == F.col("r")))
-    return picked.groupBy(group).pivot("q", names).agg(F.first("_x"))
+    values = band.groupBy(group, "q", "r", "skip", "_x").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(group, "q").orderBy("_x"))
+    reached = values.withColumn("_k", upto + F.col("skip")).where(F.col("_k") >= F.col("r"))
+    return reached.groupBy(group).pivot("q", names).agg(F.min("_x"))
 
 
 def ingest_lag_quantiles(incidents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import chunk_for, max_before, running_sums, sequence
+from blotter.operators.ordering import chunk_for, max_before, running_sums
 
 
 def _frame(spark, n=3000, seed=7):
@@ -24,13 +24,6 @@ def _frame(spark, n=3000, seed=7):
               "flag boolean, v long").repartition(5)
 
 
-def test_sequence_numbers_in_order(spark):
-    df = _frame(spark).dropDuplicates(["ingest_time", "topic_partition", "topic_offset"])
-    got = sequence(df, ["ingest_time", "topic_partition", "topic_offset"]).toPandas()
-    got = got.sort_values(["ingest_time", "topic_partition", "topic_offset"]).reset_index(drop=True)
-    assert got["seq"].tolist() == list(range(1, len(got) + 1))
-
-
 def test_running_sums_match_cumulative_sums(spark):
     df = _frame(spark)
     order = ["ingest_time", "topic_partition", "topic_offset"]
