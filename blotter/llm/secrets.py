@@ -2,19 +2,19 @@
 
 A worklist holds the layers of a text that are still to be read. Each one is
 searched for secrets, then unwrapped in every way that fits: percent signs,
-Unicode escapes, base64, and compressed data inside base64. What comes out is a
-new layer, until nothing new appears. Every layer knows which characters of the
+escapes, base64, compressed data and characters of two bytes. What comes out is a
+new layer, until nothing new appears. Secrets and codes are plain ASCII, so decoded
+bytes are kept as one character each, whatever they mean. Every layer knows which characters of the
 original text each of its own characters stems from, so a secret found deep down
 is reported as a span of the original text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
-import gzip
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,25 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 _NAMES = ("passw", "secret", "token", "api")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
-#: No secret is shorter than 16 characters, which take 22 in base64.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
+#: Each match holds codes of one length only.
+ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\U00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4})+")
+#: Escapes of a single letter, which stand among the others where bytes are written out.
+ANY_ESCAPE = re.compile(ESCAPE.pattern + r"""|(?:\\[abfnrtv\\'"])+""")
+#: ASCII characters of two bytes each.
+WIDE = re.compile(r"(?:[\x01-\x7f]\0){8,}")
+#: No secret is shorter than 16 characters, which take 22 in base64. Lines that are too short for
+#: that can only end a wrapped run, with all their padding.
+_LINE = r"[A-Za-z0-9+/_-]{22,}"
+BASE64 = re.compile(rf"{_LINE}(?:\r?\n[\x20\t]*{_LINE})*(?:\r?\n[\x20\t]*(?:[A-Za-z0-9+/_-]{{4}}){{0,5}}"
+                    r"(?:[A-Za-z0-9+/_-]{4}|[A-Za-z0-9+/_-]{3}=|[A-Za-z0-9+/_-]{2}==)(?![A-Za-z0-9+/_=-]))?={0,2}")
+_STANDARD = str.maketrans("-_", "+/", " \t\r\n=")
+#: How gzip and zlib data begin.
+PACKED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]")
+#: Bytes, as characters, that may hold a secret or a further layer.
+READABLE = re.compile(r"(?:[\t\n\r\x20-\x7e]\0?){16}")
+_UTF8 = "(?:[\\0\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})"
+STRETCH = re.compile(_UTF8 + "{16,}")
+_LINE_TEXT = re.compile("[\x80-\xbf]{0,3}" + _UTF8 + "*")
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
 
@@ -49,65 +65,92 @@ def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _from_percent(piece: str) -> str | None:
-    try:
-        return bytes.fromhex(piece.replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _from_percent(piece: str) -> str:
+    return bytes.fromhex(piece.replace("%", "")).decode("latin-1")
 
 
-def _from_escapes(piece: str) -> str | None:
-    try:
-        return piece.encode("ascii").decode("unicode_escape").encode("utf-16", "surrogatepass").decode("utf-16")
-    except UnicodeDecodeError:
-        return None
+def _from_escapes(piece: str) -> str:
+    return piece.encode("ascii").decode("unicode_escape")
 
 
-def _inflated(data: bytes) -> bytes:
-    """Compressed data unpacked, anything else as it is."""
-    try:
-        if data[:2] == b"\x1f\x8b":
-            return gzip.decompress(data)
-        if data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-            return zlib.decompress(data)
-    except (OSError, EOFError, zlib.error):
-        pass
-    return data
+def _from_wide(piece: str) -> str:
+    return piece[::2]
 
 
-def _from_base64(piece: str) -> str | None:
-    body = piece.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[:len(body) - (len(body) % 4 == 1)]
-    try:
-        text = _inflated(base64.b64decode(body + "=" * (-len(body) % 4))).decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
+    """What gzip and zlib data anywhere in a text of bytes unpack to, with start and end of the data."""
+    data, at = text.encode("latin-1", "replace"), 0
+    while m := PACKED.search(text, at):
+        at = m.start() + 1
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        try:
+            inner = unpacker.decompress(memoryview(data)[m.start():])
+        except zlib.error:
+            continue
+        end = len(data) - len(unpacker.unused_data)
+        if unpacker.eof:
+            at = end
+        if inner:
+            yield inner.decode("latin-1"), m.start(), end
+
+
+def _from_base64(piece: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Texts of bytes in a run of base64, with start and end in the run for each character.
+
+    Other letters may stand right before the encoded part (``key-``), so the run is
+    read from each of its first four characters: one of them is in step with it.
+    """
+    body = piece.translate(_STANDARD)
+    for skip in range(4):
+        part = body[skip:len(body) - ((len(body) - skip) % 4 == 1)]
+        text = binascii.a2b_base64(part + "=" * (-len(part) % 4)).decode("latin-1")
+        packed = next(_unpacked(text), None)
+        if not (packed or READABLE.search(text)):
+            continue
+        starts, ends = _places(piece, text, skip)
+        last = piece[piece.rfind("\n") + 1:].translate(_STANDARD)
+        if len(last) < min(22, len(body)) and not packed:
+            # A word on the next line looks like the end of a wrapped run, but decodes to no text.
+            kept = len(text) - len(last) * 3 // 4
+            if not _LINE_TEXT.fullmatch(text, kept):
+                text, starts, ends = text[:kept], starts[:kept], ends[:kept]
+        yield text, starts, ends
 
 
-def _replaced(text: str, origin: np.ndarray, pattern: re.Pattern, decode) -> tuple[str, np.ndarray] | None:
-    """``text`` with every match decoded in place, or None if nothing could be.
+def _places(piece: str, text: str, skip: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end in a base64 run for each byte of ``text``, decoded after ``skip`` characters.
 
-    ``origin`` holds, for each character, start and end in the original text. A
-    decoded character stems from its whole match, unless the match holds equally
-    long codes for each character.
+    Bytes of readable text stem from all of that text's characters in their line.
+    """
+    lines = [m.span() for m in re.finditer(r"\S+", piece)]
+    sizes = [b - a for a, b in lines]
+    at = np.concatenate([np.arange(a, b) for a, b in lines])
+    line_start, line_end = (np.repeat(x, sizes) for x in zip(*lines))
+    number = np.arange(len(text))
+    first, last = skip + number * 4 // 3, skip + (number * 8 + 7) // 6
+    starts, ends = at[first], at[last] + 1
+    ends[-1] = len(piece)
+    for m in STRETCH.finditer(text):
+        a, b = m.span()
+        starts[a:b] = np.maximum(line_start[first[a:b]], starts[a])
+        ends[a:b] = np.minimum(line_end[last[a:b]], ends[b - 1])
+    return starts, ends
+
+
+def _replaced(text: str, origin: np.ndarray, pattern: re.Pattern, decode) -> tuple[str, np.ndarray]:
+    """``text`` with every match decoded in place.
+
+    ``origin`` holds, for each character, start and end in the original text. The
+    codes in a match are equally long, one for each decoded character.
     """
     parts, spans, done = [], [], 0
     for m in pattern.finditer(text):
         new = decode(m[0])
-        if new is None:
-            continue
         a, b = m.span()
         parts += [text[done:a], new]
-        spans.append(origin[:, done:a])
-        if new and (b - a) % len(new) == 0:
-            step = (b - a) // len(new)
-            spans.append(np.stack([origin[0, a:b:step], origin[1, a + step - 1:b:step]]))
-        else:
-            spans.append(np.repeat([[origin[0, a:b].min()], [origin[1, a:b].max()]], len(new), axis=1))
+        step = (b - a) // len(new)
+        spans += [origin[:, done:a], np.stack([origin[0, a:b:step], origin[1, a + step - 1:b:step]])]
         done = b
-    if not done:
-        return None
     return "".join([*parts, text[done:]]), np.concatenate([*spans, origin[:, done:]], axis=1)
 
 
@@ -122,17 +165,24 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
         if origin is not None:
             added.update((k, int(origin[0, a:b].min()), int(origin[1, a:b].max())) for k, a, b in plain_secrets(layer))
         has_percent, has_escape = "%" in layer and PERCENT.search(layer), "\\" in layer and ESCAPE.search(layer)
-        packed = [(m, x) for m in BASE64.finditer(layer) if (x := _from_base64(m[0])) is not None]
-        if not (has_percent or has_escape or packed):
+        has_wide = "\0" in layer and WIDE.search(layer)
+        inner = [(m.start(), *x) for m in BASE64.finditer(layer) for x in _from_base64(m[0])]
+        unpacked = list(_unpacked(layer))
+        if not (has_percent or has_escape or has_wide or inner or unpacked):
             continue
         if origin is None:
             origin = np.stack([np.arange(len(layer)), np.arange(1, len(layer) + 1)])
-        new = [_replaced(layer, origin, PERCENT, _from_percent)] if has_percent else []
-        new += [_replaced(layer, origin, ESCAPE, _from_escapes)] if has_escape else []
-        for m, x in packed:
-            ends = [[origin[0, m.start():m.end()].min()], [origin[1, m.start():m.end()].max()]]
-            new.append((x, np.repeat(ends, len(x), axis=1)))
-        for child in filter(None, new):
+        new = [(x, np.stack([origin[0, at + starts], origin[1, at + ends - 1]])) for at, x, starts, ends in inner]
+        new += [(x, np.repeat([[origin[0, a]], [origin[1, b - 1]]], len(x), axis=1)) for x, a, b in unpacked]
+        if has_percent:
+            new.append(_replaced(layer, origin, PERCENT, _from_percent))
+            if "+" in layer and PACKED.search(new[-1][0]):  # forms write the byte of a space as a plus sign
+                new.append(_replaced(layer.replace("+", " "), origin, PERCENT, _from_percent))
+        if has_escape:
+            new.append(_replaced(layer, origin, ANY_ESCAPE, _from_escapes))
+        if has_wide:
+            new.append(_replaced(layer, origin, WIDE, _from_wide))
+        for child in new:
             if child[0] and (key := (child[0], int(child[1][0, 0]), int(child[1][1, -1]))) not in seen:
                 seen.add(key)
                 layers.append(child)

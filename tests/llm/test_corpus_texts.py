@@ -68,6 +68,47 @@ def test_secrets_under_nested_layers():
     assert find("100%25 of %zz and \\u12 and " + "Q" * 40) == []
 
 
+def test_secrets_in_base64_after_other_letters():
+    hidden = base64.b64encode(PLAIN.encode()).decode()
+    for before in ("https://example.com/cb/", "session_", "key-", "id"):
+        text = f"see {before}{hidden} after"
+        assert redact(text) == f"see {before}[secret] after", before
+    assert redact(f"{hidden}/more of it").endswith(" of it")
+
+
+def test_secrets_in_wrapped_base64():
+    for size in range(35, 57):  # the secret begins on the first line and ends on the second
+        hidden = base64.encodebytes(b"." * size + PLAIN.encode()).decode().strip()
+        for lines in (hidden, hidden.replace("\n", "\r\n  ")):
+            assert redact(f"x {lines} after") == "x [secret] after", size
+    alone = base64.b64encode(b"token=abcdefghijklmno").decode()
+    for word in ("This", "with", "We", "Another"):
+        assert redact(f"{alone}\n{word} line") == f"[secret]\n{word} line"
+
+
+def test_secrets_in_repeatedly_compressed_data():
+    packed = gzip.compress(zlib.compress(gzip.compress(PLAIN.encode())))
+    hidden = base64.b64encode(packed).decode()
+    assert redact(f"a {hidden} b") == redact(f"a {hidden}\nb").replace("\n", " ") == "a [secret] b"
+
+
+def test_secrets_beside_unprintable_characters():
+    for raw in (f"a\u00a0b {PLAIN}".encode(), f"\0{PLAIN}\x07".encode(), b"\xff\xfe" + PLAIN.encode(),
+                PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be")):
+        assert [kind for kind, *_ in find(f"a {base64.b64encode(raw).decode()} b")] == ["assign"], raw
+        assert [kind for kind, *_ in find("a " + "".join(f"%{x:02X}" for x in raw))] == ["assign"], raw
+
+
+def test_secrets_in_compressed_bytes_under_percent_signs_and_escapes():
+    for i in range(40):
+        for pack in (gzip.compress, zlib.compress):
+            packed = pack(f"{i} {PLAIN} {i * 7919}".encode())
+            for hidden in (urllib.parse.quote(packed), urllib.parse.quote_plus(packed), repr(packed)[2:-1],
+                           "".join(f"\\x{x:02x}" for x in packed)):
+                spans = [(a, b) for _, a, b, _ in find(f"é {hidden} after")]
+                assert spans == [(2, 2 + len(hidden))], hidden
+
+
 def test_secret_columns_and_redaction(spark):
     texts = [None, "", "nothing here", f"a {PLAIN} b", f"a {PLAIN} b", "word " * 20_000 + PLAIN]
     docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, secrets string")
