@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from blotter.llm.texts import text_function
 
 #: Largest share of a text's characters inside n-grams that occur at least twice, by length in words.
-MAX_REPEATED_SHARE = {5: 0.25, 6: 0.24, 8: 0.22, 10: 0.20}
+MAX_REPEATED_SHARE = {2: 0.40, 3: 0.30, 5: 0.25, 6: 0.24, 8: 0.22, 10: 0.20}
+#: Any long text uses short n-grams again. Those under five words count only if they recur within so many words.
+NEAR = 50
 #: Largest share of a text's characters inside lines equal to an earlier line.
 MAX_LINE_SHARE = 0.25
 MIN_WORDS = 10
@@ -34,6 +36,7 @@ _ARROW = pa.struct([(n, {"long": pa.int64(), "double": pa.float64()}.get(t, pa.l
 def repeated_words(words: list[bytes], lengths: tuple[int, ...]) -> dict[int, np.ndarray]:
     """For each n-gram length, which words lie in an n-gram that occurs at least twice.
 
+    N-grams of less than five words must do so within ``NEAR`` words.
     The hash of a longer n-gram extends that of the shorter one by a word. Once
     no n-gram of a length repeats, no longer one can, and the masks stay empty.
     """
@@ -45,10 +48,12 @@ def repeated_words(words: list[bytes], lengths: tuple[int, ...]) -> dict[int, np
         rolled = rolled[:-1] * _BASE + codes[k - 1:]
         if k not in masks:
             continue
-        order = np.argsort(rolled)
+        order = np.argsort(rolled, kind="stable" if k < 5 else None)
         same = rolled[order[1:]] == rolled[order[:-1]]
         if not same.any():
             break
+        if k < 5:
+            same &= np.diff(order) <= NEAR
         starts = np.zeros(len(rolled), bool)
         starts[order[1:][same]] = True
         starts[order[:-1][same]] = True
@@ -78,7 +83,7 @@ def measure(text: str) -> tuple:
 
     masks = repeated_words(words, tuple(MAX_REPEATED_SHARE))
     shares = [0.0] * len(masks)
-    if masks[5].any():
+    if any(m.any() for m in masks.values()):
         sizes = np.fromiter((len(w.decode("utf-8", "replace")) for w in words), np.int64, len(words))
         shares = [float(sizes[m].sum() / word_chars) for m in masks.values()]
     return (len(words), word_chars, n_symbols, n_dup_lines, int(masks[5].sum()),

@@ -44,6 +44,18 @@ def test_repetition_figures_match_plain_counts(spark):
     assert len(texts) - 1 in {r.doc_id for r in left.collect()}
 
 
+def test_short_repeats_decide_only_close_to_each_other(spark):
+    words = [f"word{i}" for i in range(400)]
+    texts = [" ".join(w for w in words[:8] for _ in range(5)),  # each word five times
+             " ".join(f"buy now {w}" for w in words[:30]),
+             " ".join(f"of the {w}" if i % 60 == 0 else w for i, w in enumerate(words)),
+             " ".join(words[i + k] for i in range(0, 399, 3) for k in range(3)) + " "
+             + " ".join(f"{words[i]} {words[i + 1]} {words[i + 2]} x{i}" for i in range(0, 396, 3))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.base_failed, r.kept) for r in repetition_rules(docs).collect()}
+    assert found == {0: (False, False), 1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 # All credentials in these tests are made up.
 PLAIN = 'password = "abcdefghijkl"'
 
