@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.llm.texts import text_function
 
 #: Elements whose contents are never text.
-SILENT = ("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title", "textarea",
+SILENT = ("script", "style", "noscript", "template", "svg", "annotation-xml", "annotation", "iframe", "object", "title", "textarea",
           "select", "button")
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
@@ -30,7 +30,9 @@ _PART = re.compile(
     re.IGNORECASE | re.DOTALL)
 #: Elements within a line of text; all others start a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
-                   "nobr q s samp small span strike strong sub sup time tt u var wbr".split())
+                   "nobr q s samp small span strike strong sub sup time tt u var wbr "
+                   "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these kinds first.
 ENDED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -38,39 +40,74 @@ ENDED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "d
 #: Elements and names in class, id or role that mark boilerplate or content.
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 CONTENT_TAGS = frozenset(("article", "main"))
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo promotion recommended related reply replies search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split())
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+#: Names of lists whose items may be articles of their own, but not the page's.
+LIST_NAMES = frozenset("comment comments disqus recommended related replies reply sidebar widget".split())
+#: Names that hold for every block in the element.
+FIRM_NAMES = LIST_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies footer masthead nav "
+    "navbar navigation newsletter pagination popup promo promotion signup sponsor sponsored subscribe".split())
+#: Names that may also stand for a topic or a layout: enough text that looks like content overrules them.
+WEAK_NAMES = frozenset("banner header login menu modal notice search share sharing social toolbar".split())
+#: Words that say nothing about an element whose name they are part of.
+NEUTRAL_NAMES = frozenset("area bar block bottom box container form inner item items left link links list main page "
+                          "primary right secondary section site slot top wrap wrapper".split())
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
+#: How far names speak against the blocks in an element.
+NO_NAME, WEAK, FIRM, LIST = range(4)
 
 #: Cost of a label against the evidence of elements, and of telling neighbours and siblings apart.
 ELEMENT_COST, NEIGHBOUR_COST, SIBLING_COST = 8.0, 0.5, 0.5
 
 
 class Block(NamedTuple):
-    """A block's text, its number of characters in links, the element around its own, and what these speak for."""
+    """A block's text, its number of characters in links, the element around its own, and what these speak for.
+
+    ``weak`` is the number of the element whose weak name speaks against the block, or 0.
+    """
 
     text: str
     linked: int
     parent: int
     evidence: float
+    weak: int = 0
 
 
 class _Open(NamedTuple):
     tag: str
     number: int
     evidence: float
+    named: int = NO_NAME
+    weak: int = 0
+
 
+def _named(attrs: str) -> int:
+    """What the names of an element say. A name counts as a whole: ``has-sidebar`` is no sidebar, ``sidebar-left`` is one."""
+    most = NO_NAME
+    for _, value in _ATTRIBUTE.findall(attrs) if "=" in attrs else ():
+        for name in value.strip("\"'").lower().split():
+            parts = set(_NAME.findall(name)) - NEUTRAL_NAMES
+            if parts and parts <= FIRM_NAMES | WEAK_NAMES:
+                most = max(most, LIST if parts & LIST_NAMES else FIRM if parts & FIRM_NAMES else WEAK)
+    return most
 
-def _evidence(tag: str, attrs: str, outer: float) -> float:
-    """Positive for content; boilerplate inside content stays boilerplate, and the reverse."""
-    names = {n for _, value in _ATTRIBUTE.findall(attrs) for n in _NAME.findall(value.lower())} if "=" in attrs else ()
-    if outer < 0 or tag in BOILERPLATE_TAGS or (tag != "body" and not BOILERPLATE_NAMES.isdisjoint(names)):
-        return -ELEMENT_COST
-    return ELEMENT_COST if tag in CONTENT_TAGS else outer
+
+def _opened(tag: str, number: int, attrs: str, outer: _Open) -> _Open:
+    """An element with what it and those around it speak for.
+
+    Boilerplate elements hold for all inside. Names give way to an article or main
+    element, except those of lists, whose items may be articles, and firm ones
+    within content, such as a promotion's.
+    """
+    if outer.evidence < 0 or tag in BOILERPLATE_TAGS:
+        return _Open(tag, number, -ELEMENT_COST)
+    own = NO_NAME if tag == "body" else _named(attrs)
+    if tag == "main" or (tag == "article" and own < LIST and outer.named < (FIRM if outer.evidence > 0 else LIST)):
+        named = NO_NAME
+    else:
+        named = max(own, outer.named)
+    weak = (outer.weak or number) if named == WEAK else 0
+    return _Open(tag, number, ELEMENT_COST if tag in CONTENT_TAGS else outer.evidence, named, weak)
 
 
 def blocks(page: str) -> list[Block]:
@@ -85,7 +122,9 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             inside = linked + (sum(map(len, parts[link_start:])) if link_start is not None else 0)
-            out.append(Block(text, inside, stack[max(len(stack) - 2, 0)].number, stack[-1].evidence))
+            here = stack[-1]
+            evidence = -ELEMENT_COST if here.named > WEAK else 0.0 if here.weak else here.evidence
+            out.append(Block(text, inside, stack[max(len(stack) - 2, 0)].number, evidence, here.weak))
         parts.clear()
         linked, link_start = 0, None if link_start is None else 0
 
@@ -113,7 +152,7 @@ def blocks(page: str) -> list[Block]:
             if stack[-1].tag in ENDED_BY_NEXT.get(tag, ()):
                 stack.pop()
             number += 1
-            stack.append(_Open(tag, number, _evidence(tag, m["attrs"], stack[-1].evidence)))
+            stack.append(_opened(tag, number, m["attrs"], stack[-1]))
     parts.append(page[done:])
     close()
     return out
@@ -189,7 +228,9 @@ def main_text(page: str) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLING_COST))
         last[block.parent] = i
-    keep = minimum_cut([content_cost(b) for b in found], edges)
+    # A weak name speaks once for its whole element, so its blocks share the cost.
+    sharing = Counter(b.weak for b in found)
+    keep = minimum_cut([content_cost(b) - (ELEMENT_COST / sharing[b.weak] if b.weak else 0) for b in found], edges)
     return "\n".join(b.text for b, k in zip(found, keep) if k)
 
 

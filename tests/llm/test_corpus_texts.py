@@ -163,6 +163,24 @@ def test_main_text_without_article_element():
     assert main_text(page) == f"{body}\nShort\n{body}"
 
 
+def test_names_of_wrappers_do_not_discard_an_article():
+    body = "This is a long paragraph that ends with a full stop, as articles do. " * 3
+    kept = "\n".join([body.strip()] * 5)
+    text = f"<p>{body}</p>" * 5
+    for page in (f'<div class="site-content has-sidebar"><article>{text}</article></div>',
+                 f'<article class="post category-social comments-open">{text}</article>',
+                 f'<div class="social"><main>{text}</main></div>', f'<div class="post share">{text}</div>'):
+        assert main_text(page + '<div class="share"><p>Share this with your friends.</p></div>') == kept, page
+    for name in ("sidebar-left", "comment-list", "ad slot-1", "related"):
+        assert main_text(f'<main>{text}<div class="{name}"><article><p>{body}</p></article></div></main>') == kept, name
+    assert main_text(f"<aside><article>{text}</article></aside>") == ""
+
+
+def test_formulas_are_text():
+    page = "<article><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert main_text(page) == "Here x=2 holds."
+
+
 def test_main_text_column(spark):
     long = "<article>" + "<p>Some text.</p>" * 5000
     pages = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, PAGE, None), (3, PAGE, None), (4, long, ""),
