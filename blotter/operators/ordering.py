@@ -18,6 +18,7 @@ chunk of one group.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 # Arrival order of topic records: append time, then partition, then offset.
 ARRIVAL = ["ingest_time", "topic_partition", "topic_offset"]
 
-# Rows per chunk aimed at, and sampled keys per chunk that place the cuts.
+# Rows per chunk aimed at, and the most chunks that an input is cut into.
 CHUNK_ROWS = 1_000_000
-SAMPLES_PER_CHUNK = 100
+MAX_CHUNKS = 4096
+# Size of a quantile sketch: places a cut to within about a chunk of its rank.
+SKETCH_SIZE = 32_768
 
 
 def chunk_for(df: DataFrame, target_rows: int = CHUNK_ROWS, order: Sequence[str] = tuple(ARRIVAL)) -> Column:
@@ -36,26 +39,59 @@ def chunk_for(df: DataFrame, target_rows: int = CHUNK_ROWS, order: Sequence[str]
 
     The cuts are made by number of rows on the whole order, so a burst of
     records, or many at one instant, spreads over as many chunks as it needs.
-    They come from a sample by hash, about ``SAMPLES_PER_CHUNK`` keys for each
-    chunk, much as Spark samples keys to partition by range; unlike there, the
-    cuts are values in the plan, so every use of the column agrees. ``order``
-    is a timestamp followed by whole numbers.
+    They come from mergeable quantile sketches of a fixed size, so what reaches
+    the driver is at most ``MAX_CHUNKS`` keys however large the input is; beyond
+    that many chunks, the chunks grow.  The cuts are values in the plan, so every
+    use of the column agrees.  ``order`` holds timestamps and whole numbers.
     """
-    chunks = df.count() // target_rows
-    key = F.struct(F.unix_micros(order[0]).alias(order[0]), *[F.col(c).cast("long").alias(c) for c in order[1:]])
-    cuts: list[dict] = []
-    if chunks > 1:
-        every = max(target_rows // SAMPLES_PER_CHUNK, 1)
-        sample = df.where(F.pmod(F.xxhash64(*order), F.lit(every)) == 0).select(key.alias("k")).sort("k")
-        keys = [row.k.asDict() for row in sample.toLocalIterator()]
-        cuts = [keys[len(keys) * i // chunks] for i in range(1, chunks)] if keys else []
-    return _cuts_passed(key, cuts, order)
-
-
-def _cuts_passed(key: Column, cuts: list[dict], order: Sequence[str]) -> Column:
+    types = dict(df.dtypes)
+    key = [(F.unix_micros(c) if types[c] == "timestamp" else F.col(c).cast("long")).alias(f"_k{i}")
+           for i, c in enumerate(order)]
+    return _cuts_passed(F.struct(*key), _cuts(df.select(*key), target_rows))
+
+
+def _cuts(keys: DataFrame, target_rows: int) -> list[tuple]:
+    """Ascending keys that cut the rows of ``keys``, ordered by all its columns, into even chunks.
+
+    The first column is cut alone.  A value on which several cuts fall holds
+    more rows than a chunk: only its rows are cut again, by the next column.
+    """
+    steps = F.lit(json.dumps([i / MAX_CHUNKS for i in range(1, MAX_CHUNKS)]))
+    cuts, crowded, size = [], [()], target_rows
+    for depth, name in enumerate(keys.columns):
+        fixed = keys.columns[:depth]
+        rows = keys
+        if fixed:
+            values = keys.sparkSession.createDataFrame(crowded, ",".join(f"{c} long" for c in fixed))
+            rows = keys.join(F.broadcast(values), fixed, "left_semi")
+        chunks = F.least(F.floor(F.col("n") / size), F.lit(MAX_CHUNKS)).cast("int")
+        even = F.transform(F.sequence(F.lit(1), F.col("chunks") - 1), lambda i: F.element_at(
+            "quantiles", F.floor(i * MAX_CHUNKS / F.col("chunks")).cast("int")))
+        found = (rows.groupBy(*fixed)
+                 .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(name, SKETCH_SIZE).alias("sketch"))
+                 .withColumn("chunks", chunks)
+                 .where("chunks > 1")
+                 .withColumn("quantiles", F.kll_sketch_get_quantile_bigint(
+                     "sketch", F.from_json(steps, "array<double>")))
+                 .select(F.array(*fixed).cast("array<long>").alias("fixed"), "n", even.alias("at"))).collect()
+        if not depth and found:
+            size = max(target_rows, found[0].n // MAX_CHUNKS)
+        cuts += {(*row.fixed, v) for row in found for v in row.at}
+        crowded = [(*row.fixed, v) for row in found for v, times in Counter(row.at).items() if times > 1]
+        if not crowded:
+            break
+    lowest = (-(1 << 63),) * len(keys.columns)
+    return sorted({(*cut, *lowest[len(cut):]) for cut in cuts})
+
+
+def _cuts_passed(key: Column, cuts: list[tuple]) -> Column:
     """How many of the ascending ``cuts`` lie at or before ``key``, by binary search."""
-    known = F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{','.join(f'{c}:bigint' for c in order)}>>")
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(len(cuts).bit_length(), 1)))])
+    if not cuts:
+        return F.lit(0).cast("long")
+    names = [f"_k{i}" for i in range(len(cuts[0]))]
+    known = F.from_json(F.lit(json.dumps([dict(zip(names, cut)) for cut in cuts])),
+                        f"array<struct<{','.join(f'{n}:bigint' for n in names)}>>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         F.get(known, at + step - 1) <= key, at + step).otherwise(at)).cast("long")
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import ordering
 from blotter.operators.ordering import chunk_for, max_before, running_sums
 
 
@@ -60,7 +61,8 @@ def _at_times(spark, seconds):
 @pytest.mark.parametrize("seconds", [
     [i % 3600 for i in range(20_000)] + [86_400 * i for i in range(500)],
     [0] * 20_000,
-], ids=["burst and thin tail", "one instant"])
+    [i if i % 3 else 7 for i in range(20_000)],
+], ids=["burst and thin tail", "one instant", "a third at one instant"])
 def test_chunks_hold_about_equally_many_rows(spark, seconds):
     df = _at_times(spark, seconds)
     order = ["ingest_time", "topic_partition", "topic_offset"]
@@ -75,3 +77,10 @@ def test_chunks_hold_about_equally_many_rows(spark, seconds):
 def test_chunks_of_an_empty_table(spark):
     df = _at_times(spark, [0]).limit(0)
     assert df.select(chunk_for(df)).count() == 0
+
+
+def test_no_more_cuts_than_the_limit_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_CHUNKS", 10)
+    df = _at_times(spark, [i % 5000 for i in range(20_000)])
+    sizes = df.groupBy(chunk_for(df, 100).alias("chunk")).count().toPandas()["count"]
+    assert len(sizes) == 10 and sizes.max() < 4000
