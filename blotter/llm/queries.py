@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import quality, toxicity
+from blotter.llm.exact_copies import exact_copies, index_texts
 from blotter.llm.main_text import extract_main_text
 from blotter.llm.mixing import mix_counts
 from blotter.llm.packing import pack
+from blotter.llm.periodic_runs import collapse_runs, find_runs
 from blotter.llm.repetition import repetition_rules
+from blotter.llm.resampling import resampling_scores
 from blotter.llm.samples import held_out
 from blotter.llm.secrets import KINDS, find_secrets
 from blotter.llm.simhash import near_duplicates
@@ -84,3 +87,29 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, KINDS),
         F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each one's text, with the older half of ``documents`` as the indexed corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    older = docs.filter(F.col("doc_id") <= F.lit(docs.agg(F.avg("doc_id")).first()[0]))
+    return exact_copies(docs, index_texts(older)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document for a draw that resembles ``benchmark``, and the rank of those drawn."""
+    return resampling_scores(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (columns ``doc_id, text``): its number of periodic runs and the one with most repetitions, with
+    checksums of all runs and of the text without their repeats."""
+    more = F.aggregate("runs", F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return find_runs(docs).withColumn("top", more).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(collapse_runs(), 256).alias("collapsed_sha256"))
