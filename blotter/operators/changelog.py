@@ -61,17 +61,31 @@ def running_alerts(incidents: DataFrame, time_col: str = "event_time", duration:
                    threshold: float = THRESHOLD, chunk: Column | None = None) -> DataFrame:
     """One alert for each record after which its district window passes the
     rule.  Nothing is retracted when a window later falls back."""
-    running = running_window_counts(incidents, time_col, duration, chunk)
-    return (running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold))
-            .select(
-                "topic_partition", "topic_offset",
-                utc_text("window_start").alias("start"),
-                utc_text("window_end").alias("end"),
-                F.col("District").alias("district"),
-                F.col("_fbi").alias("fbiCrimes"),
-                F.col("_total").alias("totalCrimes"),
-                percentage("_fbi", "_total").alias("percentage"),
-            ))
+    return alerts_of(running_window_counts(incidents, time_col, duration, chunk), threshold)
+
+
+def _alert_columns() -> list[Column]:
+    return [utc_text("window_start").alias("start"), utc_text("window_end").alias("end"),
+            F.col("District").alias("district"), F.col("_fbi").alias("fbiCrimes"),
+            F.col("_total").alias("totalCrimes"), percentage("_fbi", "_total").alias("percentage")]
+
+
+def alerts_of(running: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One alert for each of the running window counts that passes the rule."""
+    return running.where(alert_rule(F.col("_fbi"), F.col("_total"), threshold)).select(
+        "topic_partition", "topic_offset", *_alert_columns())
+
+
+def alert_changes(running: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The records after which a window starts or stops alerting, with the ``action`` ``raised`` or ``cleared``.
+
+    The counts before a record are those after it less the record itself
+    (``is_index`` says how), so every row of ``running`` tells both states.
+    """
+    after = alert_rule(F.col("_fbi"), F.col("_total"), threshold)
+    before = alert_rule(F.col("_fbi") - F.col("is_index").cast("int"), F.col("_total") - 1, threshold)
+    return running.where(after != before).select(
+        "topic_partition", "topic_offset", F.when(after, "raised").otherwise("cleared").alias("action"), *_alert_columns())
 
 
 def stale_alerts(running: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -179,8 +179,8 @@ def record_updates_app(spark: SparkSession, folder: str, source: str | None = No
     if due, on the alerts topic (seven-day ingestion-time windows, 40 percent)."""
     out = output or run_dir(spark, "record-updates")
     run_app(spark, folder, source or folder, out, glob, emit="record", time_basis="ingest")
-    stats = spark.read.schema(PR.RUNNING_STATS_SCHEMA).parquet(f"{out}/stats-out/updates")
-    alerts = spark.read.schema(PR.RUNNING_ALERTS_SCHEMA).parquet(f"{out}/alerts-out/updates")
+    stats = PR.read_updates(spark, f"{out}/stats-out/updates", PR.RUNNING_STATS_SCHEMA)
+    alerts = PR.read_updates(spark, f"{out}/alerts-out/updates", PR.RUNNING_ALERTS_SCHEMA)
     return M.stats_changelog_messages(stats).withColumn("output", F.lit("stats")).unionByName(
         M.alert_changelog_messages(alerts).withColumn("output", F.lit("alerts"))).select(
         "output", F.col("topic_partition").cast("long").alias("topic_partition"), "topic_offset",
@@ -238,7 +238,7 @@ def stream_running_stats(spark: SparkSession, folder: str, source: str | None =
     records = _records(spark, folder, source, glob, max_files)
     updates = PR.running_stats_stream(records, lookup(spark, folder))
     _finish(PR.start_per_record(updates, f"{out}/updates", f"{out}/checkpoint", available_now=True))
-    return spark.read.schema(PR.RUNNING_STATS_SCHEMA).parquet(f"{out}/updates")
+    return PR.read_updates(spark, f"{out}/updates", PR.RUNNING_STATS_SCHEMA)
 
 
 def stream_running_alerts(spark: SparkSession, folder: str, source: str | None = None,
@@ -249,7 +249,20 @@ def stream_running_alerts(spark: SparkSession, folder: str, source: str | None =
     records = _records(spark, folder, source, glob, max_files)
     updates = PR.running_alerts_stream(records, lookup(spark, folder))
     _finish(PR.start_per_record(updates, f"{out}/alerts", f"{out}/checkpoint", available_now=True))
-    return spark.read.schema(PR.RUNNING_ALERTS_SCHEMA).parquet(f"{out}/alerts")
+    return PR.read_updates(spark, f"{out}/alerts", PR.RUNNING_ALERTS_SCHEMA)
+
+
+def alert_state_service(spark: SparkSession, folder: str, source: str | None = None,
+                        glob: str = REPORTS, max_files: int | None = None,
+                        output: str | None = None) -> DataFrame:
+    """The alert service with an all-clear: one row for each record after which a
+    district window starts or stops alerting."""
+    out = output or run_dir(spark, "alert-states")
+    records = _records(spark, folder, source, glob, max_files)
+    updates = PR.running_alerts_stream(records, lookup(spark, folder), changes_only=True)
+    _finish(PR.start_per_record(updates, f"{out}/changes", f"{out}/checkpoint", available_now=True))
+    changes = PR.read_updates(spark, f"{out}/changes", PR.ALERT_CHANGES_SCHEMA)
+    return changes.withColumn("topic_partition", F.col("topic_partition").cast("long"))
 
 
 def stream_latest_stats(spark: SparkSession, folder: str, source: str | None = None,

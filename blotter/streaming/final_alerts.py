@@ -7,9 +7,7 @@ moves only between micro-batches, so it cannot apply that rule record by
 record; this job applies it exactly in ``foreachBatch``:
 
 * the state is the largest time seen so far (epoch microseconds) and the
-  counters of open windows.  It alternates between two folders: a batch reads
-  the one and replaces the other, so a replayed batch starts again from the
-  previous batch's state, and older states don't pile up;
+  counters of open windows;
 * within a batch, each record's "largest earlier event time" comes from the
   chunked prefix maximum of :func:`blotter.operators.ordering.max_before`,
   combined with the state's value;
@@ -21,8 +19,6 @@ record; this job applies it exactly in ``foreachBatch``:
 
 from __future__ import annotations
 
-from math import inf
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,34 +29,13 @@ from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators.ordering import chunk_for, max_before
 from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
-from blotter.streaming.sinks import BATCH, read_batches, write_batch
+from blotter.streaming.sinks import BATCH, read_batches, read_state, save_state, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
 _COUNTERS = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes", "dropped"]
 _DAY = 86_400_000_000
 
 
-def _latest_state(spark: SparkSession, output: str, before: float = inf):
-    """Folder number and mark of the latest state of a batch ``before`` the given one, or None."""
-    found = []
-    for slot in (0, 1):
-        marks = read_batches(spark, f"{output}/state/{slot}/horizon")
-        mark = marks.first() if marks is not None else None
-        if mark and mark[BATCH] < before:
-            found.append((mark[BATCH], slot, mark["horizon"]))
-    return max(found)[1:] if found else None
-
-
-def _previous_state(spark: SparkSession, output: str, batch_id: int) -> tuple:
-    """Largest time seen and open windows before a batch (None if there are
-    none), and the slot that the batch's own state replaces."""
-    last = _latest_state(spark, output, batch_id)
-    if last is None:
-        return None, None, 0
-    slot, horizon = last
-    return horizon, spark.read.parquet(f"{output}/state/{slot}/windows"), 1 - slot
-
-
 def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
                        days: int = 7, threshold: float = A.THRESHOLD, available_now: bool = False,
                        processing_time: str | None = None,
@@ -82,7 +57,8 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist()
-        horizon, open_windows, slot = _previous_state(spark, output, batch_id)
+        last = read_state(spark, f"{output}/state", batch_id)
+        horizon = last[1]["horizon"] if last else None
         batch_max = rows.agg(F.max("_t")).first()[0]
         seen = max_before(rows, "_t", "_seen", chunk=chunk_for(rows))
         if horizon is not None:
@@ -94,7 +70,8 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
             *[F.count_if(~F.col("_late") & F.col(flag)).alias(name) for flag, name in
               [("Arrest", "Arrests"), ("Domestic", "DomesticCrimes"), ("is_index", "FBICrimes")]],
             F.count_if("_late").alias("dropped"))
-        if open_windows is not None:
+        if last:
+            open_windows = spark.read.parquet(f"{last[0]}/windows")
             counts = counts.unionByName(open_windows.select(*_KEYS, *_COUNTERS)).groupBy(*_KEYS).agg(
                 *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])
         candidates = [t for t in (horizon, batch_max) if t is not None]
@@ -109,11 +86,8 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         messages = M.alert_messages(A.share_alerts(closed, threshold))
         write_batch(messages, f"{output}/messages", batch_id)
         publish_messages(messages, kafka)
-        # The mark goes last: a state without its own mark is never read.
-        state = f"{output}/state/{slot}"
-        still_open.write.mode("overwrite").parquet(f"{state}/windows")
-        spark.createDataFrame([(batch_id, new_horizon)], f"{BATCH} long, horizon long").write.mode(
-            "overwrite").parquet(f"{state}/horizon")
+        save_state(f"{output}/state", last, {"windows": still_open},
+                   spark.createDataFrame([(batch_id, new_horizon)], f"{BATCH} long, horizon long"))
         counts.unpersist()
         rows.unpersist()
 
@@ -137,10 +111,10 @@ def window_accounts(spark: SparkSession, output: str, threshold: float = A.THRES
     Records dropped after a window closed are rows of their own in the table of
     closed windows, so its rows are added up.
     """
-    last = _latest_state(spark, output)
+    last = read_state(spark, f"{output}/state")
     if last is None:
         return None
-    is_open = spark.read.parquet(f"{output}/state/{last[0]}/windows").withColumn("kept", F.lit(True))
+    is_open = spark.read.parquet(f"{last[0]}/windows").withColumn("kept", F.lit(True))
     closed = read_batches(spark, f"{output}/closed").drop(BATCH).withColumn("kept", F.lit(False))
     windows = closed.unionByName(is_open).groupBy(*_KEYS, "kept").agg(
         *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])

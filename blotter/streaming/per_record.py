@@ -1,38 +1,39 @@
-"""Per-record emission on a stream: one output row for every input record.
-
-Micro-batches coalesce updates, so per-record changelogs need a stateful
-operator.  ``applyInPandasWithState`` keeps the counters in Spark's state
-store and, for every micro-batch, sorts the new records in arrival order and
-emits the running counters after each of them, so the result does not depend
-on where batch boundaries fall.
-
-Groups are many and mostly small, so they are not state keys themselves:
-each group hashes to one of ``buckets`` state keys, whose state maps the
-bucket's groups to their counters.  One Python call then serves a whole
-bucket with vectorised cumulative sums, instead of one call per group.  A
-group's records of one micro-batch meet in one call, so the source's rate
-limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds that call
-even for a hot group.
+"""Per-record emission on a stream: one output row for every input record, with
+its group's counters up to and including that record in arrival order.
+
+Micro-batches are cut where files or offset limits happen to end, so they
+need not follow arrival order.  The job therefore keeps two things apart:
+
+* **Landing.**  Every micro-batch appends its records to a folder of their own.
+* **Releasing.**  Records leave in arrival order, once every partition has
+  delivered something newer.  A run until caught up releases once, at its end,
+  when all files are in; a continuous one after every micro-batch.  A partition
+  that has fallen silent holds the others up for ``max_wait`` at most.
+
+A release counts with :func:`blotter.operators.ordering.running_sums`, which
+spreads a hot group over many tasks, and adds each group's totals so far from
+a table with one row for each group.  Totals and held records are saved
+after every release, so a restart continues them.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.operators.alerts import THRESHOLD
-from blotter.operators.ordering import ARRIVAL
+from blotter.operators.changelog import alert_changes, alerts_of
+from blotter.operators.ordering import ARRIVAL, chunk_for, join_on_keys, running_sums
 from blotter.operators.stats import MONTHLY_KEYS
 from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
+from blotter.streaming.sinks import BATCH, batch_path, read_batches, read_state, save_state, write_batch
 
-BUCKETS = 1024
+MAX_WAIT = dt.timedelta(hours=1)
 
 RUNNING_STATS_SCHEMA = (
     "topic_partition int, topic_offset long, Month string, District string, "
@@ -42,141 +43,152 @@ RUNNING_ALERTS_SCHEMA = (
     "topic_partition int, topic_offset long, start string, end string, district string, "
     "fbiCrimes long, totalCrimes long, percentage double"
 )
-_STATE_SCHEMA = "counters string"
+ALERT_CHANGES_SCHEMA = RUNNING_ALERTS_SCHEMA.replace("start", "action string, start", 1)
+_MARK = f"{BATCH} long, landed long, newest map<int,long>"
 
 
-def _state_key(values: tuple) -> str:
-    return json.dumps([None if pd.isna(v) else str(v) for v in values])
+@dataclass(frozen=True)
+class RecordUpdates:
+    """What a per-record job counts: a stream of records, the ``keys`` of their
+    groups, the ``flags`` summed up under other names, and the rows to emit.
 
+    With ``expire_after``, the totals of windows that ended so long before the
+    newest ``window_end`` released are forgotten, and later records for them dropped.
+    """
 
-def _running_counts(keys: Sequence[str], flags: Sequence[str],
-                    emit: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame | None],
-                    expiry_key: int | None = None):
-    """A state function adding running counts: the row count and the sums of
-    ``flags`` per group over all records so far, in arrival order.
+    records: DataFrame
+    keys: Sequence[str]
+    flags: dict[str, str]
+    total: str
+    emit: Callable[[DataFrame], DataFrame] = lambda running: running
+    expire_after: str | None = None
 
-    With ``expiry_key`` (the position of a window-end key), groups whose
-    window ended before the watermark are removed from the state, and late
-    rows for such windows are dropped.
-    """
-    keys, flags = list(keys), list(flags)
-
-    def update(bucket: tuple, chunks: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        if rows.empty:
-            return
-        if expiry_key is not None:
-            # A forgotten window must not start again from zero.
-            watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-            rows = rows[rows[keys[expiry_key]] >= watermark]
-        rows = rows.sort_values(ARRIVAL, kind="mergesort", ignore_index=True)
-        store = json.loads(state.get[0]) if state.exists else {}
-        marks = rows[flags].astype("int64").to_numpy()
-        total = np.zeros(len(rows), dtype="int64")
-        sums = np.zeros((len(rows), len(flags)), dtype="int64")
-        for group, idx in rows.groupby(keys, dropna=False, sort=False).indices.items():
-            key = _state_key(group if isinstance(group, tuple) else (group,))
-            base = store.get(key, [0] * (len(flags) + 1))
-            total[idx] = base[0] + np.arange(1, len(idx) + 1)
-            sums[idx] = np.asarray(base[1:], dtype="int64") + np.cumsum(marks[idx], axis=0)
-            store[key] = [int(total[idx[-1]]), *[int(x) for x in sums[idx[-1]]]]
-        if expiry_key is not None:
-            store = {k: v for k, v in store.items()
-                     if pd.Timestamp(json.loads(k)[expiry_key]) >= watermark}
-        state.update((json.dumps(store),))
-        out = emit(rows, total, sums)
-        if out is not None and len(out):
-            yield out
-
-    return update
-
-
-def _stats_rows(rows: pd.DataFrame, total: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({
-        "topic_partition": rows["topic_partition"].astype("int32"),
-        "topic_offset": rows["topic_offset"].astype("int64"),
-        "Month": rows["Month"], "District": rows["District"],
-        "PrimaryDescription": rows["PrimaryDescription"],
-        "TotalCrimes": total, "Arrests": sums[:, 0], "DomesticCrimes": sums[:, 1],
-        "FBICrimes": sums[:, 2],
-    })
-
-
-def running_stats_stream(records: DataFrame, codes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    def values(self) -> dict[str, Column]:
+        return {self.total: F.lit(1)} | {name: F.col(flag).cast("int") for flag, name in self.flags.items()}
+
+
+def running_stats_stream(records: DataFrame, codes: DataFrame) -> RecordUpdates:
     """Per-record statistics updates: for every accepted record, its
     (Month, PrimaryDescription, District) group's counters after that record
     in arrival order."""
-    incidents = (enriched_stream(records, codes)
-                 .select(*MONTHLY_KEYS, *ARRIVAL, "Arrest", "Domestic", "is_index")
-                 .withColumn("_bucket", F.pmod(F.hash(*MONTHLY_KEYS), F.lit(buckets))))
-    update = _running_counts(MONTHLY_KEYS, ["Arrest", "Domestic", "is_index"], _stats_rows)
-    return incidents.groupBy("_bucket").applyInPandasWithState(
-        update, RUNNING_STATS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _utc_text(values: pd.Series) -> pd.Series:
-    return pd.to_datetime(values).dt.strftime("%Y-%m-%dT%H:%M:%SZ")
-
-
-def _alert_rows(threshold: float):
-    def emit(rows: pd.DataFrame, total: np.ndarray, sums: np.ndarray) -> pd.DataFrame | None:
-        index = sums[:, 0]
-        share = (index.astype("float64") / total) * 100.0
-        hit = (total > 0) & (share > threshold)
-        if not hit.any():
-            return None
-        picked = rows[hit]
-        return pd.DataFrame({
-            "topic_partition": picked["topic_partition"].astype("int32"),
-            "topic_offset": picked["topic_offset"].astype("int64"),
-            "start": _utc_text(picked["window_start"]), "end": _utc_text(picked["window_end"]),
-            "district": picked["District"],
-            "fbiCrimes": index[hit], "totalCrimes": total[hit], "percentage": share[hit],
-        })
-    return emit
+    flags = {"Arrest": "Arrests", "Domestic": "DomesticCrimes", "is_index": "FBICrimes"}
+    incidents = enriched_stream(records, codes).select(*MONTHLY_KEYS, *ARRIVAL, *flags)
+    columns = ["topic_partition", "topic_offset", "Month", "District", "PrimaryDescription", "TotalCrimes", *flags.values()]
+    return RecordUpdates(incidents, MONTHLY_KEYS, flags, "TotalCrimes", lambda running: running.select(columns))
 
 
 def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
                           threshold: float = THRESHOLD, time_basis: str = "event",
-                          buckets: int = BUCKETS, expire_after: str | None = None) -> DataFrame:
+                          expire_after: str | None = None, changes_only: bool = False) -> RecordUpdates:
     """Per-record alerts: one alert for each record after which its district
-    window passes the share rule.
+    window passes the share rule; with ``changes_only``, one row for each record
+    after which a window starts or stops to pass it.
 
     By default late records are counted, so a window's counters are kept for
     as long as the query runs.  ``expire_after`` (such as ``"30 days"``)
-    trades that for bounded state: with a watermark that far behind the
-    latest time seen, the counters of windows that ended before it are removed
-    and later records for those windows are dropped.
+    trades that for bounded state.
     """
     time_col = {"event": "event_time", "ingest": "ingest_time"}[time_basis]
     w = F.window(time_col, f"{days} days")
-    keys = ["District", "window_start", "window_end"]
-    enriched = enriched_stream(records, codes)
-    if expire_after is not None:
-        enriched = enriched.withWatermark(time_col, expire_after)
-    incidents = (enriched.where(F.col(time_col).isNotNull())
-                 .select("District", w.start.alias("window_start"), w.end.alias("window_end"),
-                         *dict.fromkeys([*ARRIVAL, time_col]), "is_index")
-                 .withColumn("_bucket", F.pmod(F.hash("District", "window_start"), F.lit(buckets))))
-    update = _running_counts(keys, ["is_index"], _alert_rows(float(threshold)),
-                             expiry_key=2 if expire_after is not None else None)
-    return incidents.groupBy("_bucket").applyInPandasWithState(
-        update, RUNNING_ALERTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_per_record(updates: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+    incidents = (enriched_stream(records, codes).where(F.col(time_col).isNotNull())
+                 .select("District", w.start.alias("window_start"), w.end.alias("window_end"), *ARRIVAL, "is_index"))
+    rows = alert_changes if changes_only else alerts_of
+    return RecordUpdates(incidents, ["District", "window_start", "window_end"], {"is_index": "_fbi"}, "_total",
+                         lambda running: rows(running, threshold), expire_after)
+
+
+class CatchUp:
+    """A streaming query that runs until caught up, and then releases the records it has landed."""
+
+    def __init__(self, query: StreamingQuery, release: Callable[[], None]):
+        self._query, self._release = query, release
+
+    def awaitTermination(self) -> None:
+        self._query.awaitTermination()
+        if self._query.exception() is None:
+            self._release()
+
+    def exception(self):
+        return self._query.exception()
+
+
+def start_per_record(updates: RecordUpdates, output: str, checkpoint: str, available_now: bool = False,
                      processing_time: str | None = None,
                      shape: Callable[[DataFrame], DataFrame] | None = None,
-                     kafka: tuple[str, str] | None = None) -> StreamingQuery:
-    """Append per-record updates to a table through the exactly-once file sink,
-    or publish them, as the keyed messages that ``shape`` makes of them, to
-    ``kafka`` = (bootstrap servers, topic)."""
-    if kafka:
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            publish_messages(shape(batch), kafka)
-
-        writer = updates.writeStream.outputMode("append").foreachBatch(publish)
-    else:
-        writer = updates.writeStream.format("parquet").option("path", output).outputMode("append")
-    return start_writer(writer, checkpoint, available_now, processing_time)
+                     kafka: tuple[str, str] | None = None,
+                     max_wait: dt.timedelta = MAX_WAIT) -> StreamingQuery | CatchUp:
+    """Write per-record updates to a folder for each release below ``output``, and
+    publish them, as the keyed messages that ``shape`` makes of them, to ``kafka`` =
+    (bootstrap servers, topic), if given."""
+    spark, state = updates.records.sparkSession, f"{checkpoint}-arrivals"
+
+    def publish(rows: DataFrame, number: int) -> None:
+        write_batch(rows, output, number)
+        if kafka:
+            publish_messages(shape(spark.read.parquet(batch_path(output, number))), kafka)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{state}/landed", batch_id)
+        if not available_now:
+            release(updates, state, publish, batch_id, max_wait)
+
+    def release_all() -> None:
+        landed = read_batches(spark, f"{state}/landed")
+        last = landed.agg(F.max(BATCH)).first()[0] if landed is not None else None
+        if last is not None:
+            release(updates, state, publish, last, None)
+
+    query = start_writer(updates.records.writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
+    return CatchUp(query, release_all) if available_now else query
+
+
+def read_updates(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """All updates that a per-record job has emitted."""
+    rows = read_batches(spark, output)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH)
+
+
+def release(updates: RecordUpdates, state: str, publish: Callable[[DataFrame, int], None], batch_id: int,
+            max_wait: dt.timedelta | None) -> None:
+    """Emit the records landed up to ``batch_id`` that no older one can precede any more; all with ``max_wait`` None.
+
+    ``publish`` takes the rows and the release's number. A release that was
+    interrupted is done again under its number.
+    """
+    spark = updates.records.sparkSession
+    last = read_state(spark, f"{state}/saved")
+    number, landed, newest = last[1] if last else (-1, -1, {})
+    new = [batch_path(f"{state}/landed", i) for i in range(landed + 1, batch_id + 1)]
+    parts = [spark.read.parquet(*new)] if new else []
+    if last:
+        parts.append(spark.read.parquet(f"{last[0]}/held"))
+    if not new and (max_wait is not None or parts[0].isEmpty()):
+        return
+    waiting = parts[0].unionByName(parts[-1]) if len(parts) > 1 else parts[0]
+
+    held = waiting.limit(0)
+    ready = waiting
+    if max_wait is not None:
+        latest = waiting.groupBy("topic_partition").agg(F.max(F.unix_micros("ingest_time"))).collect()
+        newest = newest | {partition: max(t, newest.get(partition, t)) for partition, t in latest}
+        if newest:
+            passed = max(min(newest.values()), max(newest.values()) - max_wait // dt.timedelta(microseconds=1))
+            is_ready = F.unix_micros("ingest_time") < passed
+            ready, held = waiting.where(is_ready), waiting.where(~is_ready)
+
+    keys, values = list(updates.keys), updates.values()
+    counts = ready.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(n) for n, v in values.items()])
+    totals = spark.read.parquet(f"{last[0]}/totals") if last else counts.limit(0)
+    if updates.expire_after:
+        end = totals.agg(F.max("window_end")).first()[0]
+        expired = F.col("window_end") < F.lit(end) - F.expr(f"INTERVAL {updates.expire_after}")
+        if end is not None:
+            ready, counts, totals = (df.where(~expired) for df in (ready, counts, totals))
+    running = running_sums(ready, keys, values, chunk=chunk_for(ready))
+    earlier = totals.select(*keys, *[F.col(n).alias(f"_before_{n}") for n in values])
+    running = join_on_keys(running, earlier, keys, "left").withColumns(
+        {n: F.col(n) + F.coalesce(f"_before_{n}", F.lit(0)) for n in values})
+    publish(updates.emit(running), number + 1)
+    totals = totals.unionByName(counts).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in values])
+    save_state(f"{state}/saved", last, {"totals": totals, "held": held},
+               spark.createDataFrame([(number + 1, batch_id, newest)], _MARK))

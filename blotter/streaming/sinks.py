@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,6 +38,30 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_state(spark: SparkSession, path: str, before: float = inf) -> tuple[str, Row] | None:
+    """Folder and mark of the latest state that a job saved for a batch ``before`` the given one, or None."""
+    found = []
+    for slot in (0, 1):
+        marks = read_batches(spark, f"{path}/{slot}/mark")
+        mark = marks.first() if marks is not None else None
+        if mark and mark[BATCH] < before:
+            found.append((mark[BATCH], f"{path}/{slot}", mark))
+    return max(found)[1:] if found else None
+
+
+def save_state(path: str, last: tuple[str, Row] | None, tables: dict[str, DataFrame], mark: DataFrame) -> None:
+    """Save a job's state after the ``last`` one, which its tables may be made from.
+
+    States alternate between two folders, so older ones don't pile up and a
+    replayed batch starts again from the one before it. The mark, one row with
+    the batch's number, goes last: a state without its own mark is never read.
+    """
+    folder = f"{path}/{1 if last and last[0].endswith('/0') else 0}"
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+    mark.write.mode("overwrite").parquet(f"{folder}/mark")
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:
     """The row with the highest ``order`` per key."""
     value_cols = [c for c in rows.columns if c not in keys]

@@ -84,6 +84,57 @@ def test_per_record_streams_equal_batch(spark, tables, scratch, slices):
     assert sorted_rows(got) == sorted_rows(C.running_alerts(inc))
 
 
+def _unsorted(spark, rows, folder):
+    """Files that each hold records of all times, some of them delivered twice."""
+    for k in range(3):
+        spark.createDataFrame(rows[k::3] + rows[:2], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_per_record_rows_do_not_depend_on_batches_of_unsorted_files(spark, tables, scratch):
+    rows = [(o, o % 2, k, v, t) for o, _, k, v, t in _records(seed=3)]
+    src = os.path.join(scratch, "in")
+    _unsorted(spark, rows, src)
+    _, inc = _incidents(spark, rows + rows[:2] * 3)
+    changes = {}
+    for files in (1, None):
+        kw = {"source": src, "glob": "*.parquet", "max_files": files}
+        got = streams.stream_running_stats(spark, tables, output=os.path.join(scratch, f"s{files}"), **kw)
+        assert sorted_rows(got) == sorted_rows(C.running_stats(inc))
+        changes[files] = streams.alert_state_service(spark, tables, output=os.path.join(scratch, f"a{files}"), **kw)
+    assert sorted_rows(changes[1]) == sorted_rows(changes[None])
+    alerting = {(r.topic_partition, r.topic_offset) for r in C.running_alerts(inc).collect()}
+    assert {(r.topic_partition, r.topic_offset) for r in changes[1].where("action = 'raised'").collect()} <= alerting
+    last = {}
+    for r in sorted(changes[1].collect(), key=lambda r: r.topic_offset):
+        assert r.action == ("cleared" if last.get((r.district, r.start)) == "raised" else "raised")
+        last[r.district, r.start] = r.action
+    assert {k for k, action in last.items() if action == "raised"} == {
+        (r.district, r.start) for r in A.share_alerts(S.window_stats(inc)).collect()}
+
+
+def test_records_wait_for_partitions_that_are_behind(spark, scratch):
+    from blotter.streaming.per_record import RecordUpdates, release
+    from blotter.streaming.sinks import write_batch
+
+    def record(minute, partition, offset):
+        return ("a", dt.datetime(2001, 1, 1) + dt.timedelta(minutes=minute), partition, offset, True)
+
+    schema = "k string, ingest_time timestamp, topic_partition int, topic_offset long, flag boolean"
+    batches = [[record(0, 0, 0), record(30, 0, 1)], [record(10, 1, 0), record(20, 1, 1)], [record(25, 1, 2)],
+               [record(200, 0, 2)], []]
+    seen = []
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, schema)
+        updates = RecordUpdates(batch, ["k"], {"flag": "flags"}, "n")
+        write_batch(batch, f"{scratch}/landed", number)
+        for _ in range(2):  # a replayed batch releases nothing twice
+            release(updates, scratch, lambda out, _: seen.append(
+                sorted((r.n, r.topic_partition, r.topic_offset) for r in out.collect())), number, dt.timedelta(hours=1))
+    release(updates, scratch, lambda out, _: seen.append([(r.n, r.flags) for r in out.collect()]), len(batches) - 1, None)
+    assert [s for s in seen if s] == [
+        [(1, 0, 0)], [(2, 1, 0)], [(3, 1, 1)], [(4, 1, 2), (5, 0, 1)], [(6, 6)]]
+
+
 @pytest.mark.parametrize("slices", [1, 4])
 def test_final_alerts_stream_equals_batch(spark, tables, scratch, slices):
     rows = _records(seed=5)
@@ -194,7 +245,7 @@ def test_application_emit_modes(spark, tables, scratch, emit):
         got = emitted_final_alerts(spark, f"{out}/alerts")
         assert sorted_rows(got) == sorted_rows(C.closed_window_alerts(inc))
     else:
-        got = spark.read.parquet(f"{out}/alerts/updates")
+        got = spark.read.parquet(f"{out}/alerts/updates").drop("batch_id")
         assert sorted_rows(got) == sorted_rows(C.running_alerts(inc))
 
 
@@ -239,7 +290,7 @@ def test_per_record_alert_state_can_expire(spark, tables, scratch, allowance):
     query = start_per_record(updates, f"{out}/alerts", f"{out}/cp", available_now=True)
     query.awaitTermination()
     assert query.exception() is None
-    got = spark.read.parquet(f"{out}/alerts")
+    got = spark.read.parquet(f"{out}/alerts").drop("batch_id")
     expected = C.running_alerts(inc)
     if allowance == "36500 days":
         assert sorted_rows(got) == sorted_rows(expected)
