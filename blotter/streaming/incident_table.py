@@ -1,9 +1,10 @@
 """A table with one current row per report ID, merged from the stream.
 
-A resent correction replaces the earlier version of its report. Records reach the
-stream in arrival order, so a record is new exactly if it comes after the last one
-merged for its ID. Merging a batch again, even an old one, therefore changes
-nothing, and a record landed twice counts once.
+A resent correction replaces the earlier version of its report. Batches may bring
+records in any order: the last one in arrival order is kept, and older ones still
+count as versions. Beside the table lies the set of offsets merged so far, a bit for
+each, so a record landed twice counts once, and merging a batch again, even an old
+one, changes nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from blotter.streaming.sinks import merge_into_partitions, read_batches
 BUCKETS = 64
 VALUES = ["IUCR", "Arrest", "Domestic", "District", "PrimaryDescription", "is_index", "event_time", "Month"]
 _BUCKET = "id_bucket"
+#: Offsets in one partition of the set of merged offsets: a batch rewrites those that it touches.
+OFFSETS_KEPT_TOGETHER = 1 << 30
 
 
 def start_incident_table(records: DataFrame, codes: DataFrame, table_path: str, checkpoint: str,
@@ -37,20 +40,49 @@ def start_incident_table(records: DataFrame, codes: DataFrame, table_path: str,
 
 def merge_reports(batch: DataFrame, table_path: str, merged_path: str, batch_id: int) -> None:
     """Merge accepted records into the table at ``table_path`` by report ID."""
-    merge_into_partitions(batch, lambda rows: _merged(rows, read_batches(batch.sparkSession, table_path)),
-                          table_path, merged_path, batch_id, _BUCKET)
+    spark, offsets = batch.sparkSession, f"{merged_path}-offsets"
+    merge_into_partitions(
+        batch, lambda rows: _merged(_new_records(rows, read_batches(spark, offsets)), read_batches(spark, table_path)),
+        table_path, merged_path, batch_id, _BUCKET)
+    # The offsets go last: until they are saved, a repeated merge still knows what was new in this batch.
+    merge_into_partitions(_offset_bits(batch), lambda bits: _joined_bits(bits, read_batches(spark, offsets)),
+                          offsets, f"{merged_path}-bits", batch_id, "stretch")
 
 
-def _merged(rows: DataFrame, current: DataFrame | None) -> DataFrame:
-    """The new version of all buckets that ``rows`` fall into."""
-    last = F.struct(*ARRIVAL)
-    new = rows.dropDuplicates(["ID", *ARRIVAL]).withColumn("versions", F.lit(1).cast("long"))
+def _offset_bits(records: DataFrame) -> DataFrame:
+    """The offsets of ``records`` as bits, one row for each partition and block of offsets."""
+    stretch = F.concat_ws("-", "topic_partition", F.floor(F.col("topic_offset") / OFFSETS_KEPT_TOGETHER))
+    return records.groupBy("topic_partition", F.bitmap_bucket_number("topic_offset").alias("block"), stretch.alias("stretch")
+                           ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("topic_offset")).alias("bits"))
+
+
+def _joined_bits(bits: DataFrame, merged: DataFrame | None) -> DataFrame:
+    if merged is not None:
+        bits = bits.unionByName(merged.join(F.broadcast(bits.select("stretch").distinct()), "stretch", "left_semi"))
+    return bits.groupBy("topic_partition", "block", "stretch").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def _new_records(rows: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The rows whose offsets have not been merged yet, each once."""
+    rows = rows.dropDuplicates(["topic_partition", "topic_offset"])
+    if merged is None:
+        return rows
+    place = F.bitmap_bit_position("topic_offset")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    known = merged.select("topic_partition", "block", "bits")
+    return (rows.withColumn("block", F.bitmap_bucket_number("topic_offset"))
+            .join(known, ["topic_partition", "block"], "left")
+            .where(F.col("bits").isNull() | (F.getbit(byte, (place % 8).cast("int")) == 0))
+            .select(rows.columns))
+
+
+def _merged(new: DataFrame, current: DataFrame | None) -> DataFrame:
+    """The new version of all buckets that the ``new`` records fall into."""
+    new = new.withColumn("versions", F.lit(1).cast("long"))
     if current is not None:
-        touched = current.join(F.broadcast(rows.select(_BUCKET).distinct()), _BUCKET, "left_semi")
-        known = touched.select("ID", last.alias("_last"))
-        new = new.join(known, "ID", "left").where(F.col("_last").isNull() | (last > F.col("_last"))).drop("_last")
-        new = new.unionByName(touched)
-    kept = F.max_by(F.struct(*ARRIVAL, *VALUES), last)
+        touched = F.broadcast(new.select(_BUCKET).distinct())
+        new = new.unionByName(current.join(touched, _BUCKET, "left_semi"))
+    kept = F.max_by(F.struct(*ARRIVAL, *VALUES), F.struct(*ARRIVAL))
     return new.groupBy("ID", _BUCKET).agg(kept.alias("r"), F.sum("versions").alias("versions")).select(
         "ID", "r.*", "versions", _BUCKET)
 

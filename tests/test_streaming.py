@@ -358,7 +358,7 @@ def test_incident_table_ignores_replayed_batches(spark, scratch):
               "Month string, id_bucket int")
 
     def record(name, offset, district):
-        return (name, dt.datetime(2001, 1, 1, 0, offset), 0, offset, "0110", True, False, district, "A", True, None,
+        return (name, dt.datetime(2001, 1, 1) + dt.timedelta(minutes=offset), 0, offset, "0110", True, False, district, "A", True, None,
                 "UNKNOWN", len(name) % 2)
 
     first = spark.createDataFrame([record("a", 0, "1"), record("a", 0, "1"), record("", 1, "1"), record("a", 2, "2")], schema)
@@ -370,3 +370,21 @@ def test_incident_table_ignores_replayed_batches(spark, scratch):
     assert got[0] == [("", 1, "1", 1), ("a", 2, "2", 2)]
     assert got[1] == got[2] == got[3] == [("", 1, "1", 1), ("a", 3, None, 3), ("bb", 4, "4", 1)]
     assert set(VALUES) < set(spark.read.parquet(table).columns)
+    # An older version that arrives late counts, but doesn't replace the newer one.
+    late = spark.createDataFrame([record("bb", 40_000, "9"), record("a", 1_000_000, "5")], schema).withColumn(
+        "ingest_time", F.lit(dt.datetime(2000, 1, 1)))
+    for number in (2, 2):
+        merge_reports(late, table, f"{scratch}/merged", number)
+        got = sorted_rows(spark.read.parquet(table), ["ID", "topic_offset", "District", "versions"])
+        assert got == [("", 1, "1", 1), ("a", 3, None, 4), ("bb", 4, "4", 2)]
+
+
+def test_incident_table_does_not_depend_on_batches_of_unsorted_files(spark, tables, scratch):
+    rows = [(o, o % 2, k, v and v.replace(f"{o},", f"{o % 97},", 1), t) for o, _, k, v, t in _records(seed=2)]
+    src = os.path.join(scratch, "in")
+    _unsorted(spark, rows, src)
+    got = [sorted_rows(streams.incident_table_merge(spark, tables, source=src, glob="*.parquet", max_files=files,
+                                                    output=os.path.join(scratch, str(files)))) for files in (1, None)]
+    assert got[0] == got[1] and 0 < len(got[0]) <= 97
+    _, inc = _incidents(spark, rows)
+    assert sum(r[-1] for r in got[0]) == inc.select("topic_partition", "topic_offset").distinct().count()
