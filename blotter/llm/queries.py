@@ -16,7 +16,7 @@ from blotter.llm.resampling import resampling_scores
 from blotter.llm.samples import held_out
 from blotter.llm.secrets import KINDS, find_secrets
 from blotter.llm.simhash import near_duplicates
-from blotter.llm.url_rules import judge_urls
+from blotter.llm.url_rules import judge_urls, path
 from blotter.session import table
 
 
@@ -68,8 +68,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked, and the written rule that says so."""
-    return judge_urls(table(spark, folder, "pages").select("page_id", "url")).select(
+    """Whether each page's url is allowed or blocked, and the written rule that says so.
+
+    Other rules are mined from the labels of documents: a url's path ends in the number of the document that the
+    page shows. A url counts as blocked if its document is toxic or of poor quality.
+    """
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    labels = table(spark, folder, "labels").filter("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("string").alias("number"),
+        F.when((F.col("toxic") == 1) | (F.col("quality") == 0), "block").otherwise("allow").alias("verdict"))
+    numbered = pages.select("url", F.regexp_extract(path(F.col("url")), r"/([0-9]+)[^/]*/?$", 1).alias("number"))
+    return judge_urls(pages, numbered.join(labels, "number").select("url", "verdict")).select(
         "page_id", "host", "path", "rule", "verdict", "url")
 
 
