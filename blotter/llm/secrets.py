@@ -51,6 +51,11 @@ _UTF8 = "(?:[\\0\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2
 STRETCH = re.compile(_UTF8 + "{16,}")
 _LINE_TEXT = re.compile("[\x80-\xbf]{0,3}" + _UTF8 + "*")
 
+#: Unpacked data is read in pieces of so many bytes, each beginning with the end of the one before it.
+PIECE, OVERLAP = 1 << 22, 1 << 12
+#: Packed bytes unpacked at a time, and those in which data must follow a header.
+_STEP, _HEADER = 1 << 16, 1 << 12
+
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
 
 
@@ -77,21 +82,46 @@ def _from_wide(piece: str) -> str:
     return piece[::2]
 
 
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """What packed data unpacks to, bit by bit, with the bytes read so far and whether they were the last."""
+    unpacker, read, empty = zlib.decompressobj(zlib.MAX_WBITS | 32), 0, True
+    while read < len(data) and not unpacker.eof:
+        step = data[read:read + (_HEADER if empty else _STEP)]
+        read += len(step)
+        while True:
+            out = unpacker.decompress(step, PIECE)
+            step = unpacker.unconsumed_tail
+            empty = empty and not out
+            yield out, read - len(unpacker.unused_data), unpacker.eof
+            if unpacker.eof or not step and len(out) < PIECE:
+                break
+        if empty:
+            return
+
+
 def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
-    """What gzip and zlib data anywhere in a text of bytes unpack to, with start and end of the data."""
-    data, at = text.encode("latin-1", "replace"), 0
+    """What gzip and zlib data anywhere in a text of bytes unpack to, in pieces, with start and end of the data.
+
+    Packed data that is itself inside packed data is read as far as one piece holds it.
+    """
+    data, at = memoryview(text.encode("latin-1", "replace")), 0
     while m := PACKED.search(text, at):
-        at = m.start() + 1
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        start = m.start()
+        end, complete, filled = start, False, False
         try:
-            inner = unpacker.decompress(memoryview(data)[m.start():])
+            for out, read, complete in _inflated(data[start:]):
+                end, filled = start + read, filled or bool(out)
         except zlib.error:
-            continue
-        end = len(data) - len(unpacker.unused_data)
-        if unpacker.eof:
-            at = end
-        if inner:
-            yield inner.decode("latin-1"), m.start(), end
+            filled = complete = False
+        at = end if complete else start + 1
+        if filled:
+            piece = bytearray()
+            for out, _, last in _inflated(data[start:end]):
+                piece += out
+                if len(piece) >= PIECE:
+                    yield piece.decode("latin-1"), start, end
+                    del piece[:-OVERLAP]
+            yield piece.decode("latin-1"), start, end
 
 
 def _from_base64(piece: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -154,38 +184,45 @@ def _replaced(text: str, origin: np.ndarray, pattern: re.Pattern, decode) -> tup
     return "".join([*parts, text[done:]]), np.concatenate([*spans, origin[:, done:]], axis=1)
 
 
+def _inner_layers(layer: str, origin: np.ndarray | None) -> Iterator[tuple[str, np.ndarray]]:
+    """Everything that a layer unwraps to, each with the origin of its characters."""
+    has_percent, has_escape = "%" in layer and PERCENT.search(layer), "\\" in layer and ESCAPE.search(layer)
+    has_wide = "\0" in layer and WIDE.search(layer)
+    inner = [(m.start(), *x) for m in BASE64.finditer(layer) for x in _from_base64(m[0])]
+    if not (has_percent or has_escape or has_wide or inner or PACKED.search(layer)):
+        return
+    if origin is None:
+        origin = np.stack([np.arange(len(layer)), np.arange(1, len(layer) + 1)])
+    for at, text, starts, ends in inner:
+        yield text, np.stack([origin[0, at + starts], origin[1, at + ends - 1]])
+    for text, a, b in _unpacked(layer):  # all characters stem from the whole of the packed data
+        yield text, np.broadcast_to([[origin[0, a]], [origin[1, b - 1]]], (2, len(text)))
+    if has_percent:
+        decoded = _replaced(layer, origin, PERCENT, _from_percent)
+        yield decoded
+        if "+" in layer and PACKED.search(decoded[0]):  # forms write the byte of a space as a plus sign
+            yield _replaced(layer.replace("+", " "), origin, PERCENT, _from_percent)
+    if has_escape:
+        yield _replaced(layer, origin, ANY_ESCAPE, _from_escapes)
+    if has_wide:
+        yield _replaced(layer, origin, WIDE, _from_wide)
+
+
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """All secrets of a text as (kind, start, end, in plain sight), by start and kind."""
     base = set(plain_secrets(text))
     added: set[tuple[int, int, int]] = set()
-    layers: list[tuple[str, np.ndarray | None]] = [(text, None)]
-    seen = {(text, 0, len(text))}
+    seen = {(hash(text), 0, len(text))}
+    # Layers are unwrapped one by one, so few of them exist at a time.
+    layers = [_inner_layers(text, None)]
     while layers:
-        layer, origin = layers.pop()
-        if origin is not None:
+        layer, origin = next(layers[-1], (None, None))
+        if layer is None:
+            layers.pop()
+        elif layer and (key := (hash(layer), int(origin[0, 0]), int(origin[1, -1]))) not in seen:
+            seen.add(key)
             added.update((k, int(origin[0, a:b].min()), int(origin[1, a:b].max())) for k, a, b in plain_secrets(layer))
-        has_percent, has_escape = "%" in layer and PERCENT.search(layer), "\\" in layer and ESCAPE.search(layer)
-        has_wide = "\0" in layer and WIDE.search(layer)
-        inner = [(m.start(), *x) for m in BASE64.finditer(layer) for x in _from_base64(m[0])]
-        unpacked = list(_unpacked(layer))
-        if not (has_percent or has_escape or has_wide or inner or unpacked):
-            continue
-        if origin is None:
-            origin = np.stack([np.arange(len(layer)), np.arange(1, len(layer) + 1)])
-        new = [(x, np.stack([origin[0, at + starts], origin[1, at + ends - 1]])) for at, x, starts, ends in inner]
-        new += [(x, np.repeat([[origin[0, a]], [origin[1, b - 1]]], len(x), axis=1)) for x, a, b in unpacked]
-        if has_percent:
-            new.append(_replaced(layer, origin, PERCENT, _from_percent))
-            if "+" in layer and PACKED.search(new[-1][0]):  # forms write the byte of a space as a plus sign
-                new.append(_replaced(layer.replace("+", " "), origin, PERCENT, _from_percent))
-        if has_escape:
-            new.append(_replaced(layer, origin, ANY_ESCAPE, _from_escapes))
-        if has_wide:
-            new.append(_replaced(layer, origin, WIDE, _from_wide))
-        for child in new:
-            if child[0] and (key := (child[0], int(child[1][0, 0]), int(child[1][1, -1]))) not in seen:
-                seen.add(key)
-                layers.append(child)
+            layers.append(_inner_layers(layer, origin))
     found = sorted((a, k, b, True) for k, a, b in base) + [(a, k, b, False) for k, a, b in added - base]
     return [(KINDS[k], a, b, plain) for a, k, b, plain in sorted(found)]
 

@@ -5,10 +5,13 @@ import gzip
 import itertools
 import random
 import re
+import time
+import tracemalloc
 import urllib.parse
 import zlib
 from collections import Counter
 
+from blotter.llm import secrets
 from blotter.llm.main_text import extract_main_text, main_text, minimum_cut
 from blotter.llm.repetition import drop_repetitive, repetition_rules
 from blotter.llm.secrets import find, find_secrets, redact, redact_secrets
@@ -104,6 +107,40 @@ def test_secrets_in_repeatedly_compressed_data():
     assert redact(f"a {hidden} b") == redact(f"a {hidden}\nb").replace("\n", " ") == "a [secret] b"
 
 
+def test_secrets_across_pieces_of_unpacked_data(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for before in range(900, 1100, 7):
+        hidden = base64.b64encode(gzip.compress(b"." * before + PLAIN.encode() + b"-" * 5000)).decode()
+        assert redact(f"a {hidden} b") == "a [secret] b"
+
+
+def test_unpacking_takes_little_memory_and_linear_time():
+    hidden = base64.b64encode(gzip.compress(b" " * 200_000_000 + PLAIN.encode(), 9)).decode()
+    tracemalloc.start()
+    assert [kind for kind, *_ in find(hidden)] == ["assign"]
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    begin = time.process_time()
+    assert find("\x1f\x8b\x08\x08" * 60_000) == []
+    assert time.process_time() - begin < 5
+
+
+def test_plain_secrets_equal_a_plain_scan():
+    kinds = {"assign": r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least = {"assign": 12, "access": 18, "hex": 16}
+    rng = random.Random(5)
+    parts = ["password", "Passwd", "api_key", "apikey", "TOKEN", "secret", ":", "=", '"', "'", " ", "\n", "AKIA", "é",
+             "0123456789abcdef", "abcdef", "QWERTYUIOPASDFGH", "x.y-z/+_", "ſecret", "Z"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
+        plain = [(m.start(), list(kinds).index(kind), m.end()) for kind, pattern in kinds.items()
+                 for m in re.finditer(pattern, text, re.IGNORECASE | re.ASCII if kind == "assign" else 0)
+                 if len(m[2] if kind == "assign" else m[0]) >= least[kind]]
+        assert [(a, list(kinds).index(k), b) for k, a, b, base in find(text) if base] == sorted(plain)
+
+
 def test_secrets_beside_unprintable_characters():
     for raw in (f"a\u00a0b {PLAIN}".encode(), f"\0{PLAIN}\x07".encode(), b"\xff\xfe" + PLAIN.encode(),
                 PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be")):
