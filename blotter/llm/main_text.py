@@ -24,9 +24,12 @@ from blotter.llm.texts import text_function
 #: Elements whose contents are never text.
 SILENT = ("script", "style", "noscript", "template", "svg", "annotation-xml", "annotation", "iframe", "object", "title", "textarea",
           "select", "button")
+#: Attributes up to a tag's end. Quotes that nothing closes are ordinary characters.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')?)*"
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|(?P<comment>\Z))"
+    r"|<(?P<silent>" + "|".join(SILENT) + r")\b" + _ATTRIBUTES + r">.*?(?:</(?P=silent)\s*>|(?P<rest>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>" + _ATTRIBUTES + r")>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL)
 #: Elements within a line of text; all others start a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
@@ -41,16 +44,19 @@ ENDED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "d
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 #: Names of lists whose items may be articles of their own, but not the page's.
-LIST_NAMES = frozenset("comment comments disqus recommended related replies reply sidebar widget".split())
+LIST_NAMES = frozenset("comment comments commentlist complementary disqus recommended related replies reply responses "
+                       "sidebar widget widgets".split())
 #: Names that hold for every block in the element.
 FIRM_NAMES = LIST_NAMES | frozenset(
-    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies footer masthead nav "
-    "navbar navigation newsletter pagination popup promo promotion signup sponsor sponsored subscribe".split())
+    "ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs consent contentinfo cookie "
+    "cookies disclaimer footer gdpr masthead nav navbar navigation newsletter pagination popup promo promotion signup "
+    "sponsor sponsored subscribe".split())
 #: Names that may also stand for a topic or a layout: enough text that looks like content overrules them.
 WEAK_NAMES = frozenset("banner header login menu modal notice search share sharing social toolbar".split())
 #: Words that say nothing about an element whose name they are part of.
-NEUTRAL_NAMES = frozenset("area bar block bottom box container form inner item items left link links list main page "
-                          "primary right secondary section site slot top wrap wrapper".split())
+NEUTRAL_NAMES = frozenset("area bar block body bottom box container content form global inner item items layer left link "
+                          "links list main overlay page primary reader readers right secondary section site slot text "
+                          "thread top unit user users wrap wrapper".split())
 _ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 #: How far names speak against the blocks in an element.
@@ -58,6 +64,8 @@ NO_NAME, WEAK, FIRM, LIST = range(4)
 
 #: Cost of a label against the evidence of elements, and of telling neighbours and siblings apart.
 ELEMENT_COST, NEIGHBOUR_COST, SIBLING_COST = 8.0, 0.5, 0.5
+#: Cost of text outside the article or main element of a page that has one; no block's looks outweigh it.
+OUTSIDE_COST = 4.0
 
 
 class Block(NamedTuple):
@@ -116,6 +124,7 @@ def blocks(page: str) -> list[Block]:
     stack = [_Open("", 0, 0.0)]
     parts: list[str] = []
     number, link_start, linked, done = 0, None, 0, 0
+    open_tags: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked, link_start
@@ -128,10 +137,11 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked, link_start = 0, None if link_start is None else 0
 
-    for m in _PART.finditer(page):
+    # Without a ">" to come there is no tag to look for.
+    for m in _PART.finditer(page, 0, page.rfind(">") + 1):
         if m.start() > done:
             parts.append(page[done:m.start()])
-        done = m.end()
+        done = m.end() if m["comment"] is m["rest"] is None else len(page)
         if not (tag := m["tag"]):
             continue
         tag = tag.lower()
@@ -145,15 +155,19 @@ def blocks(page: str) -> list[Block]:
             continue
         close()
         if m["end"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            del stack[at or len(stack):]
+            while open_tags[tag]:
+                inner = stack.pop().tag
+                open_tags[inner] -= 1
+                if inner == tag:
+                    break
             link_start = None
         elif tag not in EMPTY:
             if stack[-1].tag in ENDED_BY_NEXT.get(tag, ()):
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
             number += 1
+            open_tags[tag] += 1
             stack.append(_opened(tag, number, m["attrs"], stack[-1]))
-    parts.append(page[done:])
+    parts.append(page[done:].partition("<!--")[0])
     close()
     return out
 
@@ -230,7 +244,12 @@ def main_text(page: str) -> str:
         last[block.parent] = i
     # A weak name speaks once for its whole element, so its blocks share the cost.
     sharing = Counter(b.weak for b in found)
-    keep = minimum_cut([content_cost(b) - (ELEMENT_COST / sharing[b.weak] if b.weak else 0) for b in found], edges)
+    outside = OUTSIDE_COST if any(b.evidence > 0 for b in found) else 0.0
+
+    def cost(b: Block) -> float:
+        return content_cost(b) - (ELEMENT_COST / sharing[b.weak] if b.weak else 0.0 if b.evidence else outside)
+
+    keep = minimum_cut([cost(b) for b in found], edges)
     return "\n".join(b.text for b, k in zip(found, keep) if k)
 
 

@@ -213,6 +213,31 @@ def test_names_of_wrappers_do_not_discard_an_article():
     assert main_text(f"<aside><article>{text}</article></aside>") == ""
 
 
+def test_long_boilerplate_of_common_kinds_is_dropped():
+    body = "This is a long paragraph that ends with a full stop, as articles do. " * 3
+    attributes = ['role="complementary"', 'role="contentinfo"', 'class="user-comment"', 'class="commentlist"',
+                  'class="gdpr-consent-layer"', 'class="adsbygoogle"', 'role="navigation"', 'id="cookie-notice"',
+                  'class="newsletter-signup"']
+    elements = ["nav", "header", "footer", "aside", "form", "script", "style"]
+    other = f"<p>{body}</p>" * 3
+    for part in [f"<div {a}>{other}</div>" for a in attributes] + [f"<{e}>{other}</{e}>" for e in elements]:
+        for page in (f"<div><p>{body}</p></div>{part}", f"{part}<article><p>{body}</p></article>",
+                     f"<main><p>{body}</p>{part}</main>"):
+            assert main_text(page) == body.strip(), page
+    assert main_text(f"<article><p>{body}</p></article><div>{other}</div>") == body.strip()
+
+
+def test_broken_pages_take_linear_time():
+    begin = time.process_time()
+    assert main_text("<b x" * 50_000) == ("<b x" * 50_000)
+    assert main_text("<b x" * 50_000 + "=\">\"") == '"'
+    assert main_text("<div>" * 40_000 + "</p>" * 40_000 + "Text.") == "Text."
+    assert main_text("<p>One.</p><!-- rest " * 20_000) == "One."
+    assert main_text("<p>One.</p><script>var x = 1") == main_text("<p>One.</p><!-- rest") == "One."
+    assert main_text("<p title=\"a > b\" x\">One.</p>") == "One."
+    assert time.process_time() - begin < 5
+
+
 def test_formulas_are_text():
     page = "<article><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
     assert main_text(page) == "Here x=2 holds."
