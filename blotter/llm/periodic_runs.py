@@ -151,8 +151,9 @@ def find_runs(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Da
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc")
     runs = saved(_runs(docs.select(doc, F.col(text).alias("text"))), "periodic-runs").select(
         F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
+    # The table of runs grows with the corpus, so it is never broadcast.
     none = F.array().cast(runs.schema["_runs"].dataType)
-    return (docs.withColumn("_key", doc).join(runs, F.col("_key") == F.col("_doc"), "left")
+    return (docs.withColumn("_key", doc).join(runs.hint("merge"), F.col("_key") == F.col("_doc"), "left")
             .withColumn("runs", F.coalesce("_runs", none)).drop("_key", "_doc", "_runs"))
 
 
