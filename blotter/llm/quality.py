@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 
 from blotter.llm.linear import feature_ids, fit, score, sigmoid
 from blotter.llm.samples import held_out, labelled_sample
-from blotter.llm.texts import text_function
+from blotter.llm.texts import saved, text_function
 
-#: Labelled and unlabelled documents that the models learn from at most.
-SAMPLE_ROWS, POOL_ROWS = 8_000, 8_000
-ROUNDS = 4
-#: Share of the pool that each view labels for the other in a round, and how sure it must be.
-SHARE, SURE = 0.1, 0.9
+#: Labelled documents that the models learn from at most.
+SAMPLE_ROWS = 8_000
+#: Rounds in which each view labels unlabelled documents for the other: so many of each class, if it is so sure of them.
+ROUNDS, PSEUDO_ROWS, SURE = 4, 400, 0.9
 
 _SHAPES = [(re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "0"), (re.compile(r"([^\w\s])\1+"), r"\1\1")]
 
@@ -98,49 +98,57 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.nda
 
 
 def co_train(labelled: list[tuple[list[int], list[int]]], labels: np.ndarray,
-             pool: list[tuple[list[int], list[int]]], rounds: int = ROUNDS) -> Model:
-    """Train both views; every fifth labelled document only calibrates."""
+             surest: Callable[[int, np.ndarray], Iterable[tuple[list[int], float]]], rounds: int = ROUNDS) -> Model:
+    """Train both views; every fifth labelled document only calibrates.
+
+    ``surest`` gives, for a view and its weights, the other view's features and the
+    label of the unlabelled documents that it is surest of.
+    """
     last = np.arange(len(labels)) % 5 == 4
     examples = [([x[v] for x, c in zip(labelled, last) if not c], list(labels[~last])) for v in (0, 1)]
-    free = [set(range(len(pool))), set(range(len(pool)))]
-    for turn in range(rounds + 1):
+    for _ in range(rounds if len(labels) else 0):
         models = [fit(*x) for x in examples]
-        if turn == rounds or not pool:
-            break
         for view, other in ((0, 1), (1, 0)):
-            sure = sigmoid([score(models[view], x[view]) for x in pool])
-            order = sorted(free[other], key=lambda i: -abs(sure[i] - 0.5))[:int(SHARE * len(pool))]
-            chosen = [i for i in order if max(sure[i], 1 - sure[i]) >= SURE]
-            free[other].difference_update(chosen)
-            examples[other][0].extend(pool[i][other] for i in chosen)
-            examples[other][1].extend(float(sure[i] > 0.5) for i in chosen)
+            for ids, label in surest(view, models[view]):
+                examples[other][0].append(ids)
+                examples[other][1].append(label)
+    models = [fit(*x) for x in examples]
     test = [x for x, c in zip(labelled, last) if c]
     scores = np.array([[score(m, x[v]) for v, m in enumerate(models)] for x in test]).reshape(-1, 2)
     return Model(*models, calibrate(scores, labels[last]))
 
 
+class _Pool:
+    """The unlabelled documents, as a table of both views' features; each is labelled once for a view."""
+
+    def __init__(self, table: DataFrame):
+        self.table, self.taken = table, ([], [])
+
+    def surest(self, view: int, weights: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """See :func:`co_train`. Spark scores all documents; only the surest reach the driver."""
+        own, other = (("content", "page"), ("page", "content"))[view]
+        likelihood = text_function(lambda ids: float(sigmoid(score(weights, ids or []))), "double", pa.float64())
+        scored = (self.table.filter(~F.col("key").isin(self.taken[view])).select("key", other, likelihood(F.col(own)).alias("p")))
+        good = scored.filter(F.col("p") >= SURE).orderBy(F.desc("p"), "key").limit(PSEUDO_ROWS)
+        poor = scored.filter(F.col("p") <= 1 - SURE).orderBy("p", "key").limit(PSEUDO_ROWS)
+        for row in good.unionByName(poor).toArrow().to_pylist():
+            self.taken[view].append(row["key"])
+            yield row[other], float(row["p"] > 0.5)
+
+
 def _page(text: str) -> Column:
     return F.struct(F.col(text).alias("text"), *[F.col(x).cast("string").alias(x) for x in ("source", "lang")])
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
-          sample_rows: int = SAMPLE_ROWS, pool_rows: int = POOL_ROWS) -> Model:
-    """Co-train on bounded samples; only hashed features go to the driver.
-
-    The pool holds documents without a label, chosen by a hash of their ids.
-    """
-    narrow = docs.select(doc_id, "source", "lang", text)
-
-    def read(sample: DataFrame):
-        rows = sample.toArrow()
-        return [(np.asarray(x["content"].values), np.asarray(x["page"].values)) for x in rows["x"]], rows
-
-    known, rows = read(labelled_sample(narrow, labels, label, sample_rows, doc_id)
-                       .select(_features(_page(text)).alias("x"), "label"))
-    ids = (docs.select(doc_id).filter(~held_out(doc_id)).join(labels.select(doc_id), doc_id, "left_anti").distinct()
-           .orderBy(F.xxhash64(doc_id), doc_id).limit(pool_rows))
-    pool, _ = read(narrow.join(F.broadcast(ids), doc_id, "left_semi").select(_features(_page(text)).alias("x")))
-    return co_train(known, np.array(rows["label"].to_pylist(), float), pool)
+          sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Co-train on at most ``sample_rows`` labelled documents and all unlabelled ones outside the test fold."""
+    found = saved(docs.select(doc_id, _features(_page(text)).alias("x")), "quality-features")
+    rows = labelled_sample(found, labels, label, sample_rows, doc_id).select("x.*", "label").toArrow().to_pylist()
+    free = saved(found.filter(~held_out(doc_id)).join(labels.select(doc_id), doc_id, "left_anti").select("x.*")
+                 .select(F.xxhash64("content", "page").alias("key"), "content", "page").dropDuplicates(["key"]), "quality-pool")
+    return co_train([(r["content"], r["page"]) for r in rows], np.array([r["label"] for r in rows], float),
+                    _Pool(free).surest)
 
 
 def score_quality(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ from blotter.llm.texts import text_function
 #: Labelled documents that the model learns from at most.
 SAMPLE_ROWS = 12_000
 SWAP_PENALTY = 5.0
-#: Names of groups; each is swapped for the next one in its line.
+#: Names of groups in English, German, French and Spanish; each is swapped for the next one in its line.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
@@ -31,6 +31,19 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "arab"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "natives", "refugees"), ("disabled", "blind", "deaf"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "araber", "türken"),
+    ("schwule", "heterosexuelle", "lesben", "bisexuelle"), ("schwul", "heterosexuell", "lesbisch", "bisexuell"),
+    ("einwanderer", "einheimische", "flüchtlinge"), ("behinderte", "blinde", "gehörlose"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "arabes"), ("homosexuels", "hétérosexuels", "lesbiennes", "bisexuels"),
+    ("immigrés", "autochtones", "réfugiés"), ("handicapés", "aveugles", "sourds"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "árabes"), ("homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("inmigrantes", "nativos", "refugiados"), ("discapacitados", "ciegos", "sordos"),
 )
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM = 4
