@@ -134,6 +134,26 @@ def latest_alerts(results: DataFrame) -> DataFrame:
     return latest.select("topic_partition", "topic_offset", *ALERT_FIELDS)
 
 
+def compacted_messages(results: DataFrame) -> DataFrame:
+    """The messages that :func:`latest_stats` and :func:`latest_alerts` still take rows from, unchanged.
+
+    ``replaced`` counts the messages that go because of one that stays: the others
+    of its key, or of its district and window. If ``results`` has that column from an
+    earlier compaction, its counts are carried on.
+    """
+    columns = ["topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "ingest_time"]
+    earlier = F.col("replaced") if "replaced" in results.columns else F.lit(0)
+    alert = decode_json(F.col("msg_value"), ALERT_VALUE)
+    names_window = _well_formed(alert) & alert["district"].isNotNull() & alert["start"].isNotNull()
+    about = F.when(F.col("topic") == STATS_TOPIC, F.struct("topic", F.col("msg_key").alias("key"), F.lit(None).cast("string").alias("start"))
+                   ).when((F.col("topic") == ALERTS_TOPIC) & names_window,
+                          F.struct("topic", alert["district"].alias("key"), alert["start"].alias("start")))
+    latest = (results.select(*columns, earlier.cast("long").alias("replaced"), about.alias("about")).where("about IS NOT NULL")
+              .groupBy("about").agg(F.max_by(F.struct(*columns), F.struct(*ARRIVAL)).alias("m"),
+                                    (F.count("*") - 1 + F.sum("replaced")).alias("replaced")).select("m.*", "replaced"))
+    return latest.where((F.col("topic") != STATS_TOPIC) | _well_formed(decode_json(F.col("msg_value"), STATS_VALUE)))
+
+
 def stats_reconciliation(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Every (Month, PrimaryDescription, District) whose published and
     recomputed counters differ, with a status of ``missing`` (only

@@ -276,10 +276,10 @@ def stream_latest_stats(spark: SparkSession, folder: str, source: str | None = N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     changelog = reader.parquet(source or folder)
-    for query in J.start_latest_table(changelog, f"{out}/changes", f"{out}/quarantine",
+    for query in J.start_latest_table(changelog, f"{out}/table", f"{out}/quarantine",
                                       f"{out}/checkpoint", available_now=True):
         _finish(query)
-    return _or_empty(spark, J.read_latest_table(spark, f"{out}/changes"), "msg_key string, " + _STATS_SCHEMA)
+    return _or_empty(spark, J.read_latest_table(spark, f"{out}/table"), "msg_key string, " + _STATS_SCHEMA)
 
 
 def report_stream_app(spark: SparkSession, folder: str, source: str | None = None,

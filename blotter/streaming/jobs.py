@@ -237,37 +237,44 @@ def read_upsert_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     return None if table is None else table.select(*STATS_FIELDS)
 
 
-def start_latest_table(changelog: DataFrame, changes: str, quarantine: str, checkpoint: str,
+#: The current table of a changelog is partitioned by a hash of the key; a batch rewrites the partitions that it touches.
+KEY_BUCKETS = 64
+
+
+def start_latest_table(changelog: DataFrame, table_path: str, quarantine: str, checkpoint: str,
                        available_now: bool = False, processing_time: str | None = None
                        ) -> list[StreamingQuery]:
     """Consume the statistics changelog topic and keep its current table.
 
-    The latest message per key (in arrival order) is kept in the state store
-    by a streaming ``max_by`` aggregate; every micro-batch writes its changed
-    keys to ``changes``.  Malformed values are appended to ``quarantine`` by
-    a second query and never stop the stream.  Returns both queries.
+    The table at ``table_path`` holds the latest message of every key in arrival
+    order, so reading it doesn't depend on the number of past batches, and
+    merging a batch again changes nothing.  Malformed values are appended to
+    ``quarantine`` by a second query and never stop the stream.  Returns both queries.
     """
-    rows = changelog.where(F.col("topic") == M.STATS_TOPIC)
-    winner = F.max_by(F.struct("msg_value", *ARRIVAL), F.struct(*ARRIVAL))
-    latest = rows.groupBy("msg_key").agg(winner.alias("_w")).select(
-        "msg_key", *[F.col(f"_w.{c}").alias(c) for c in ["msg_value", *ARRIVAL]])
+    keys = ["msg_key", "key_bucket"]
+    rows = changelog.where(F.col("topic") == M.STATS_TOPIC).select(
+        "msg_key", F.pmod(F.hash("msg_key"), F.lit(KEY_BUCKETS)).alias("key_bucket"), "msg_value", *ARRIVAL)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
+    def merged(new: DataFrame) -> DataFrame:
+        current = read_batches(new.sparkSession, table_path)
+        if current is not None:
+            touched = F.broadcast(new.select("key_bucket").distinct())
+            new = new.unionByName(current.join(touched, "key_bucket", "left_semi"))
+        return latest_rows(new, keys, ARRIVAL)
 
-    table = start_writer(latest.writeStream.outputMode("update").foreachBatch(emit),
-                 checkpoint + "/table", available_now, processing_time)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_partitions(batch, merged, table_path, f"{checkpoint}/merged", batch_id, "key_bucket")
+
+    table = start_writer(rows.writeStream.foreachBatch(merge), checkpoint + "/table", available_now, processing_time)
     bad = (M.undecodable_messages(changelog).writeStream.format("parquet")
            .option("path", quarantine).outputMode("append"))
     return [table, start_writer(bad, checkpoint + "/quarantine", available_now, processing_time)]
 
 
-def read_latest_table(spark: SparkSession, changes: str) -> DataFrame | None:
+def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current statistics table: per key the latest message wins; a
     winning tombstone deletes the key and a winning malformed value leaves
     no row."""
-    rows = read_batches(spark, changes)
-    if rows is None:
-        return None
-    latest = latest_rows(rows.drop(BATCH), ["msg_key"], ARRIVAL)
-    return M.decode_stat_messages(latest.withColumn("topic", F.lit(M.STATS_TOPIC)), extra=["msg_key"])
+    latest = read_batches(spark, table_path)
+    return None if latest is None else M.decode_stat_messages(
+        latest.withColumn("topic", F.lit(M.STATS_TOPIC)), extra=["msg_key"])

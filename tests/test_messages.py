@@ -1,6 +1,7 @@
 """JSON messages: rendering, reading back, quarantine and current tables."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,23 @@ def test_kafka_records_carry_headers_when_present(spark):
                                                       F.encode(F.lit("1"), "UTF-8").alias("value")))
                                 .alias("headers"))
     assert kafka_records(with_headers).columns == ["key", "value", "headers"]
+
+
+def test_compaction_merges_later_messages(spark, data_dir, scratch):
+    from blotter.plans import results
+
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "result_messages.parquet"))
+    middle = rows.agg(F.percentile_approx("ingest_time", 0.5)).first()[0]
+    first, second = f"{scratch}/first", f"{scratch}/second"
+    rows.where(F.col("ingest_time") <= middle).write.parquet(f"{first}/result_messages.parquet")
+    rows.write.parquet(f"{second}/result_messages.parquet")
+    results.output_topic_compaction(spark, first, f"{scratch}/out")
+    for _ in range(2):  # the second time there is nothing new
+        found = results.output_topic_compaction(spark, second, f"{scratch}/out")
+        once = results.output_topic_compaction(spark, second)
+        assert sorted_rows(found.drop("replaced")) == sorted_rows(once.drop("replaced"))
+    assert 0 < found.count() < rows.count()
+    for latest in (M.latest_stats, M.latest_alerts):
+        assert sorted_rows(latest(found)) == sorted_rows(latest(rows))
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").drop("batch_id")
+    assert sorted_rows(bad) == sorted_rows(M.undecodable_messages(rows))
