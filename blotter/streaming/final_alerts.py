@@ -28,7 +28,8 @@ from blotter.functions.time import utc_text
 from blotter.operators import alerts as A
 from blotter.operators import messages as M
 from blotter.operators.ordering import chunk_for, max_before
-from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
+from blotter.streaming.arrivals import CatchUp, start_in_order
+from blotter.streaming.jobs import enriched_stream, publish_messages
 from blotter.streaming.sinks import BATCH, read_batches, read_state, save_state, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
@@ -40,7 +41,7 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
                        days: int = 7, threshold: float = A.THRESHOLD, available_now: bool = False,
                        processing_time: str | None = None,
                        kafka: tuple[str, str] | None = None, time_basis: str = "event",
-                       allowance_days: int = 0) -> StreamingQuery:
+                       allowance_days: int = 0) -> StreamingQuery | CatchUp:
     """Emit each district window's alert once, when it closes; records that
     arrive after their window closed are dropped.  Alerts go to
     ``output``/messages and, if given, to a Kafka topic.  With
@@ -91,8 +92,7 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
         counts.unpersist()
         rows.unpersist()
 
-    writer = dated.writeStream.foreachBatch(step)
-    return start_writer(writer, checkpoint, available_now, processing_time)
+    return start_in_order(dated, step, checkpoint, available_now, processing_time)
 
 
 def emitted_final_alerts(spark: SparkSession, output: str) -> DataFrame | None:

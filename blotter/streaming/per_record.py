@@ -1,19 +1,10 @@
 """Per-record emission on a stream: one output row for every input record, with
 its group's counters up to and including that record in arrival order.
 
-Micro-batches are cut where files or offset limits happen to end, so they
-need not follow arrival order.  The job therefore keeps two things apart:
-
-* **Landing.**  Every micro-batch appends its records to a folder of their own.
-* **Releasing.**  Records leave in arrival order, once every partition has
-  delivered something newer.  A run until caught up releases once, at its end,
-  when all files are in; a continuous one after every micro-batch.  A partition
-  that has fallen silent holds the others up for ``max_wait`` at most.
-
-A release counts with :func:`blotter.operators.ordering.running_sums`, which
-spreads a hot group over many tasks, and adds each group's totals so far from
-a table with one row for each group.  Totals and held records are saved
-after every release, so a restart continues them.
+Records come in arrival order from :mod:`blotter.streaming.arrivals`.  A release
+is counted with :func:`blotter.operators.ordering.running_sums`, which spreads a
+hot group over many tasks, and each group's totals so far are added from a
+table with one row for each group.
 """
 
 from __future__ import annotations
@@ -30,11 +21,10 @@ from blotter.operators.alerts import THRESHOLD
 from blotter.operators.changelog import alert_changes, alerts_of
 from blotter.operators.ordering import ARRIVAL, chunk_for, join_on_keys, running_sums
 from blotter.operators.stats import MONTHLY_KEYS
-from blotter.streaming.jobs import enriched_stream, publish_messages, start_writer
+from blotter.streaming.arrivals import MAX_WAIT, CatchUp, start_in_order
+from blotter.streaming.jobs import enriched_stream, publish_messages
 from blotter.streaming.sinks import BATCH, batch_path, read_batches, read_state, save_state, write_batch
 
-MAX_WAIT = dt.timedelta(hours=1)
-
 RUNNING_STATS_SCHEMA = (
     "topic_partition int, topic_offset long, Month string, District string, "
     "PrimaryDescription string, TotalCrimes long, Arrests long, DomesticCrimes long, FBICrimes long"
@@ -44,7 +34,6 @@ RUNNING_ALERTS_SCHEMA = (
     "fbiCrimes long, totalCrimes long, percentage double"
 )
 ALERT_CHANGES_SCHEMA = RUNNING_ALERTS_SCHEMA.replace("start", "action string, start", 1)
-_MARK = f"{BATCH} long, landed long, newest map<int,long>"
 
 
 @dataclass(frozen=True)
@@ -97,21 +86,6 @@ def running_alerts_stream(records: DataFrame, codes: DataFrame, days: int = 7,
                          lambda running: rows(running, threshold), expire_after)
 
 
-class CatchUp:
-    """A streaming query that runs until caught up, and then releases the records it has landed."""
-
-    def __init__(self, query: StreamingQuery, release: Callable[[], None]):
-        self._query, self._release = query, release
-
-    def awaitTermination(self) -> None:
-        self._query.awaitTermination()
-        if self._query.exception() is None:
-            self._release()
-
-    def exception(self):
-        return self._query.exception()
-
-
 def start_per_record(updates: RecordUpdates, output: str, checkpoint: str, available_now: bool = False,
                      processing_time: str | None = None,
                      shape: Callable[[DataFrame], DataFrame] | None = None,
@@ -120,26 +94,15 @@ def start_per_record(updates: RecordUpdates, output: str, checkpoint: str, avail
     """Write per-record updates to a folder for each release below ``output``, and
     publish them, as the keyed messages that ``shape`` makes of them, to ``kafka`` =
     (bootstrap servers, topic), if given."""
-    spark, state = updates.records.sparkSession, f"{checkpoint}-arrivals"
+    spark = updates.records.sparkSession
 
-    def publish(rows: DataFrame, number: int) -> None:
+    def step(ready: DataFrame, number: int) -> None:
+        rows = count_records(updates, ready, f"{checkpoint}-totals", number)
         write_batch(rows, output, number)
         if kafka:
             publish_messages(shape(spark.read.parquet(batch_path(output, number))), kafka)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{state}/landed", batch_id)
-        if not available_now:
-            release(updates, state, publish, batch_id, max_wait)
-
-    def release_all() -> None:
-        landed = read_batches(spark, f"{state}/landed")
-        last = landed.agg(F.max(BATCH)).first()[0] if landed is not None else None
-        if last is not None:
-            release(updates, state, publish, last, None)
-
-    query = start_writer(updates.records.writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
-    return CatchUp(query, release_all) if available_now else query
+    return start_in_order(updates.records, step, checkpoint, available_now, processing_time, max_wait)
 
 
 def read_updates(spark: SparkSession, output: str, schema: str) -> DataFrame:
@@ -148,47 +111,20 @@ def read_updates(spark: SparkSession, output: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH)
 
 
-def release(updates: RecordUpdates, state: str, publish: Callable[[DataFrame, int], None], batch_id: int,
-            max_wait: dt.timedelta | None) -> None:
-    """Emit the records landed up to ``batch_id`` that no older one can precede any more; all with ``max_wait`` None.
-
-    ``publish`` takes the rows and the release's number. A release that was
-    interrupted is done again under its number.
-    """
-    spark = updates.records.sparkSession
-    last = read_state(spark, f"{state}/saved")
-    number, landed, newest = last[1] if last else (-1, -1, {})
-    new = [batch_path(f"{state}/landed", i) for i in range(landed + 1, batch_id + 1)]
-    parts = [spark.read.parquet(*new)] if new else []
-    if last:
-        parts.append(spark.read.parquet(f"{last[0]}/held"))
-    if not new and (max_wait is not None or parts[0].isEmpty()):
-        return
-    waiting = parts[0].unionByName(parts[-1]) if len(parts) > 1 else parts[0]
-
-    held = waiting.limit(0)
-    ready = waiting
-    if max_wait is not None:
-        latest = waiting.groupBy("topic_partition").agg(F.max(F.unix_micros("ingest_time"))).collect()
-        newest = newest | {partition: max(t, newest.get(partition, t)) for partition, t in latest}
-        if newest:
-            passed = max(min(newest.values()), max(newest.values()) - max_wait // dt.timedelta(microseconds=1))
-            is_ready = F.unix_micros("ingest_time") < passed
-            ready, held = waiting.where(is_ready), waiting.where(~is_ready)
-
-    keys, values = list(updates.keys), updates.values()
+def count_records(updates: RecordUpdates, ready: DataFrame, state: str, number: int) -> DataFrame:
+    """The rows to emit for released records; their groups' new totals are saved in ``state`` under the release's ``number``."""
+    spark, keys, values = ready.sparkSession, list(updates.keys), updates.values()
+    last = read_state(spark, state, number)
     counts = ready.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(n) for n, v in values.items()])
     totals = spark.read.parquet(f"{last[0]}/totals") if last else counts.limit(0)
     if updates.expire_after:
         end = totals.agg(F.max("window_end")).first()[0]
-        expired = F.col("window_end") < F.lit(end) - F.expr(f"INTERVAL {updates.expire_after}")
         if end is not None:
-            ready, counts, totals = (df.where(~expired) for df in (ready, counts, totals))
-    running = running_sums(ready, keys, values, chunk=chunk_for(ready))
+            lives = F.col("window_end") >= F.lit(end) - F.expr(f"INTERVAL {updates.expire_after}")
+            ready, counts, totals = (df.where(lives) for df in (ready, counts, totals))
     earlier = totals.select(*keys, *[F.col(n).alias(f"_before_{n}") for n in values])
-    running = join_on_keys(running, earlier, keys, "left").withColumns(
+    running = join_on_keys(running_sums(ready, keys, values, chunk=chunk_for(ready)), earlier, keys, "left").withColumns(
         {n: F.col(n) + F.coalesce(f"_before_{n}", F.lit(0)) for n in values})
-    publish(updates.emit(running), number + 1)
     totals = totals.unionByName(counts).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in values])
-    save_state(f"{state}/saved", last, {"totals": totals, "held": held},
-               spark.createDataFrame([(number + 1, batch_id, newest)], _MARK))
+    save_state(state, last, {"totals": totals}, spark.createDataFrame([(number,)], f"{BATCH} long"))
+    return updates.emit(running)

@@ -113,7 +113,8 @@ def test_per_record_rows_do_not_depend_on_batches_of_unsorted_files(spark, table
 
 
 def test_records_wait_for_partitions_that_are_behind(spark, scratch):
-    from blotter.streaming.per_record import RecordUpdates, release
+    from blotter.streaming.arrivals import release
+    from blotter.streaming.per_record import RecordUpdates, count_records
     from blotter.streaming.sinks import write_batch
 
     def record(minute, partition, offset):
@@ -123,23 +124,31 @@ def test_records_wait_for_partitions_that_are_behind(spark, scratch):
     batches = [[record(0, 0, 0), record(30, 0, 1)], [record(10, 1, 0), record(20, 1, 1)], [record(25, 1, 2)],
                [record(200, 0, 2)], []]
     seen = []
+
+    def step(ready, number):
+        updates = RecordUpdates(ready, ["k"], {"flag": "flags"}, "n")
+        for _ in range(2):  # an interrupted release is counted again
+            rows = count_records(updates, ready, f"{scratch}/totals", number).collect()
+        seen.append(sorted((r.n, r.topic_partition, r.topic_offset) for r in rows))
+
     for number, rows in enumerate(batches):
-        batch = spark.createDataFrame(rows, schema)
-        updates = RecordUpdates(batch, ["k"], {"flag": "flags"}, "n")
-        write_batch(batch, f"{scratch}/landed", number)
+        write_batch(spark.createDataFrame(rows, schema), f"{scratch}/landed", number)
         for _ in range(2):  # a replayed batch releases nothing twice
-            release(updates, scratch, lambda out, _: seen.append(
-                sorted((r.n, r.topic_partition, r.topic_offset) for r in out.collect())), number, dt.timedelta(hours=1))
-    release(updates, scratch, lambda out, _: seen.append([(r.n, r.flags) for r in out.collect()]), len(batches) - 1, None)
+            release(spark, scratch, step, number, dt.timedelta(hours=1))
+    release(spark, scratch, step, len(batches) - 1, None)
     assert [s for s in seen if s] == [
-        [(1, 0, 0)], [(2, 1, 0)], [(3, 1, 1)], [(4, 1, 2), (5, 0, 1)], [(6, 6)]]
+        [(1, 0, 0)], [(2, 1, 0)], [(3, 1, 1)], [(4, 1, 2), (5, 0, 1)], [(6, 0, 2)]]
 
 
-@pytest.mark.parametrize("slices", [1, 4])
+@pytest.mark.parametrize("slices", [1, 4, None], ids=["one file", "in order", "unsorted"])
 def test_final_alerts_stream_equals_batch(spark, tables, scratch, slices):
     rows = _records(seed=5)
     src = os.path.join(scratch, "in")
-    _deliver(spark, rows, src, slices)
+    if slices:
+        _deliver(spark, rows, src, slices)
+    else:
+        _unsorted(spark, rows, src)
+        rows = rows + rows[:2] * 3
     _, inc = _incidents(spark, rows)
     got = streams.stream_final_alerts(spark, tables, source=src, glob="*.parquet", max_files=1,
                                       output=os.path.join(scratch, "out"))
