@@ -148,3 +148,20 @@ def test_loaded_files_feed_the_application(spark, scratch):
         query.awaitTermination()
     assert [(r.PrimaryDescription, r.TotalCrimes, r.FBICrimes) for r in current_stats(spark, out).collect()] == [
         ('THE "BIG" ONE', 4, 4)]
+
+
+@pytest.mark.parametrize("max_files", [1, None])
+def test_streamed_files_are_split_and_lose_their_headers(spark, data_dir, scratch, max_files):
+    from blotter.plans import streams
+
+    lines = {f"part-{k}-0.csv": [f"{i},2001-0{k}-02T00:00:00Z,0110,True,False,1.0" for i in range(3000 * k)] for k in (1, 2)}
+    for name, own in lines.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(["a,header,that,looks,like,a line", *own]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = streams.stream_file_monthly_stats(spark, os.path.join(data_dir, "sf0.001"), scratch, max_files=max_files)
+        assert sorted((r.Month, r.TotalCrimes) for r in got.collect()) == [("2001-01", 3000), ("2001-02", 6000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
