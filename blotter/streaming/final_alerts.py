@@ -14,12 +14,15 @@ record; this job applies it exactly in ``foreachBatch``:
 * on-time records are added to their window's counters; windows whose end is
   at or before the new largest event time are closed, their alert (if the
   share rule holds) is emitted once, and their counters leave the state.
-  What was counted and dropped goes to a table of closed windows.
+  What was counted and dropped goes to a table of closed windows;
+* open windows lie in a table partitioned by their end.  A batch rewrites the
+  partitions that it touches.  They are saved beside the table and take their
+  place in it when the next batch begins, as this one may be repeated until then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +33,13 @@ from blotter.operators import messages as M
 from blotter.operators.ordering import chunk_for, max_before
 from blotter.streaming.arrivals import CatchUp, start_in_order
 from blotter.streaming.jobs import enriched_stream, publish_messages
-from blotter.streaming.sinks import BATCH, read_batches, read_state, save_state, write_batch
+from blotter.streaming.sinks import BATCH, read_batches, read_state, replace_partitions, save_state, write_batch
 
 _KEYS = ["District", "window_start", "window_end"]
 _COUNTERS = ["TotalCrimes", "Arrests", "DomesticCrimes", "FBICrimes", "dropped"]
 _DAY = 86_400_000_000
+#: The day on which a window ends partitions the table of open windows.
+_END = "end_day"
 
 
 def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkpoint: str,
@@ -55,8 +60,13 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
                      F.unix_micros(time_col).alias("_t"), "ingest_time", "topic_partition", "topic_offset",
                      "Arrest", "Domestic", "is_index"))
 
+    def closed_by(horizon: int | None) -> Column:
+        """Whether a window is closed once ``horizon`` is the largest time seen. Windows end at midnight."""
+        day = F.to_date(F.timestamp_micros(F.lit(horizon).cast("long") - allowance_days * _DAY))
+        return F.coalesce(F.col(_END) <= day, F.lit(False))
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, windows = batch.sparkSession, f"{output}/windows"
         rows = batch.persist()
         last = read_state(spark, f"{output}/state", batch_id)
         horizon = last[1]["horizon"] if last else None
@@ -66,31 +76,33 @@ def start_final_alerts(records: DataFrame, codes: DataFrame, output: str, checkp
             seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(horizon)))
         closing = F.unix_micros("window_end") + F.lit(allowance_days * _DAY)
         late = F.coalesce(F.col("_seen") >= closing, F.lit(False))
-        counts = seen.withColumn("_late", late).groupBy(*_KEYS).agg(
+        counts = seen.withColumn("_late", late).groupBy(*_KEYS, F.to_date("window_end").alias(_END)).agg(
             F.count_if(~F.col("_late")).alias("TotalCrimes"),
             *[F.count_if(~F.col("_late") & F.col(flag)).alias(name) for flag, name in
               [("Arrest", "Arrests"), ("Domestic", "DomesticCrimes"), ("is_index", "FBICrimes")]],
-            F.count_if("_late").alias("dropped"))
+            F.count_if("_late").alias("dropped")).persist()
+        new_horizon = max((t for t in (horizon, batch_max) if t is not None), default=None)
+        merged = counts
         if last:
-            open_windows = spark.read.parquet(f"{last[0]}/windows")
-            counts = counts.unionByName(open_windows.select(*_KEYS, *_COUNTERS)).groupBy(*_KEYS).agg(
+            replace_partitions(spark.read.parquet(f"{last[0]}/windows"), windows, _END)
+        kept = read_batches(spark, windows) if last else None
+        if kept is not None:
+            kept = kept.where(~closed_by(horizon))
+            touched = F.broadcast(counts.select(_END).distinct())
+            merged = counts.unionByName(kept.where(closed_by(new_horizon))).unionByName(
+                kept.where(~closed_by(new_horizon)).join(touched, _END, "left_semi")).groupBy(*_KEYS, _END).agg(
                 *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])
-        candidates = [t for t in (horizon, batch_max) if t is not None]
-        new_horizon = max(candidates) if candidates else None
-        counts = counts.persist()
-        if new_horizon is None:
-            closed, still_open = counts.limit(0), counts
-        else:
-            closed = counts.where(closing <= F.lit(new_horizon))
-            still_open = counts.where(closing > F.lit(new_horizon))
+        merged = merged.persist()
+        closed = merged.where(closed_by(new_horizon)).drop(_END)
         write_batch(closed, f"{output}/closed", batch_id)
         messages = M.alert_messages(A.share_alerts(closed, threshold))
         write_batch(messages, f"{output}/messages", batch_id)
         publish_messages(messages, kafka)
-        save_state(f"{output}/state", last, {"windows": still_open},
-                   spark.createDataFrame([(batch_id, new_horizon)], f"{BATCH} long, horizon long"))
-        counts.unpersist()
-        rows.unpersist()
+        closed_until = None if new_horizon is None else new_horizon - allowance_days * _DAY
+        save_state(f"{output}/state", last, {"windows": merged.where(~closed_by(new_horizon))}, spark.createDataFrame(
+            [(batch_id, new_horizon, closed_until)], f"{BATCH} long, horizon long, closed_until long"))
+        for cached in (merged, counts, rows):
+            cached.unpersist()
 
     return start_in_order(dated, step, checkpoint, available_now, processing_time)
 
@@ -114,7 +126,12 @@ def window_accounts(spark: SparkSession, output: str, threshold: float = A.THRES
     last = read_state(spark, f"{output}/state")
     if last is None:
         return None
-    is_open = spark.read.parquet(f"{last[0]}/windows").withColumn("kept", F.lit(True))
+    is_open, untouched = spark.read.parquet(f"{last[0]}/windows"), read_batches(spark, f"{output}/windows")
+    if untouched is not None:
+        closed_until = F.to_date(F.timestamp_micros(F.lit(last[1]["closed_until"]).cast("long")))
+        is_open = is_open.unionByName(untouched.where(F.col(_END) > closed_until).join(
+            is_open.select(_END).distinct(), _END, "left_anti"))
+    is_open = is_open.drop(_END).withColumn("kept", F.lit(True))
     closed = read_batches(spark, f"{output}/closed").drop(BATCH).withColumn("kept", F.lit(False))
     windows = closed.unionByName(is_open).groupBy(*_KEYS, "kept").agg(
         *[F.sum(c).cast("long").alias(c) for c in _COUNTERS])

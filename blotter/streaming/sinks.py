@@ -90,5 +90,10 @@ def merge_into_partitions(batch: DataFrame, merged: Callable[[DataFrame], DataFr
     else:
         # A stream saves its state while a batch is read, so a replayed batch is read too.
         batch.write.format("noop").mode("overwrite").save()
-    (spark.read.parquet(f"{merged_path}/rows").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table_path))
+    replace_partitions(spark.read.parquet(f"{merged_path}/rows"), table_path, partition)
+
+
+def replace_partitions(rows: DataFrame, table_path: str, partition: str) -> None:
+    """Replace the partitions of a table that ``rows`` fall into."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(table_path))
