@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from blotter.operators import messages as M
 from blotter.plans.inputs import codes as lookup
 from blotter.schemas import INCIDENT_COLUMNS, RESULT_RECORD
-from blotter.session import run_dir, use_utc
+from blotter.session import run_dir, table, use_utc
+from blotter.sources.files import select_file_lines
 from blotter.sources.topic import ANY_AGE, stream_landed_topic
+from blotter.streaming import after_history as AH
+from blotter.streaming import corrected_stats as CS
 from blotter.streaming import final_alerts as FA
 from blotter.streaming import incident_table as IT
 from blotter.streaming import jobs as J
@@ -173,6 +176,30 @@ def incident_table_merge(spark: SparkSession, folder: str, source: str | None =
     return _or_empty(spark, IT.read_incident_table(spark, f"{out}/table"), _INCIDENT_TABLE_SCHEMA)
 
 
+def corrected_stats_service(spark: SparkSession, folder: str, source: str | None = None,
+                            glob: str = REPORTS, max_files: int | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Monthly statistics that count each report once, by its newest version, and
+    the versions ``withdrawn`` from each group."""
+    out = output or run_dir(spark, "corrected-stats")
+    records = _records(spark, folder, source, glob, max_files)
+    _finish(CS.start_corrected_stats(records, lookup(spark, folder), out, f"{out}/checkpoint", available_now=True))
+    return _or_empty(spark, CS.read_corrected_stats(spark, out), _STATS_SCHEMA + ", withdrawn long")
+
+
+def history_then_live_stats(spark: SparkSession, folder: str, source: str | None = None,
+                            glob: str = REPORTS, max_files: int | None = None,
+                            output: str | None = None) -> DataFrame:
+    """The statistics service started from the incoming files of ``report_lines``:
+    topic records that repeat a line of theirs aren't counted again."""
+    out = output or run_dir(spark, "history-then-live")
+    records = _records(spark, folder, source, glob, max_files)
+    lines = select_file_lines(table(spark, folder, "report_lines"))
+    _finish(AH.start_after_history(lines, records, lookup(spark, folder), out, f"{out}/checkpoint",
+                                   available_now=True))
+    return _or_empty(spark, AH.read_after_history(spark, out), _STATS_SCHEMA + ", from_files long")
+
+
 def record_updates_app(spark: SparkSession, folder: str, source: str | None = None,
                        glob: str = REPORTS, output: str | None = None) -> DataFrame:
     """The application with one message per record on the statistics topic and,
