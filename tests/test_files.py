@@ -10,6 +10,8 @@ from blotter.sources.codes import code_table, read_code_file
 from blotter.sources.files import read_report_files, report_lines_in_order, select_report_files
 from blotter.schemas import FILE_LINE
 
+from helpers import topic
+
 
 def _lines(spark, files):
     t = dt.datetime(2020, 1, 1)
@@ -165,3 +167,22 @@ def test_streamed_files_are_split_and_lose_their_headers(spark, data_dir, scratc
         assert sorted((r.Month, r.TotalCrimes) for r in got.collect()) == [("2001-01", 3000), ("2001-02", 6000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_only_lost_lines_are_sent_again(spark, scratch, monkeypatch):
+    from blotter.plans import resend
+
+    monkeypatch.setattr(resend, "_COPIES", 3)
+    lines = ["a"] * 9 + ["A", "a ", "a\r", "", "", "b", "b"]
+    there = ["a", "", "b", "b", "b", "other", None]
+    sent = spark.createDataFrame([(x,) for x in lines], "line string")
+    topic(spark, there).write.parquet(f"{scratch}/topic")
+    found = resend.resend_missing_lines(sent, f"{scratch}/topic", f"{scratch}/missing")
+    assert {r.line: (r.sent, r.delivered, r.missing) for r in found.collect()} == {
+        "a": (9, 1, 8), "A": (1, 0, 1), "a ": (1, 0, 1), "a\r": (1, 0, 1), "": (2, 1, 1)}
+    assert {r.line: r.msg_key for r in found.collect()}["a"] == "97"
+    rows = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted(r.topic_offset for r in rows) == list(range(len(there) + 12))
+    assert sorted(r.msg_value for r in rows if r.topic_offset >= len(there)) == sorted(["a"] * 8 + ["A", "a ", "a\r", ""])
+    assert resend.resend_missing_lines(sent, f"{scratch}/topic", f"{scratch}/again").isEmpty()
+    assert spark.read.parquet(f"{scratch}/topic").count() == len(rows)
