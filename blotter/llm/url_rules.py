@@ -1,18 +1,18 @@
 """URL filtering by written rules, and by token combinations mined from labelled urls.
 
-Spark's FP-growth finds the combinations of url tokens that are frequent among
-labelled urls. Those that almost always carry one label become rules. Tokens that
-stand in the same urls are mined as one, so repeated long paths cost no more than
-short ones. An inverted
-index lists each rule under its rarest token, so a url only meets rules that share
-a telling token with it.
+Combinations of url tokens that are frequent among labelled urls and almost always
+carry one label become rules, however many tokens a url has. Tokens that stand in
+the same urls are mined as one, and a combination that tells no more than a shorter
+one isn't extended, so long paths cost little more than short ones. Many frequent
+tokens that come and go independently still make many combinations; a higher
+``min_support`` has fewer. An inverted index lists each rule under its rarest token,
+so a url only meets rules that share a telling token with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +22,9 @@ from blotter.llm.texts import saved
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Share of labelled urls that hold a combination, and share of those with the rule's label, at least.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.9
-#: Most tokens of a url that are combined with each other: those whose urls differ most from the average in label.
-MAX_COMBINED = 12
 DEFAULT = "allow"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LABEL = "verdict "
 
 
 def host(url: Column) -> Column:
@@ -69,24 +66,18 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     confidence. That check meets only rules that share the shorter one's first token.
     """
     urls = saved(labelled.select("tokens", "verdict", F.monotonically_increasing_id().alias("url")), "labelled-urls")
-    n, blocked = urls.agg(F.count("*"), F.avg((F.col("verdict") == "block").cast("int"))).first()
-    items = saved(_items(urls, min_support * n, blocked or 0.0), "url-items")
-    token = items.select(F.explode("tokens").alias("token"), F.struct("tells", "item").alias("item"))
-    combined = F.transform(F.slice(F.reverse(F.array_sort(F.collect_set("item"))), 1, MAX_COMBINED), lambda x: x["item"])
-    baskets = (urls.select("url", "verdict", F.explode("tokens").alias("token")).join(token, "token")
-               .groupBy("url", "verdict").agg(combined.alias("items"))
-               .select(F.concat("items", F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items")))
-    # Urls without a frequent token count towards the support, too.
-    share = baskets.count() / n if n else 1.0
-    model = FPGrowth(itemsCol="items", minSupport=min(min_support / share, 1.0) if share else 1.0,
-                     minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.filter(F.col("consequent")[0].startswith(_LABEL))
-             .select(F.monotonically_increasing_id().alias("rule"), "antecedent",
-                     F.substring(F.col("consequent")[0], len(_LABEL) + 1, 100).alias("verdict"),
-                     "confidence", (F.col("support") * share).alias("support")))
-    rules = saved(found.withColumn("item", F.explode("antecedent")).join(items, "item")
-                  .groupBy("rule", "verdict", "confidence", "support")
-                  .agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens")).drop("rule"), "url-rules")
+    n = urls.count()
+    items = saved(_items(urls, min_support * n), "url-items")
+    baskets = (urls.select("url", "verdict", F.explode("tokens").alias("item")).join(items, "item")
+               .groupBy("url", "verdict").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    found = (_combinations(baskets, min_support * n)
+             .select("part", "n", F.explode("labels").alias("label")).select("part", "n", "label.*")
+             .filter((F.col("votes") >= min_support * n) & (F.col("votes") / F.col("n") >= min_confidence))
+             .select("part", "verdict", (F.col("votes") / F.col("n")).alias("confidence"),
+                     (F.col("votes") / F.lit(n)).alias("support")))
+    rules = saved(found.withColumn("item", F.explode("part")).join(items, "item")
+                  .groupBy("part", "verdict", "confidence", "support")
+                  .agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens")).drop("part"), "url-rules")
     shorter = rules.select(F.col("tokens").alias("part"), F.col("verdict").alias("same"),
                            F.col("confidence").alias("sure"), F.col("tokens")[0].alias("token"))
     needless = (rules.withColumn("token", F.explode("tokens")).join(shorter, "token")
@@ -96,17 +87,49 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     return rules.join(needless, ["tokens", "verdict"], "left_anti").select("tokens", "verdict", "confidence", "support")
 
 
-def _items(urls: DataFrame, least: float, blocked: float) -> DataFrame:
-    """What is mined: tokens in at least so many urls, one ``item`` for all ``tokens`` that stand in the same urls.
+def _items(urls: DataFrame, least: float) -> DataFrame:
+    """What is mined: tokens in at least so many urls, one ``item`` for all ``tokens`` that stand in the same urls."""
+    return (urls.select("url", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("url")).alias("urls")).filter(F.col("n") >= least)
+            .groupBy("n", "urls").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+            .select(F.col("tokens")[0].alias("item"), "tokens"))
 
-    ``tells`` is how far the share of blocked urls among an item's is from that of all.
+
+def _combinations(baskets: DataFrame, least: float) -> DataFrame:
+    """Combinations of ``items`` that at least so many urls of one label hold: ``part, n, labels``, with votes by label.
+
+    They grow by one item at a time, each from the urls that hold it, where equal
+    rests of urls are one row. One whose urls all have the same label, or are those
+    of a shorter one inside it, doesn't grow: no longer one could be surer.
     """
-    return (urls.select("url", "verdict", F.explode("tokens").alias("token")).groupBy("token")
-            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("url")).alias("urls"),
-                 F.avg((F.col("verdict") == "block").cast("int")).alias("share"))
-            .filter(F.col("n") >= least)
-            .groupBy("n", "urls").agg(F.array_sort(F.collect_list("token")).alias("tokens"), F.first("share").alias("share"))
-            .select(F.col("tokens")[0].alias("item"), "tokens", F.abs(F.col("share") - blocked).alias("tells")))
+    rests = baskets.select(F.array().cast("array<string>").alias("part"), F.col("items").alias("more"), "verdict",
+                           F.lit(1).alias("n"))
+    found = growing = None
+    while True:
+        rests = saved(rests.groupBy("part", "more", "verdict").agg(F.sum("n").alias("n")), "url-rests")
+        level = (rests.select("part", F.explode("more").alias("item"), "verdict", "n")
+                 .groupBy(F.concat("part", F.array("item")).alias("part"), "verdict").agg(F.sum("n").alias("votes"))
+                 .groupBy("part").agg(F.sum("votes").alias("n"), F.max("votes").alias("most"),
+                                      F.collect_list(F.struct("verdict", "votes")).alias("labels"))
+                 .filter(F.col("most") >= least))
+        if growing is not None:
+            inner = F.explode(F.transform("part", lambda x: F.array_except("part", F.array(x))))
+            wider = growing.select(F.col("part").alias("inner"), F.col("n").alias("wider"))
+            narrower = (level.select("part", "n", inner.alias("inner")).join(wider, "inner").filter("wider > n")
+                        .groupBy("part").agg(F.count("*").alias("parts")).filter(F.col("parts") == F.size("part")))
+            level = level.join(narrower, "part", "left_semi")
+        level = saved(level, "url-combinations")
+        found = level if found is None else found.unionByName(level)
+        growing = level.filter("most < n")
+        if growing.isEmpty():
+            return found
+        last = growing.groupBy(F.slice("part", 1, F.size("part") - 1).alias("part")).agg(
+            F.collect_list(F.element_at("part", -1)).alias("last"))
+        rests = (rests.join(last, "part").withColumn("more", F.array_intersect("more", "last"))
+                 .select("part", "more", "verdict", "n", F.posexplode("more").alias("place", "item"))
+                 .select(F.concat("part", F.array("item")).alias("part"), "verdict", "n",
+                         F.slice("more", F.col("place") + 2, F.size("more")).alias("more"))
+                 .filter(F.size("more") > 0))
 
 
 def match(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -127,6 +127,16 @@ def test_mining_matches_plain_counts(spark):
     assert {k: round(v, 9) for k, v in found.items()} == {k: round(v, 9) for k, v in needed.items()}
 
 
+def test_every_frequent_token_of_a_long_url_is_combined(spark):
+    rows = []
+    for depth in range(1, 21):
+        path = [f"p{i:02}" for i in range(depth)]
+        rows += [(["a", "b"] + path, "allow"), (["a"] + path, "block"), (["b"] + path, "block"), (path, "allow"),
+                 (path, "block" if depth > 10 else "allow")]
+    rules = mine(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.9).collect()
+    assert {(r.verdict, r.confidence, r.support) for r in rules if r.tokens == ["a", "b"]} == {("allow", 1.0, 0.2)}
+
+
 def test_urls_follow_their_labels_also_with_long_repeated_paths(spark):
     long = "http://a.org/" + "/".join(f"part{chr(97 + i)}" for i in range(26)) + "/x/y/z/q"
     rows = [(long, "block")] * 100 + [(f"http://b.org/de/{i}", "allow") for i in range(300)]
