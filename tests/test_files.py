@@ -169,6 +169,23 @@ def test_streamed_files_are_split_and_lose_their_headers(spark, data_dir, scratc
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_saved_totals_are_looked_up_once_after_each_start(spark, data_dir, scratch, monkeypatch):
+    from blotter.plans import streams
+    from blotter.streaming import files
+
+    looked_up, read_state = [], files.read_state
+    monkeypatch.setattr(files, "read_state", lambda *args: looked_up.append(args) or read_state(*args))
+    os.makedirs(f"{scratch}/in")
+    for start in (1, 2):
+        for k in range(2):
+            with open(f"{scratch}/in/part-{start}-{k}.csv", "w") as f:
+                f.write("header\n1,2001-01-02T00:00:00Z,0110,True,False,1.0\n")
+        got = streams.stream_file_monthly_stats(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/in", max_files=1,
+                                                output=f"{scratch}/out")
+        assert [r.TotalCrimes for r in got.collect()] == [2 * start]
+        assert len(looked_up) == start
+
+
 def test_only_lost_lines_are_sent_again(spark, scratch, monkeypatch):
     from blotter.plans import resend
 
